@@ -12,8 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revenue_signals import config
+from revenue_signals.operators import actions as A
 from revenue_signals.operators import decide as D
+from revenue_signals.operators import delivery as DL
 from revenue_signals.operators import detect as W
+from revenue_signals.operators import evidence as E
+from revenue_signals.operators import lifecycle as L
+from revenue_signals.operators import operations as OP
+from revenue_signals.operators import reports
+from revenue_signals.operators import reviews as RV
 from revenue_signals.operators import fx, kpi, orders
 from revenue_signals.plans.warehouse import Warehouse
 from revenue_signals.sources import rates as R
@@ -285,7 +292,357 @@ def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def exec_kpi_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Executive daily series with the newest baseline and verdict."""
-    from revenue_signals.operators import reports
     wh = Warehouse(spark, folder)
     return reports.exec_kpi_daily(wh.kpi, wh.scores, wh.decisions, wh.hypotheses)
 
+# -- explanations -----------------------------------------------------------------------------
+
+def evidence_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Prior comparable days an explainer may see, newest first."""
+    return Warehouse(spark, folder).history
+
+
+def evidence_packages(spark: SparkSession, folder: str) -> DataFrame:
+    """Grounded evidence per actionable decision."""
+    return Warehouse(spark, folder).packages.select(*E.PACKAGE_COLUMNS)
+
+
+def evidence_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Content digest per evidence package."""
+    return E.evidence_digest(Warehouse(spark, folder).packages).select(
+        "calendar_date", "decision_version", "evidence_digest")
+
+
+def analysis_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Actionable decisions still lacking a hypothesis, oldest first."""
+    wh = Warehouse(spark, folder)
+    return E.analysis_worklist(wh.decisions, wh.hypotheses)
+
+
+def explanation_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Model requests with instructions and delimited, escaped evidence."""
+    wh = Warehouse(spark, folder)
+    return E.explanation_requests(E.analysis_worklist(wh.decisions, wh.hypotheses), wh.packages)
+
+
+def explanation_request_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The request table of one explanation run (refused packages left out)."""
+    reqs = explanation_requests(spark, folder)
+    return reqs.filter(~F.col("refused")).select(
+        "calendar_date", "decision_version", "prompt_version", "model_name", "evidence_digest", "metrics")
+
+
+def validate_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict validation of every raw model response."""
+    return Warehouse(spark, folder).validated_responses.select(
+        "response_id", "accepted", "reason", "supporting_metrics", "missing_evidence", "recommended_checks")
+
+
+def hypothesis_intake_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hypotheses, first accepted response per key."""
+    return Warehouse(spark, folder).hypotheses.select(*E.INTAKE_COLUMNS)
+
+
+def hypothesis_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hypotheses and whether their copied verdict is current."""
+    wh = Warehouse(spark, folder)
+    return E.hypothesis_audit(wh.hypotheses, wh.decisions)
+
+
+def evidence_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Most-cited metrics and evidence gaps."""
+    return E.evidence_frequency(Warehouse(spark, folder).hypotheses)
+
+
+def hypothesis_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest hypothesis per date as readable lines."""
+    return E.hypothesis_sheet(Warehouse(spark, folder).hypotheses)
+
+
+# -- notifications ------------------------------------------------------------------------------
+
+def delivery_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery status per notification."""
+    return Warehouse(spark, folder).delivery.drop("errors")
+
+
+def stale_notifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Unsent notifications idle for over three hours."""
+    return Warehouse(spark, folder).stale_notifications
+
+
+def notification_outbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Notifications due for delivery."""
+    wh = Warehouse(spark, folder)
+    return DL.notification_outbox(wh.decisions, wh.delivery, wh.hypotheses)
+
+
+def notification_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Subject and body of every due notification."""
+    wh = Warehouse(spark, folder)
+    return DL.notification_content(DL.notification_outbox(wh.decisions, wh.delivery, wh.hypotheses), wh.decided,
+                                   wh.hypotheses)
+
+
+def notification_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery report by status and severity."""
+    wh = Warehouse(spark, folder)
+    return DL.notification_status(wh.delivery, wh.decisions)
+
+
+def notification_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery state and decision drift per notification."""
+    wh = Warehouse(spark, folder)
+    return DL.notification_audit(wh.delivery, wh.decisions)
+
+
+def review_enqueue(spark: SparkSession, folder: str) -> DataFrame:
+    """New pending reviews for human-review decisions."""
+    wh = Warehouse(spark, folder)
+    return RV.review_enqueue(wh.decisions, wh.table("review_items"), wh.hypotheses)
+
+
+def notification_routing_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything one routing run queues: notifications and reviews."""
+    wh = Warehouse(spark, folder)
+    notes = DL.notification_outbox(wh.decisions, wh.delivery, wh.hypotheses).select(
+        F.lit("notification").alias("kind"), "calendar_date", "decision_version", "recipient", "severity",
+        "hypothesis_available")
+    revs = RV.review_enqueue(wh.decisions, wh.table("review_items"), wh.hypotheses).select(
+        F.lit("review").alias("kind"), "calendar_date", "decision_version", F.lit(None).cast("string").alias("recipient"),
+        "severity", "hypothesis_available")
+    return notes.unionByName(revs)
+
+
+# -- reviews and actions -------------------------------------------------------------------------
+
+def review_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Review states after applying their commands."""
+    return Warehouse(spark, folder).review_folded.select(*L.REVIEW_STATE_COLUMNS)
+
+
+def review_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """Open reviews with age and ageing band."""
+    return Warehouse(spark, folder).review_ageing.select(
+        "review_id", "status", "age_hours", "hours_in_state", "band", "escalatable", "last_command")
+
+
+def review_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Review workload by status and severity."""
+    wh = Warehouse(spark, folder)
+    return RV.review_status(wh.review_folded, wh.review_ageing)
+
+
+def review_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Transitions, time to resolution and drift per review."""
+    return Warehouse(spark, folder).review_audit.select(
+        "review_id", "status", "transitions", "seconds_to_resolution", "drifted")
+
+
+def priority_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """The review work list."""
+    return RV.priority_queue(Warehouse(spark, folder).review_folded)
+
+
+def action_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Action states after applying their commands."""
+    return Warehouse(spark, folder).action_folded.select(*L.ACTION_STATE_COLUMNS)
+
+
+def action_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible severities and violations per action type."""
+    return A.action_policy(spark, Warehouse(spark, folder).table("remediation_actions"))
+
+
+def propose_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Proposed or refused follow-up actions for every review."""
+    wh = Warehouse(spark, folder)
+    return A.propose_actions(spark, wh.review_folded, wh.review_log, wh.decisions,
+                             wh.table("remediation_actions")).select(
+        "review_id", "action_type", "severity", "outcome", "reason")
+
+
+def pending_execution(spark: SparkSession, folder: str) -> DataFrame:
+    """The execution work list."""
+    return Warehouse(spark, folder).pending_execution
+
+
+def remediation_execution_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims of one execution run."""
+    wh = Warehouse(spark, folder)
+    return A.remediation_execution(wh.pending_execution, wh.as_of)
+
+
+def action_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbound request per claimed action."""
+    wh = Warehouse(spark, folder)
+    claims = A.remediation_execution(wh.pending_execution, wh.as_of)
+    return A.action_requests(claims, wh.action_folded, wh.review_folded, wh.decided)
+
+
+def recover_stale_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions stuck executing, moved to an unknown outcome."""
+    return Warehouse(spark, folder).recovered_actions
+
+
+def reconcile_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown outcomes settled from human findings."""
+    wh = Warehouse(spark, folder)
+    return A.reconcile_actions(wh.table("remediation_actions"), wh.table("action_commands"))
+
+
+def remediation_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Action report by status, type and severity."""
+    return A.remediation_status(Warehouse(spark, folder).action_folded)
+
+
+def remediation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole chain per action."""
+    return Warehouse(spark, folder).remediation_audit.select(
+        "action_id", "review_id", "status", "review_status", "successes", "side_effect", "seconds_to_execution",
+        "drifted")
+
+
+def turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean time per review resolution and per action type."""
+    wh = Warehouse(spark, folder)
+    return A.turnaround(wh.review_audit, wh.remediation_audit)
+
+
+def snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and actions checked against their decision snapshot."""
+    wh = Warehouse(spark, folder)
+    return reports.snapshot_check(wh.table("review_items"), wh.table("remediation_actions"), wh.decisions)
+
+
+# -- operations --------------------------------------------------------------------------------------
+
+def recover_stale_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs open for over two hours, failed."""
+    return Warehouse(spark, folder).recovered_runs
+
+
+def close_failed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Running runs closed by their logged scheduler errors."""
+    wh = Warehouse(spark, folder)
+    return OP.close_failed_runs(wh.table("run_ledger"), wh.table("run_errors"))
+
+
+def ingestion_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The next order poll's window."""
+    wh = Warehouse(spark, folder)
+    return OP.ingestion_window(spark, wh.table("run_ledger"), wh.as_of)
+
+
+def run_history_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest runs, counts and median duration per source."""
+    wh = Warehouse(spark, folder)
+    return OP.run_history_by_source(wh.table("run_ledger"), wh.as_of)
+
+
+def upstream_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """Readiness of the decision and explanation stages."""
+    wh = Warehouse(spark, folder)
+    return OP.upstream_readiness(spark, wh.table("run_ledger"), wh.scores, wh.decisions)
+
+
+def replay_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed rows per batch that can still be replayed."""
+    return Warehouse(spark, folder).replay_candidates
+
+
+def retention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows per retention disposition."""
+    wh = Warehouse(spark, folder)
+    return OP.retention_report(wh.staging_status, wh.table("order_landing"), wh.as_of,
+                               wh.settings.operations.retention_days)
+
+
+def purge_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry-run purge report per staging status."""
+    wh = Warehouse(spark, folder)
+    return OP.purge_staging(wh.staging_status, wh.table("order_landing"), wh.as_of, None,
+                            wh.settings.operations.retention_days)
+
+
+def retry_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """All retryable failures in one shape."""
+    wh = Warehouse(spark, folder)
+    return OP.retry_queue(wh.table("run_ledger"), wh.delivery, wh.action_folded, wh.replay_candidates,
+                          wh.settings.operations.retry_backoff_minutes)
+
+
+def attention_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything needing a person."""
+    wh = Warehouse(spark, folder)
+    return OP.attention_items(retry_queue(spark, folder), wh.review_ageing)
+
+
+def operational_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Health of every pipeline and operating condition."""
+    return Warehouse(spark, folder).health
+
+
+def health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-line health verdict."""
+    return OP.health_summary(Warehouse(spark, folder).health)
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows breaking domain rules."""
+    wh = Warehouse(spark, folder)
+    return OP.constraint_audit(spark, wh.table("review_items"), wh.table("remediation_actions"),
+                               wh.table("run_ledger"))
+
+
+# -- reports -------------------------------------------------------------------------------------------
+
+def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Five headline tiles for the latest complete day."""
+    wh = Warehouse(spark, folder)
+    return reports.headline_kpis(wh.kpi, wh.scores)
+
+
+def recent_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """The last sixty days of the executive series."""
+    return reports.recent_trend(exec_kpi_daily(spark, folder))
+
+
+def actionable_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Furthest stage of every actionable anomaly."""
+    wh = Warehouse(spark, folder)
+    return reports.actionable_anomalies(wh.decisions, wh.hypotheses, wh.delivery, wh.table("review_items"),
+                                        wh.review_folded, wh.table("remediation_actions"), wh.action_folded)
+
+
+def audit_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One uniform audit stream."""
+    return Warehouse(spark, folder).audit_stream
+
+
+def audit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity per audit stream and actor."""
+    return reports.audit_activity(Warehouse(spark, folder).audit_stream)
+
+
+def recent_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest fifty audit events."""
+    return reports.recent_records(Warehouse(spark, folder).audit_stream)
+
+
+def verdict_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose decision changed or vanished."""
+    wh = Warehouse(spark, folder)
+    return reports.verdict_drift(E.hypothesis_audit(wh.hypotheses, wh.decisions),
+                                 DL.notification_audit(wh.delivery, wh.decisions), wh.review_audit,
+                                 wh.remediation_audit)
+
+
+def result_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI rows changed by orders received after year end."""
+    wh = Warehouse(spark, folder)
+    landing = wh.table("order_landing")
+    cutoff = F.lit("2027-01-01T00:00:00Z").cast("timestamp")
+    before = Warehouse(spark, folder, landing=landing.filter(F.col("received_at") < cutoff)).kpi
+    diff = reports.result_diff(before, wh.kpi, kpi.KPI_COLUMNS)
+    return diff.select("side", "calendar_date", "orders_count", "net_revenue_usd", "is_complete")

@@ -16,8 +16,14 @@ from pyspark.sql import functions as F
 
 from revenue_signals import config, session
 from revenue_signals.config import Settings
+from revenue_signals.operators import actions as A
 from revenue_signals.operators import decide as D
+from revenue_signals.operators import delivery as DL
 from revenue_signals.operators import detect as W
+from revenue_signals.operators import evidence as E
+from revenue_signals.operators import lifecycle as L
+from revenue_signals.operators import operations as OP
+from revenue_signals.operators import reviews as RV
 from revenue_signals.operators import fx, kpi, orders
 from revenue_signals.sources import rates as R
 from revenue_signals.sources.codes import code_dimension
@@ -113,3 +119,104 @@ class Warehouse:
     @cached_property
     def decisions(self) -> DataFrame:
         return self.decided.select(*D.DECISION_COLUMNS)
+
+    # -- explanations -----------------------------------------------------------------
+    @cached_property
+    def history(self) -> DataFrame:
+        return E.evidence_history(self.kpi)
+
+    @cached_property
+    def packages(self) -> DataFrame:
+        return E.evidence_packages(self.decided, self.kpi, E.day_extras(self.rated), self.history)
+
+    @cached_property
+    def validated_responses(self) -> DataFrame:
+        return E.validate_hypotheses(self.table("model_responses"), self.packages)
+
+    @cached_property
+    def hypotheses(self) -> DataFrame:
+        """Stored hypotheses (first accepted response per key)."""
+        return E.hypothesis_intake(self.validated_responses, self.decided)
+
+    # -- notifications, reviews, actions -------------------------------------------------
+    @cached_property
+    def delivery(self) -> DataFrame:
+        return DL.delivery_state(self.table("delivery_attempts"))
+
+    @cached_property
+    def review_folded(self) -> DataFrame:
+        return L.review_fold(self.table("review_items"), self.table("review_commands"),
+                             self.settings.operations.note_max_chars)
+
+    @cached_property
+    def review_log(self) -> DataFrame:
+        return L.command_log(self.review_folded, "review_id")
+
+    @cached_property
+    def action_folded(self) -> DataFrame:
+        return L.action_fold(self.table("remediation_actions"), self.table("action_commands"))
+
+    @cached_property
+    def action_log(self) -> DataFrame:
+        return L.command_log(self.action_folded, "action_id")
+
+    @cached_property
+    def review_ageing(self) -> DataFrame:
+        return RV.review_ageing(self.review_folded, self.as_of, self.settings.operations)
+
+    @cached_property
+    def review_audit(self) -> DataFrame:
+        return RV.review_audit(self.review_folded, self.decisions)
+
+    @cached_property
+    def remediation_audit(self) -> DataFrame:
+        return A.remediation_audit(self.action_folded, self.review_folded, self.decisions)
+
+    @cached_property
+    def pending_execution(self) -> DataFrame:
+        return A.pending_execution(self.action_folded)
+
+    # -- operations -------------------------------------------------------------------------
+    @cached_property
+    def recovered_runs(self) -> DataFrame:
+        return OP.recover_stale_runs(self.table("run_ledger"), self.as_of, self.settings.operations.stale_run_minutes)
+
+    @cached_property
+    def recovered_actions(self) -> DataFrame:
+        return A.recover_stale_actions(self.action_folded, self.as_of, self.settings.operations.stale_action_minutes)
+
+    @cached_property
+    def stale_notifications(self) -> DataFrame:
+        return DL.stale_notifications(self.delivery, self.as_of, self.settings.operations.stale_notification_minutes)
+
+    @cached_property
+    def replay_candidates(self) -> DataFrame:
+        return OP.replay_candidates(self.staging_status, self.table("order_landing"))
+
+    @cached_property
+    def health(self) -> DataFrame:
+        runs = self.table("run_ledger")
+        day_ago = self.as_of - F.expr("INTERVAL 24 HOURS")
+        ops = self.settings.operations
+        landing = self.table("order_landing")
+        conditions = {
+            "stale_runs": self.recovered_runs,
+            "abandoned_notifications": self.delivery.filter(F.col("status") == "abandoned"),
+            "unknown_executions": self.action_folded.filter(F.col("status") == "execution_unknown"),
+            "failed_runs_24h": runs.filter((F.col("status") == "failed") & (F.col("started_at") >= day_ago)
+                                           & (F.col("started_at") <= self.as_of)),
+            "stale_notifications": self.stale_notifications,
+            "overdue_reviews": self.review_ageing.filter(F.col("band").isin("overdue", "critically_overdue")),
+            "open_reviews": self.review_folded.filter(F.col("status").isin("pending", "in_review")),
+            "proposed_actions": self.action_folded.filter(F.col("status") == "proposed"),
+            "replayable_batches": self.replay_candidates,
+            "purgeable_rows": OP.purge_plan_eligible(self.staging_status, landing, self.as_of, None,
+                                                     ops.retention_days),
+        }
+        return OP.operational_health(self.spark, runs, self.as_of, conditions, ops)
+
+    @cached_property
+    def audit_stream(self) -> DataFrame:
+        from revenue_signals.operators import reports
+        return reports.audit_event_stream(DL.numbered_attempts(self.table("delivery_attempts")), self.review_log,
+                                          self.action_log, self.hypotheses, self.recovered_runs, self.as_of)
