@@ -1,27 +1,16 @@
-"""Join helpers."""
+"""Join and top-1 helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def latest_per_key(df: DataFrame, keys: list[str], order: list, name: str = "_rn") -> DataFrame:
+    """Keep the first row per key under ``order`` (a list of sort columns).
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``row_limit`` rows.
-
-    Closed vocabularies and rate calendars are small, but nothing in the
-    inputs bounds them, so their size is checked (one cheap count) rather
-    than assumed. Beyond the limit the join falls back to a shuffle.
+    ``row_number() = 1`` lets Spark prune each key's sort to one row
+    (a window group limit) instead of ranking whole groups.
     """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list, name: str = "_rn") -> DataFrame:
-    """Keep the first row per key under ``order`` (a list of sort columns)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) == 1).drop(name)

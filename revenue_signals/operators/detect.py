@@ -21,7 +21,7 @@ from revenue_signals.functions import stats
 BASELINE_FIELDS = ["calendar_date", "net_revenue_usd", "average_order_value_usd", "refund_rate", "orders_count"]
 
 
-def eligible(kpi_cols=F.col) -> Column:
+def eligible() -> Column:
     """A day can be scored or serve as a baseline when it is complete and its
     revenue, order value and refund rate are present."""
     return (F.coalesce(F.col("is_complete"), F.lit(False))
@@ -69,45 +69,22 @@ def baseline_lists(baselined: DataFrame) -> DataFrame:
     )
 
 
-def _signal_stats(baseline: Column, observed: Column, deviation: str, s: DetectorSettings) -> dict[str, Column]:
-    values = F.transform(baseline, lambda x: x.cast("double"))
-    m = stats.median(values)
-    devs = stats.abs_deviations(values, m)
-    mad = stats.median(devs)
-    mad_mean = stats.mean(devs)
-    scale = stats.robust_scale(values, m, mad, mad_mean, s.mad_scale, s.mean_abs_dev_scale, s.relative_floor)
-    z = (observed - m) / scale
-    if deviation == "percent":
-        dev = F.when(m != 0, 100.0 * (observed - m) / m)
-    else:
-        dev = observed - m
-    return {"median": m, "mad": mad, "mean_abs_dev": mad_mean, "scale": scale, "z": z, "deviation": dev}
-
-
 def robust_signals(baselined: DataFrame, settings: DetectorSettings = DetectorSettings(),
                    keys: list[str] | None = None) -> DataFrame:
     """Per scoreable day and signal: observed value, median, MAD, mean absolute
     deviation, floored scale, signed (uncapped) z and deviation."""
     keys = list(keys or [])
+    s = settings
     scored = baselined.filter(F.col("eligible") & F.col("baseline").isNotNull())
     per_signal = []
     for sig in SIGNALS:
-        observed = F.col(sig.column).cast("double")
-        # Name each intermediate in its own projection to keep plans small.
-        step = scored.select(
-            *keys, "calendar_date", F.lit(sig.name).alias("signal"), observed.alias("observed"),
-            F.transform(F.col("baseline").getField(sig.column), lambda x: x.cast("double")).alias("_values"),
-        )
-        step = step.withColumn("median", stats.median(F.col("_values")))
-        step = step.withColumn("_devs", stats.abs_deviations(F.col("_values"), F.col("median")))
-        step = step.withColumns({"mad": stats.median(F.col("_devs")), "mean_abs_dev": stats.mean(F.col("_devs"))})
-        step = step.withColumn("scale", stats.robust_scale(F.col("_values"), F.col("median"), F.col("mad"),
-                                                           F.col("mean_abs_dev"), settings.mad_scale,
-                                                           settings.mean_abs_dev_scale, settings.relative_floor))
-        m, o = F.col("median"), F.col("observed")
-        dev = F.when(m != 0, 100.0 * (o - m) / m) if sig.deviation == "percent" else o - m
-        step = step.withColumns({"z": (o - m) / F.col("scale"), "deviation": dev})
-        per_signal.append(step.drop("_values", "_devs"))
+        step = scored.select(*keys, "calendar_date", F.lit(sig.name).alias("signal"),
+                             F.col("baseline").getField(sig.column).alias("_values"),
+                             F.col(sig.column).alias("_observed"))
+        step = stats.with_robust_stats(step, F.col("_values"), F.col("_observed"), "", sig.deviation,
+                                       s.mad_scale, s.mean_abs_dev_scale, s.relative_floor)
+        per_signal.append(step.select(*keys, "calendar_date", "signal", "observed", "median", "mad", "mean_abs_dev",
+                                      "scale", "z", "deviation"))
     out = per_signal[0]
     for other in per_signal[1:]:
         out = out.unionByName(other)
@@ -122,47 +99,19 @@ DETECTION_COLUMNS = [
 ]
 
 
-def detect_anomalies(kpi: DataFrame, keys: list[str] | None = None, version: str = config.DETECTOR_VERSION,
-                     settings: DetectorSettings = DetectorSettings(), keep: list[str] | None = None) -> DataFrame:
-    """Score every KPI day; unscorable days are kept with their status.
-
-    Columns are doubles, unrounded. ``keep`` names KPI columns to carry along.
-    """
+def score(baselined: DataFrame, keys: list[str] | None = None, version: str = config.DETECTOR_VERSION,
+          settings: DetectorSettings = DetectorSettings(), keep: list[str] | None = None) -> DataFrame:
+    """Score rows that carry ``eligible`` and ``baseline`` (see ``calendar_baseline``)."""
     keys = list(keys or [])
     s = settings
-    b = calendar_baseline(kpi, keys, settings)
     status = (F.when(~F.col("eligible"), F.lit("incomplete_kpi"))
               .when(F.col("baseline").isNull(), F.lit("insufficient_history"))
               .otherwise(F.lit("scored")))
-    df = b.withColumn("baseline_status", status)
-    scored = F.col("baseline_status") == "scored"
-    stat_cols = {}
-    for sig in SIGNALS:
-        observed = F.col(sig.column).cast("double")
-        st = _signal_stats(F.col("baseline").getField(sig.column), observed, sig.deviation, s)
-        stat_cols[f"_{sig.name}_median"] = F.when(scored, st["median"])
-    df = df.withColumns(stat_cols)
-    # Second projection: deviations around the stored medians.
-    more = {}
+    df = baselined.withColumn("baseline_status", status)
     for sig in SIGNALS:
-        vals = F.transform(F.col("baseline").getField(sig.column), lambda x: x.cast("double"))
-        m = F.col(f"_{sig.name}_median")
-        more[f"_{sig.name}_devs"] = stats.abs_deviations(vals, m)
-    df = df.withColumns(more)
-    more = {}
-    for sig in SIGNALS:
-        vals = F.transform(F.col("baseline").getField(sig.column), lambda x: x.cast("double"))
-        m = F.col(f"_{sig.name}_median")
-        devs = F.col(f"_{sig.name}_devs")
-        scale = stats.robust_scale(vals, m, stats.median(devs), stats.mean(devs), s.mad_scale,
-                                   s.mean_abs_dev_scale, s.relative_floor)
-        observed = F.col(sig.column).cast("double")
-        more[f"_{sig.name}_z"] = (observed - m) / scale
-        if sig.deviation == "percent":
-            more[f"_{sig.name}_dev"] = F.when(m != 0, 100.0 * (observed - m) / m)
-        else:
-            more[f"_{sig.name}_dev"] = observed - m
-    df = df.withColumns(more)
+        df = stats.with_robust_stats(df, F.col("baseline").getField(sig.column), F.col(sig.column),
+                                     f"_{sig.name}_", sig.deviation, s.mad_scale, s.mean_abs_dev_scale,
+                                     s.relative_floor)
     parts = {}
     for sig in SIGNALS:
         z = F.col(f"_{sig.name}_z")
@@ -170,36 +119,47 @@ def detect_anomalies(kpi: DataFrame, keys: list[str] | None = None, version: str
         parts[f"_{sig.name}_part"] = F.when(z.isNull(), F.lit(0.0)).otherwise(
             F.lit(sig.weight) * F.greatest(capped - s.z_free, F.lit(0.0)))
     df = df.withColumns(parts)
-    score = sum((F.col(f"_{sig.name}_part") for sig in SIGNALS[1:]), F.col(f"_{SIGNALS[0].name}_part"))
-    sig_count = sum((F.when(F.abs(F.col(f"_{sig.name}_z")) >= s.significant_z, 1).otherwise(0) for sig in SIGNALS[1:]),
-                    F.when(F.abs(F.col(f"_{SIGNALS[0].name}_z")) >= s.significant_z, 1).otherwise(0))
+    total = F.col(f"_{SIGNALS[0].name}_part")
+    count = F.when(F.abs(F.col(f"_{SIGNALS[0].name}_z")) >= s.significant_z, 1).otherwise(0)
+    for sig in SIGNALS[1:]:
+        total = total + F.col(f"_{sig.name}_part")
+        count = count + F.when(F.abs(F.col(f"_{sig.name}_z")) >= s.significant_z, 1).otherwise(0)
+    # Largest part wins; ties go to the alphabetically first name.
     ranked = F.array_sort(F.array(*[F.struct((-F.col(f"_{sig.name}_part")).alias("neg"), F.lit(sig.name).alias("name"))
                                     for sig in SIGNALS]))
-    top = F.element_at(ranked, 1)
-    dominant = F.when(top.getField("neg") < 0, top.getField("name"))
-    df = df.withColumns({"_score": score, "_count": sig_count, "_dominant": dominant})
-    out = df.select(
+    df = df.withColumns({"_score": total, "_count": count, "_ranked": ranked})
+    top = F.element_at(F.col("_ranked"), 1)
+    scored = F.col("baseline_status") == "scored"
+    return df.select(
         *keys,
         "calendar_date",
         F.lit(version).alias("detector_version"),
         "baseline_status",
         F.when(scored, F.col("baseline_kind")).alias("baseline_kind"),
         F.when(scored, F.size("baseline")).alias("baseline_size"),
-        F.col("_revenue_median").alias("revenue_baseline_median"),
+        F.when(scored, F.col("_revenue_median")).alias("revenue_baseline_median"),
         F.when(scored, F.col("_revenue_z")).alias("revenue_robust_z"),
         F.when(scored, F.col("_aov_z")).alias("aov_robust_z"),
         F.when(scored, F.col("_refund_z")).alias("refund_robust_z"),
         F.when(scored, F.col("_orders_z")).alias("orders_robust_z"),
-        F.when(scored, F.col("_refund_dev")).alias("refund_rate_deviation"),
-        F.when(scored, F.col("_aov_dev")).alias("aov_deviation_pct"),
-        F.when(scored, F.col("_orders_dev")).alias("orders_deviation_pct"),
+        F.when(scored, F.col("_refund_deviation")).alias("refund_rate_deviation"),
+        F.when(scored, F.col("_aov_deviation")).alias("aov_deviation_pct"),
+        F.when(scored, F.col("_orders_deviation")).alias("orders_deviation_pct"),
         F.when(scored, F.col("_score")).alias("anomaly_score"),
         (scored & (F.col("_score") >= s.anomaly_threshold)).alias("is_anomaly"),
         F.when(scored, F.col("_count")).otherwise(0).cast("int").alias("signal_count"),
-        F.when(scored, F.col("_dominant")).alias("dominant_signal"),
+        F.when(scored & (top.getField("neg") < 0), top.getField("name")).alias("dominant_signal"),
         *(keep or []),
     )
-    return out
+
+
+def detect_anomalies(kpi: DataFrame, keys: list[str] | None = None, version: str = config.DETECTOR_VERSION,
+                     settings: DetectorSettings = DetectorSettings(), keep: list[str] | None = None) -> DataFrame:
+    """Score every KPI day; unscorable days are kept with their status.
+
+    Columns are doubles, unrounded. ``keep`` names KPI columns to carry along.
+    """
+    return score(calendar_baseline(kpi, keys, settings), keys, version, settings, keep)
 
 
 def stored_scores(scores: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ The as-of lookup (latest rate within seven days, never a later one) is
 turned into an equi-join: each stored rate is expanded over the order dates
 it serves, so the fact side is joined on (currency, date) without a range
 condition. The expanded rate calendar grows with days x currencies, not
-with orders, and is broadcast only after a size check.
+with orders; Spark broadcasts it when its measured size is under the
+broadcast threshold (at plan time from file statistics, or at run time
+through adaptive execution) and falls back to a sort-merge join otherwise.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revenue_signals import config
-from revenue_signals.functions.joins import broadcast_if_small
 
 
 def usd(local: Column, rate: Column) -> Column:
@@ -55,8 +56,8 @@ def attach_rates_asof(facts: DataFrame, rates: DataFrame, max_age_days: int = co
     [order_date - max_age_days, order_date]. USD is 1 on its own date.
     Without a qualifying rate, the rate and USD amounts stay NULL."""
     feed = rates.filter(F.col("currency") != "USD")
-    serving = broadcast_if_small(rate_validity(feed, max_age_days).select(
-        "currency", "order_date", F.col("rate_date").alias("_rate_date"), F.col("rate_to_usd").alias("_rate")))
+    serving = rate_validity(feed, max_age_days).select(
+        "currency", "order_date", F.col("rate_date").alias("_rate_date"), F.col("rate_to_usd").alias("_rate"))
     joined = facts.join(serving, ["currency", "order_date"], "left")
     is_usd = F.col("currency") == "USD"
     out = joined.withColumns({
@@ -68,8 +69,8 @@ def attach_rates_asof(facts: DataFrame, rates: DataFrame, max_age_days: int = co
 
 def attach_rates_same_day(facts: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach only a rate published for the order's own date (USD is 1)."""
-    same = broadcast_if_small(rates.filter(F.col("currency") != "USD").select(
-        "currency", F.col("rate_date").alias("order_date"), F.col("rate_to_usd").alias("_rate")))
+    same = rates.filter(F.col("currency") != "USD").select(
+        "currency", F.col("rate_date").alias("order_date"), F.col("rate_to_usd").alias("_rate"))
     joined = facts.join(same, ["currency", "order_date"], "left")
     out = joined.withColumn(
         "exchange_rate_to_usd",

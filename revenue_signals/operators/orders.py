@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from revenue_signals import config
 from revenue_signals.functions import json as J
-from revenue_signals.functions.joins import broadcast_if_small
 
 TYPED_COLUMNS = [
     "ingestion_id", "order_id", "order_date", "region", "product", "channel", "customer_id",
@@ -84,12 +83,10 @@ def typed_orders(landing: DataFrame) -> DataFrame:
 
 
 def _known_codes(codes: DataFrame, kind: str) -> DataFrame:
-    return broadcast_if_small(
-        codes.filter(F.col("kind") == kind).select(
-            F.col("code").alias(f"_{kind}_code"),
-            F.col("code_id").alias(f"{kind}_id"),
-            F.col("first_listed_at").alias(f"_{kind}_listed"),
-        )
+    return codes.filter(F.col("kind") == kind).select(
+        F.col("code").alias(f"_{kind}_code"),
+        F.col("code_id").alias(f"{kind}_id"),
+        F.col("first_listed_at").alias(f"_{kind}_listed"),
     )
 
 

@@ -99,13 +99,22 @@ class Warehouse:
         return fx.attach_rates_same_day(self.facts, self.feed_rates)
 
     # -- KPIs, detection, decisions --------------------------------------------
+    def materialize(self, df: DataFrame) -> DataFrame:
+        """Write a small stage output to the shared checkpoint folder and read
+        it back, cutting its lineage so later plans start from a table."""
+        session.checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def kpi(self) -> DataFrame:
-        return kpi.kpi_daily(self.rated)
+        """The daily KPI series, materialized: one row per day whatever the
+        order volume, and the starting table of every later stage."""
+        return self.materialize(kpi.kpi_daily(self.rated))
 
     @cached_property
     def scores(self) -> DataFrame:
-        return W.detect_anomalies(self.kpi, settings=self.settings.detector)
+        """Detector scores of every KPI day (materialized, one row per day)."""
+        return self.materialize(W.detect_anomalies(self.kpi, settings=self.settings.detector))
 
     @cached_property
     def stored_scores(self) -> DataFrame:
@@ -113,8 +122,9 @@ class Warehouse:
 
     @cached_property
     def decided(self) -> DataFrame:
-        """Decisions with impact, verdict and reason codes (all columns)."""
-        return D.decisions(self.stored_scores, self.kpi, config.DECISION_VERSION, self.settings.thresholds)
+        """Decisions with impact, verdict and reason codes (all columns; materialized)."""
+        return self.materialize(
+            D.decisions(self.stored_scores, self.kpi, config.DECISION_VERSION, self.settings.thresholds))
 
     @cached_property
     def decisions(self) -> DataFrame:
