@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Exactly yyyy-MM-dd.
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# JSON scalar kinds reported by schema_of_variant that are numbers.
-_NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+# JSON scalar kinds reported by schema_of_variant that are numbers
+# (decimals are reported as DECIMAL(p,s)).
+_INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# White space removed around ids and codes.
+_WHITE_SPACE = " \t\n\r\f\u000b"
+
+
+def _numeric_kind(k: Column) -> Column:
+    return k.isin(*_INTEGER_KINDS) | k.startswith("DECIMAL")
 
 
 def parse(text: Column) -> Column:
@@ -44,35 +51,40 @@ def is_string(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
-    return kind(v).rlike(_NUMBER_KIND)
+    return _numeric_kind(kind(v))
+
 
+def as_text(v: Column, k: Column | None = None) -> Column:
+    """Text of a string or number value; NULL for anything else.
 
-def as_text(v: Column) -> Column:
-    """Text of a string or number value; NULL for anything else."""
-    return F.when(is_string(v) | is_number(v), F.try_variant_get(v, "$", "string"))
+    ``k`` is the value's kind when already computed (see ``kind``)."""
+    k = kind(v) if k is None else k
+    return F.when((k == F.lit("STRING")) | _numeric_kind(k), F.try_variant_get(v, "$", "string"))
 
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
-def as_decimal(v: Column, precision: int, scale: int) -> Column:
+def as_decimal(v: Column, precision: int, scale: int, k: Column | None = None) -> Column:
     """A JSON number, or a string holding a decimal number, rounded half away
     from zero to ``scale`` places; NULL when not numeric or out of range."""
-    number = F.when(is_number(v), F.try_variant_get(v, "$", "decimal(38,18)"))
-    text = strip(F.when(is_string(v), F.try_variant_get(v, "$", "string")))
+    k = kind(v) if k is None else k
+    number = F.when(_numeric_kind(k), F.try_variant_get(v, "$", "decimal(38,18)"))
+    text = strip(F.when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string")))
     from_text = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
     value = F.coalesce(number, from_text)
     return F.round(value, scale).try_cast(f"decimal({precision},{scale})")
 
 
-def as_int(v: Column) -> Column:
+def as_int(v: Column, k: Column | None = None) -> Column:
     """A JSON number or numeric string rounded half away from zero to an int."""
-    return as_decimal(v, 38, 0).try_cast("int")
+    return as_decimal(v, 38, 0, k).try_cast("int")
 
 
-def as_iso_date(v: Column) -> Column:
+def as_iso_date(v: Column, k: Column | None = None) -> Column:
     """A string value that is exactly yyyy-MM-dd and a real date, else NULL."""
-    text = F.when(is_string(v), F.try_variant_get(v, "$", "string"))
+    k = kind(v) if k is None else k
+    text = F.when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
     return F.when(text.rlike(ISO_DATE_TEXT), text.try_cast("date"))

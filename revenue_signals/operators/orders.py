@@ -61,22 +61,30 @@ def typed_orders(landing: DataFrame) -> DataFrame:
         "ingestion_id", "batch_id", "received_at", J.is_object(v).alias("_obj"),
         *[J.field(v, k).alias(f"_{k}") for k in keys],
     )
+    # Each value's JSON kind, computed once and read by the typing rules.
+    kinds = fields.select("*", *[J.kind(F.col(f"_{k}")).alias(f"_{k}_kind") for k in keys])
 
-    def when_object(expr: Column) -> Column:
-        return F.when(F.col("_obj"), expr)
+    def typed(k: str, rule) -> Column:
+        return F.when(F.col("_obj"), rule(F.col(f"_{k}"), F.col(f"_{k}_kind")))
 
-    return fields.select(
+    def text(v: Column, k: Column) -> Column:
+        return J.as_text(v, k)
+
+    def stripped_or_blank(v: Column, k: Column) -> Column:
+        return F.coalesce(J.strip(J.as_text(v, k)), F.lit(""))
+
+    return kinds.select(
         "ingestion_id",
-        when_object(F.coalesce(J.strip(J.as_text(F.col("_order_id"))), F.lit(""))).alias("order_id"),
-        when_object(J.as_iso_date(F.col("_order_date"))).alias("order_date"),
-        when_object(J.as_text(F.col("_region"))).alias("region"),
-        when_object(J.as_text(F.col("_product"))).alias("product"),
-        when_object(J.as_text(F.col("_channel"))).alias("channel"),
-        when_object(F.coalesce(J.strip(J.as_text(F.col("_customer_id"))), F.lit(""))).alias("customer_id"),
-        when_object(J.as_int(F.col("_quantity"))).alias("quantity"),
-        when_object(J.as_decimal(F.col("_unit_price"), 14, 4)).alias("unit_price"),
-        when_object(F.coalesce(F.upper(J.strip(J.as_text(F.col("_currency")))), F.lit(""))).alias("currency"),
-        when_object(J.as_decimal(F.col("_refund_amount"), 18, 4)).alias("refund_amount"),
+        typed("order_id", stripped_or_blank).alias("order_id"),
+        typed("order_date", J.as_iso_date).alias("order_date"),
+        typed("region", text).alias("region"),
+        typed("product", text).alias("product"),
+        typed("channel", text).alias("channel"),
+        typed("customer_id", stripped_or_blank).alias("customer_id"),
+        typed("quantity", J.as_int).alias("quantity"),
+        typed("unit_price", lambda v, k: J.as_decimal(v, 14, 4, k)).alias("unit_price"),
+        typed("currency", lambda v, k: F.coalesce(F.upper(J.strip(J.as_text(v, k))), F.lit(""))).alias("currency"),
+        typed("refund_amount", lambda v, k: J.as_decimal(v, 18, 4, k)).alias("refund_amount"),
         "batch_id",
         "received_at",
     )

@@ -27,7 +27,7 @@ from revenue_signals.operators import reviews as RV
 from revenue_signals.operators import fx, kpi, orders
 from revenue_signals.sources import rates as R
 from revenue_signals.sources.codes import code_dimension
-from revenue_signals.sources.tables import read_table
+from revenue_signals.sources.tables import read_table, spread
 
 
 class Warehouse:
@@ -62,7 +62,7 @@ class Warehouse:
 
     @cached_property
     def typed(self) -> DataFrame:
-        return orders.typed_orders(self.table("order_landing"))
+        return orders.typed_orders(spread(self.table("order_landing")))
 
     @cached_property
     def validated(self) -> DataFrame:
