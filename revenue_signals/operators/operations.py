@@ -331,3 +331,42 @@ def constraint_audit(spark: SparkSession, reviews: DataFrame, actions: DataFrame
         "batch_unique": is_true(F.col("_dup")),
     })
     return r.unionByName(a).unionByName(g)
+
+
+def operational_log(recovered_runs: DataFrame, recovered_actions: DataFrame, reconciled: DataFrame,
+                    replays: DataFrame) -> DataFrame:
+    """The append-only operational event log: one event per recovery,
+    reconciliation and replay, with the source row as JSON detail."""
+    def event(df: DataFrame, name: str, actor: Column, reason: Column, entity: str) -> DataFrame:
+        return df.select(F.lit(name).alias("event"), actor.alias("actor"), reason.alias("reason_code"),
+                         F.col(entity).cast("bigint").alias("entity_id"),
+                         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+                         .alias("detail"))
+
+    return (event(recovered_runs, "run_recovered", F.lit("system"), F.lit("stale_run"), "run_id")
+            .unionByName(event(recovered_actions, "action_recovered", F.lit("system"), F.lit("stale_execution"),
+                               "action_id"))
+            .unionByName(event(reconciled.filter(F.col("command_id").isNotNull()), "action_reconciled",
+                               F.col("reconciled_by"), F.lit("manual_reconciliation"), "action_id"))
+            .unionByName(event(replays, "row_replayed", F.lit("system"), F.col("outcome"), "original_ingestion_id")))
+
+
+SWEEP_STEPS = ("recover_stale_runs", "recover_stale_actions", "review_escalations", "purge_staging",
+               "replay_dead_letters", "stale_notifications", "health")
+
+
+def maintenance_sweep(spark: SparkSession, steps: dict[str, DataFrame | None]) -> DataFrame:
+    """One row per maintenance step in order: 'done' with the number of rows
+    it changed or reported, or 'skipped' with 0 when disabled (None)."""
+    rows = None
+    for i, name in enumerate(SWEEP_STEPS, start=1):
+        df = steps.get(name)
+        if df is None:
+            part = spark.range(1).select(F.lit(i).alias("step_order"), F.lit(name).alias("step"),
+                                         F.lit("skipped").alias("status"), F.lit(0).cast("bigint").alias("changed"))
+        else:
+            part = df.agg(F.count(F.lit(1)).alias("_n")).select(
+                F.lit(i).alias("step_order"), F.lit(name).alias("step"), F.lit("done").alias("status"),
+                F.col("_n").cast("bigint").alias("changed"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows

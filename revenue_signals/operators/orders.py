@@ -44,21 +44,22 @@ def stage_raw(landing: DataFrame) -> DataFrame:
     )
 
 
-def typed_orders(landing: DataFrame) -> DataFrame:
+def typed_orders(landing: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Extract and type the ten order fields of each payload.
 
     A payload that is not a JSON object gives all fields NULL. Ids are
     stripped ('' when absent); the date must be exactly yyyy-MM-dd; codes are
     kept as given; numbers accept JSON numbers or numeric strings and round
     half away from zero; currency is stripped and upper-cased ('' when absent).
-    Carries ``batch_id`` and ``received_at`` for later stages.
+    Carries ``batch_id``, ``received_at`` and the ``carry`` columns along.
     """
-    parsed = landing.select("ingestion_id", "batch_id", "received_at", J.parse(F.col("source_payload")).alias("_v"))
+    parsed = landing.select("ingestion_id", "batch_id", "received_at", *carry,
+                            J.parse(F.col("source_payload")).alias("_v"))
     v = F.col("_v")
     keys = ["order_id", "order_date", "region", "product", "channel", "customer_id", "quantity", "unit_price",
             "currency", "refund_amount"]
     fields = parsed.select(
-        "ingestion_id", "batch_id", "received_at", J.is_object(v).alias("_obj"),
+        "ingestion_id", "batch_id", "received_at", *carry, J.is_object(v).alias("_obj"),
         *[J.field(v, k).alias(f"_{k}") for k in keys],
     )
     # Each value's JSON kind, computed once and read by the typing rules.
@@ -87,6 +88,7 @@ def typed_orders(landing: DataFrame) -> DataFrame:
         typed("refund_amount", lambda v, k: J.as_decimal(v, 18, 4, k)).alias("refund_amount"),
         "batch_id",
         "received_at",
+        *carry,
     )
 
 
@@ -269,3 +271,78 @@ def dead_letter_summary(validated: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
+
+
+def feed_envelope_ingest(parsed_envelopes: DataFrame, codes: DataFrame, existing: DataFrame) -> DataFrame:
+    """Load orders from landed feed envelopes against facts already present.
+
+    Payloads are taken in (fetched_at, envelope_id, element_index) order,
+    each as an arrival received at ``fetched_at``. A valid payload is
+    accepted when its order id has no fact yet and no earlier accepted
+    payload; other valid payloads are duplicates. One row per envelope with
+    received = accepted + rejected + duplicate (all 0 for a bad envelope).
+    """
+    payloads = parsed_envelopes.filter(F.col("error").isNull()).select(
+        F.col("envelope_id").alias("ingestion_id"), F.col("envelope_id").cast("string").alias("batch_id"),
+        F.col("fetched_at").alias("received_at"), F.col("payload").alias("source_payload"), "element_index")
+    typed = typed_orders(payloads, carry=("element_index",))
+    checked = validate_orders(typed, codes)
+    fresh = checked.filter("is_valid").join(existing.select("order_id"), "order_id", "left_anti")
+    order = F.struct("received_at", "ingestion_id", "element_index")
+    first = fresh.groupBy("order_id").agg(F.min_by(F.struct("ingestion_id", "element_index"), order).alias("w"))
+    accepted = first.select(F.col("w.ingestion_id").alias("ingestion_id"),
+                            F.col("w.element_index").alias("element_index"), F.lit(True).alias("_accepted"))
+    per = checked.join(accepted, ["ingestion_id", "element_index"], "left").groupBy(
+        F.col("ingestion_id").alias("envelope_id")).agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(F.coalesce("_accepted", F.lit(False))).alias("accepted"),
+        F.count_if(~F.col("is_valid")).alias("rejected"),
+    )
+    envelopes = parsed_envelopes.select("envelope_id", "error").dropDuplicates(["envelope_id"])
+    out = envelopes.join(per, "envelope_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "envelope_id", "error",
+        F.coalesce("received", zero).alias("received"),
+        F.coalesce("accepted", zero).alias("accepted"),
+        F.coalesce("rejected", zero).alias("rejected"),
+        (F.coalesce("received", zero) - F.coalesce("accepted", zero) - F.coalesce("rejected", zero))
+        .alias("duplicate"),
+    )
+
+
+def replay_dead_letters(landing: DataFrame, staging_status: DataFrame, codes: DataFrame, existing: DataFrame,
+                        as_of: Column, attempt_number: int = 1) -> DataFrame:
+    """Re-submit failed arrivals unchanged and reload them against the code
+    lists known at ``as_of``.
+
+    Outcomes: 'failed_again' (still invalid, with the new message);
+    'duplicate' (valid, but its order already has a fact or an earlier
+    replayed arrival of it succeeded); 'succeeded' (loads a new fact).
+    Originals are left untouched; the facts loaded are in ``replayed_facts``.
+    """
+    failed = staging_status.filter(F.col("processing_status") == "failed").select("ingestion_id").join(
+        landing.select("ingestion_id", "batch_id", "source_payload"), "ingestion_id")
+    copies = failed.select("ingestion_id", "batch_id", as_of.alias("received_at"), "source_payload")
+    checked = validate_orders(typed_orders(copies), codes)
+    fresh = checked.filter("is_valid").join(existing.select("order_id"), "order_id", "left_anti")
+    winners = fresh.groupBy("order_id").agg(F.min("ingestion_id").alias("ingestion_id")).select(
+        "ingestion_id", F.lit(True).alias("_wins"))
+    df = checked.join(winners, "ingestion_id", "left")
+    outcome = (F.when(~F.col("is_valid"), F.lit("failed_again"))
+               .when(F.coalesce("_wins", F.lit(False)), F.lit("succeeded"))
+               .otherwise(F.lit("duplicate")))
+    return df.select(
+        F.col("ingestion_id").alias("original_ingestion_id"), F.col("batch_id").alias("original_batch_id"),
+        F.lit(attempt_number).cast("int").alias("attempt_number"), outcome.alias("outcome"),
+        F.when(~F.col("is_valid"), F.col("error_message")).alias("error_message"),
+    )
+
+
+def replay_outcomes(replays: DataFrame) -> DataFrame:
+    """Replay attempts per outcome."""
+    return replays.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max("attempt_number").cast("int").alias("highest_attempt"),
+        F.count_distinct("original_batch_id").alias("original_batches"),
+    )

@@ -186,3 +186,142 @@ def result_diff(before: DataFrame, after: DataFrame, columns: list[str] | None =
     b, a = before.select(*cols), after.select(*cols)
     return (b.exceptAll(a).withColumn("side", F.lit("before_only"))
             .unionByName(a.exceptAll(b).withColumn("side", F.lit("after_only"))))
+
+
+def anomaly_investigation(kpi: DataFrame, scores: DataFrame, decided: DataFrame, hypotheses: DataFrame,
+                          delivery: DataFrame, review_states: DataFrame, action_states: DataFrame, runs: DataFrame,
+                          as_of: Column) -> DataFrame:
+    """One wide row per flagged or actionable date across every layer.
+
+    Evidence comes from facts, baseline and decision; model output is kept
+    in ``llm_`` columns and marked unverified. Counts of notifications,
+    reviews and actions are aggregated once per date before joining, so a
+    date never multiplies into several rows.
+    """
+    key = ["calendar_date", "decision_version"]
+    dec = newest_version(decided, "decision_version")
+    dates = dec.filter(F.col("is_anomaly") | (F.col("decision") == "action_required"))
+    hyp = latest_per_key(hypotheses, key, [F.col("received_at").desc(), F.col("response_id").desc()]).select(
+        *key, F.col("summary").alias("llm_summary"), F.col("primary_hypothesis").alias("llm_primary_hypothesis"),
+        F.col("confidence").alias("llm_confidence"), F.col("model_name").alias("llm_model_name"),
+        F.array_join("recommended_checks", "; ").alias("llm_recommended_checks"),
+        F.lit(False).alias("llm_verified"))
+    notes = delivery.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("notifications"), F.count_if(F.col("status") == "sent").alias("notifications_sent"),
+        F.count_if(F.col("status") == "abandoned").alias("notifications_abandoned"))
+    revs = review_states.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("reviews"), F.max_by("status", F.struct("created_at", "review_id")).alias("review_status"),
+        F.max_by("resolution", F.struct("created_at", "review_id")).alias("review_resolution"))
+    acts = action_states.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("actions"), F.count_if(F.col("status") == "executed").alias("actions_executed"),
+        F.sort_array(F.collect_set("action_type")).alias("action_types"))
+    def latest_status(source: str) -> Column:
+        # Scalar subquery: the producer's latest run status, shared by every row.
+        return runs.filter(F.col("source") == source).agg(
+            F.max_by("status", F.struct("started_at", "run_id"))).scalar()
+
+    k = kpi.select("calendar_date", "orders_count", "converted_orders", "gross_revenue_usd", "refund_amount_usd",
+                   F.col("net_revenue_usd").alias("kpi_net_revenue_usd"), F.col("average_order_value_usd").alias(
+                       "kpi_average_order_value_usd"), F.col("refund_rate").alias("kpi_refund_rate"),
+                   "fx_completeness_pct", "is_complete", "new_customers", "rolling_7d_avg_net_revenue_usd",
+                   "rolling_28d_avg_net_revenue_usd")
+    df = (dates.join(k, "calendar_date", "left")
+          .join(hyp, key, "left").join(notes, key, "left").join(revs, key, "left").join(acts, key, "left")
+          .withColumns({"kpi_run_status": latest_status("kpi_refresh"),
+                        "detection_run_status": latest_status("anomaly_detection"),
+                        "decision_run_status": latest_status("anomaly_decision")}))
+    return df.select(
+        "calendar_date", "decision_version", "baseline_status", "is_anomaly", "anomaly_score", "signal_count",
+        "dominant_signal", "revenue_baseline_median", "revenue_robust_z", "aov_deviation_pct", "orders_deviation_pct",
+        "refund_rate_deviation", "orders_count", "converted_orders", "gross_revenue_usd", "refund_amount_usd",
+        "kpi_net_revenue_usd", "kpi_average_order_value_usd", "kpi_refund_rate", "fx_completeness_pct",
+        "is_complete", "new_customers", "rolling_7d_avg_net_revenue_usd", "rolling_28d_avg_net_revenue_usd",
+        "expected_net_revenue_usd", "revenue_delta_usd", "revenue_delta_pct", "business_impact_tier", "severity",
+        "routing", "decision", "primary_reason_code", F.array_join("reason_codes", ", ").alias("reasons"),
+        "llm_summary", "llm_primary_hypothesis", "llm_confidence", "llm_model_name", "llm_recommended_checks",
+        F.coalesce("llm_verified", F.lit(False)).alias("llm_verified"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
+          ("notifications", "notifications_sent", "notifications_abandoned", "reviews", "actions",
+           "actions_executed")],
+        "review_status", "review_resolution", "action_types", "kpi_run_status", "detection_run_status",
+        "decision_run_status", as_of.alias("as_of"),
+    )
+
+
+# (layer, label, column) of the narrative lines, in reading order.
+DETAIL_LINES = (
+    ("facts", "Orders", "orders_count"),
+    ("facts", "Orders converted to USD", "converted_orders"),
+    ("facts", "Gross revenue (USD)", "gross_revenue_usd"),
+    ("facts", "Refunds (USD)", "refund_amount_usd"),
+    ("facts", "Net revenue (USD)", "kpi_net_revenue_usd"),
+    ("facts", "Average order value (USD)", "kpi_average_order_value_usd"),
+    ("facts", "Refund rate", "kpi_refund_rate"),
+    ("facts", "FX completeness (%)", "fx_completeness_pct"),
+    ("facts", "New customers", "new_customers"),
+    ("facts", "Rolling 7-day net revenue (USD)", "rolling_7d_avg_net_revenue_usd"),
+    ("facts", "Rolling 28-day net revenue (USD)", "rolling_28d_avg_net_revenue_usd"),
+    ("baseline", "Baseline status", "baseline_status"),
+    ("baseline", "Baseline median net revenue (USD)", "revenue_baseline_median"),
+    ("detection", "Anomaly score", "anomaly_score"),
+    ("detection", "Flagged", "is_anomaly"),
+    ("detection", "Significant signals", "signal_count"),
+    ("detection", "Dominant signal", "dominant_signal"),
+    ("detection", "Revenue robust z", "revenue_robust_z"),
+    ("detection", "Order value deviation (%)", "aov_deviation_pct"),
+    ("detection", "Order volume deviation (%)", "orders_deviation_pct"),
+    ("detection", "Refund rate deviation", "refund_rate_deviation"),
+    ("decision", "Expected net revenue (USD)", "expected_net_revenue_usd"),
+    ("decision", "Revenue delta (USD)", "revenue_delta_usd"),
+    ("decision", "Revenue delta (%)", "revenue_delta_pct"),
+    ("decision", "Business impact tier", "business_impact_tier"),
+    ("decision", "Severity", "severity"),
+    ("decision", "Routing", "routing"),
+    ("decision", "Primary reason", "primary_reason_code"),
+    ("decision", "All reasons", "reasons"),
+    ("hypothesis", "Model summary (unverified)", "llm_summary"),
+    ("hypothesis", "Model primary hypothesis (unverified)", "llm_primary_hypothesis"),
+    ("hypothesis", "Model confidence", "llm_confidence"),
+    ("hypothesis", "Model recommended checks", "llm_recommended_checks"),
+    ("notification", "Notifications sent", "notifications_sent"),
+    ("notification", "Notifications abandoned", "notifications_abandoned"),
+    ("review", "Review status", "review_status"),
+    ("review", "Review resolution", "review_resolution"),
+    ("remediation", "Actions", "actions"),
+    ("remediation", "Actions executed", "actions_executed"),
+    ("operations", "Latest decision run", "decision_run_status"),
+)
+
+
+def investigation_detail(investigation: DataFrame) -> DataFrame:
+    """The investigation as ordered, labelled lines, each stamped with its
+    layer; NULL values give no line. One ``inline`` instead of a union per line."""
+    lines = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.lit(layer).alias("layer"), F.lit(label).alias("label"),
+                               F.col(col).cast("string").alias("value"))
+                      for i, (layer, label, col) in enumerate(DETAIL_LINES)])
+    return investigation.select("calendar_date", "decision_version", F.inline(lines)).filter(
+        F.col("value").isNotNull())
+
+
+def incident_timeline(investigation: DataFrame) -> DataFrame:
+    """Exactly ten steps per anomaly date, each reached or not, with detail."""
+    c = F.col
+
+    def step(n: int, name: str, reached: Column, detail: Column) -> Column:
+        return F.struct(F.lit(n).alias("step_no"), F.lit(name).alias("step"),
+                        F.coalesce(reached, F.lit(False)).alias("reached"), detail.alias("detail"))
+
+    steps = F.array(
+        step(1, "orders_received", c("orders_count") > 0, F.concat_ws(" ", c("orders_count").cast("string"), F.lit("orders"))),
+        step(2, "kpi_computed", c("kpi_net_revenue_usd").isNotNull(),
+             F.concat(F.lit("complete="), c("is_complete").cast("string"))),
+        step(3, "baseline_scored", c("baseline_status") == "scored", c("baseline_status")),
+        step(4, "anomaly_flagged", c("is_anomaly"), F.concat(F.lit("score "), c("anomaly_score").cast("string"))),
+        step(5, "decision_made", c("severity").isNotNull(), F.concat_ws(" / ", c("severity"), c("primary_reason_code"))),
+        step(6, "explained", c("llm_summary").isNotNull(), c("llm_confidence")),
+        step(7, "notified", c("notifications_sent") > 0, c("notifications_sent").cast("string")),
+        step(8, "review_opened", c("reviews") > 0, c("review_status")),
+        step(9, "review_closed", c("review_status").isin("resolved", "dismissed", "approved"), c("review_resolution")),
+        step(10, "remediated", c("actions_executed") > 0, F.array_join(c("action_types"), ", ")),
+    )
+    return investigation.select("calendar_date", "decision_version", F.inline(steps))

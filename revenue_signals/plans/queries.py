@@ -21,7 +21,9 @@ from revenue_signals.operators import lifecycle as L
 from revenue_signals.operators import operations as OP
 from revenue_signals.operators import reports
 from revenue_signals.operators import reviews as RV
-from revenue_signals.operators import fx, kpi, orders
+from revenue_signals.operators import fx, kpi, orders, scenarios
+from revenue_signals.sources import envelopes
+from revenue_signals.streaming import jobs as streaming
 from revenue_signals.plans.warehouse import Warehouse
 from revenue_signals.sources import rates as R
 from revenue_signals.sources.calendar import calendar_dim as build_calendar
@@ -646,3 +648,132 @@ def result_diff(spark: SparkSession, folder: str) -> DataFrame:
     before = Warehouse(spark, folder, landing=landing.filter(F.col("received_at") < cutoff)).kpi
     diff = reports.result_diff(before, wh.kpi, kpi.KPI_COLUMNS)
     return diff.select("side", "calendar_date", "orders_count", "net_revenue_usd", "is_complete")
+
+
+# -- feeds, replay, maintenance ----------------------------------------------------------------------
+
+def parse_feed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked envelopes exploded into one payload per order."""
+    return envelopes.parse_feed_envelopes(Warehouse(spark, folder).table("feed_envelopes")).select(
+        "envelope_id", "element_index", "payload", "error")
+
+
+def feed_envelope_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per envelope: received, accepted, rejected and duplicate orders."""
+    wh = Warehouse(spark, folder)
+    parsed = envelopes.parse_feed_envelopes(wh.table("feed_envelopes"))
+    return orders.feed_envelope_ingest(parsed, wh.codes, wh.facts)
+
+
+def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of re-submitting every failed arrival once."""
+    wh = Warehouse(spark, folder)
+    return orders.replay_dead_letters(wh.table("order_landing"), wh.staging_status, wh.codes, wh.facts, wh.as_of)
+
+
+def replay_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay attempts per outcome."""
+    return orders.replay_outcomes(replay_dead_letters(spark, folder))
+
+
+def operational_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Recoveries, reconciliations and replays as operational events."""
+    wh = Warehouse(spark, folder)
+    reconciled = A.reconcile_actions(wh.table("remediation_actions"), wh.table("action_commands"))
+    return OP.operational_log(wh.recovered_runs, wh.recovered_actions, reconciled, replay_dead_letters(spark, folder))
+
+
+def maintenance_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """One maintenance pass with purge and replay disabled."""
+    wh = Warehouse(spark, folder)
+    return OP.maintenance_sweep(spark, {
+        "recover_stale_runs": wh.recovered_runs,
+        "recover_stale_actions": wh.recovered_actions,
+        "review_escalations": wh.review_ageing.filter("escalatable"),
+        "purge_staging": None,
+        "replay_dead_letters": None,
+        "stale_notifications": wh.stale_notifications,
+        "health": wh.health.filter(F.col("status") != "healthy"),
+    })
+
+
+# -- analyst views --------------------------------------------------------------------------------------
+
+def anomaly_investigation(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per anomaly date across every layer."""
+    wh = Warehouse(spark, folder)
+    return reports.anomaly_investigation(wh.kpi, wh.scores, wh.decided, wh.hypotheses, wh.delivery, wh.review_folded,
+                                         wh.action_folded, wh.table("run_ledger"), wh.as_of)
+
+
+def investigation_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The investigation as ordered, labelled lines."""
+    return reports.investigation_detail(anomaly_investigation(spark, folder))
+
+
+def incident_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten fixed steps per anomaly date."""
+    return reports.incident_timeline(anomaly_investigation(spark, folder))
+
+
+# -- scenarios ------------------------------------------------------------------------------------------------
+
+def _region_id(wh: Warehouse, code: str):
+    return wh.codes.filter((F.col("kind") == "region") & (F.col("code") == code)).select("code_id").scalar()
+
+
+def inject_price_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts after a 30 % price drop on 2026-05-13."""
+    wh = Warehouse(spark, folder)
+    sel = F.col("order_date") == F.lit("2026-05-13").cast("date")
+    return scenarios.inject_price_drop(wh.facts, F.lit(0.3), sel).select(
+        "order_id", "order_date", "currency", "quantity", "unit_price", "refund_amount_local", "gross_amount_local")
+
+
+def inject_refund_spike(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts after a refund spike of strength 0.5 in EMEA on 2026-05-13."""
+    wh = Warehouse(spark, folder)
+    sel = (F.col("order_date") == F.lit("2026-05-13").cast("date")) & (F.col("region_id") == _region_id(wh, "EMEA"))
+    return scenarios.inject_refund_spike(wh.facts, F.lit(0.5), sel).select(
+        "order_id", "order_date", "gross_amount_local", "refund_amount_local")
+
+
+def inject_volume_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts after a 40 % volume drop in NA on 2026-05-13."""
+    wh = Warehouse(spark, folder)
+    sel = (F.col("order_date") == F.lit("2026-05-13").cast("date")) & (F.col("region_id") == _region_id(wh, "NA"))
+    return scenarios.inject_volume_drop(wh.facts, F.lit(0.4), sel).select(
+        "order_id", "order_date", "region_id", "net_amount_local")
+
+
+def injection_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What the price-drop scenario changed, per currency."""
+    wh = Warehouse(spark, folder)
+    sel = F.col("order_date") == F.lit("2026-05-13").cast("date")
+    after = scenarios.inject_price_drop(wh.facts, F.lit(0.3), sel)
+    return scenarios.injection_impact(wh.facts, after, sel)
+
+
+def detector_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Detector recall over injected scenarios."""
+    wh = Warehouse(spark, folder)
+    return scenarios.detector_backtest(wh.rated, wh.kpi, settings=wh.settings.detector)
+
+
+# -- streaming -------------------------------------------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts loaded by streaming ingestion of the landed order files."""
+    return streaming.stream_ingest(spark, folder).select(
+        "order_id", "source_ingestion_id", "order_date", "customer_id", "quantity", "unit_price", "currency",
+        "refund_amount_local")
+
+
+def stream_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions kept current while orders stream in."""
+    return streaming.stream_late_refresh(spark, folder)
+
+
+def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Review and action states folded from command streams."""
+    return streaming.stream_lifecycle(spark, folder)
