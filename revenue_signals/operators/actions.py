@@ -191,3 +191,17 @@ def turnaround(review_audit: DataFrame, remediation_audit: DataFrame) -> DataFra
 def action_events(folded: DataFrame) -> DataFrame:
     """Accepted action transitions with actor and time."""
     return command_log(folded, "action_id").filter("accepted")
+
+
+# Action policy version 1 and its violations (DuckDB dialect).
+ACTION_POLICY_SQL = """
+WITH policy(action_type, eligible_severities) AS (VALUES
+  ('create_investigation', ['critical', 'major']),
+  ('request_operations_review', ['critical', 'major']),
+  ('request_refund_review', ['critical']))
+SELECT p.action_type, p.eligible_severities,
+  (SELECT count(*) FROM remediation_actions a
+   WHERE a.action_type = p.action_type
+     AND (a.severity IS NULL OR NOT list_contains(p.eligible_severities, a.severity))) AS violating_actions
+FROM policy p
+"""

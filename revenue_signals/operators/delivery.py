@@ -161,3 +161,34 @@ def notification_content(outbox: DataFrame, decisions: DataFrame, hypotheses: Da
     return df.select(*NOTIFICATION_KEY, "severity", subject.alias("subject"),
                      F.concat_ws("\n\n", observed, hypothesis).alias("body"),
                      F.size(checks).alias("checks_included"))
+
+
+# Delivery state stated in SQL over the raw attempt log (DuckDB dialect).
+DELIVERY_STATE_SQL = """
+WITH a AS (
+  SELECT *,
+    CASE WHEN status_code < 300 THEN 'success'
+         WHEN error_kind IN ('timeout', 'transport')
+              OR status_code IN (408, 425, 429, 500, 502, 503, 504, 507, 509) THEN 'retryable'
+         ELSE 'permanent' END AS outcome,
+    row_number() OVER (PARTITION BY calendar_date, decision_version, channel, recipient
+                       ORDER BY attempted_at, attempt_id) AS n,
+    count(*) OVER (PARTITION BY calendar_date, decision_version, channel, recipient) AS total
+  FROM delivery_attempts
+), last_error AS (
+  SELECT calendar_date, decision_version, channel, recipient,
+         arg_max(error_message, n) AS last_error
+  FROM a WHERE outcome <> 'success'
+  GROUP BY ALL
+)
+SELECT a.calendar_date, a.decision_version, a.channel, a.recipient,
+  CASE WHEN outcome = 'success' THEN 'sent'
+       WHEN outcome = 'retryable' AND n < 3 THEN 'failed'
+       ELSE 'abandoned' END AS status,
+  CAST(total AS INTEGER) AS attempts,
+  attempted_at AS last_attempt_at,
+  CASE WHEN outcome = 'success' THEN attempted_at END AS sent_at,
+  e.last_error
+FROM a LEFT JOIN last_error e USING (calendar_date, decision_version, channel, recipient)
+WHERE n = total
+"""

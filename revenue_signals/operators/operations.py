@@ -370,3 +370,56 @@ def maintenance_sweep(spark: SparkSession, steps: dict[str, DataFrame | None]) -
                 F.col("_n").cast("bigint").alias("changed"))
         rows = part if rows is None else rows.unionByName(part)
     return rows
+
+
+# Stale-run recovery stated in SQL at the default clock (DuckDB dialect).
+RECOVER_STALE_RUNS_SQL = """
+SELECT run_id, source, 'failed' AS new_status,
+  TIMESTAMPTZ '2027-03-01 00:00:00+00' AS finished_at,
+  'recovered: run exceeded 120 minutes' AS error_message,
+  CAST(floor(epoch(TIMESTAMPTZ '2027-03-01 00:00:00+00' - started_at) / 60) AS BIGINT) AS open_minutes
+FROM run_ledger
+WHERE status = 'running' AND started_at < TIMESTAMPTZ '2027-03-01 00:00:00+00' - INTERVAL 120 MINUTE
+"""
+
+# Runs closed by their earliest logged scheduler error (DuckDB dialect).
+CLOSE_FAILED_RUNS_SQL = """
+WITH first_error AS (
+  SELECT execution_id, arg_min(error_message, (occurred_at, error_id)) AS error_message,
+         min(occurred_at) AS finished_at
+  FROM run_errors WHERE execution_id IS NOT NULL GROUP BY execution_id
+)
+SELECT r.run_id, r.execution_id, 'failed' AS new_status, e.error_message, e.finished_at
+FROM run_ledger r JOIN first_error e USING (execution_id)
+WHERE r.status = 'running'
+"""
+
+# Next order-poll window at the default clock (DuckDB dialect).
+INGESTION_WINDOW_SQL = """
+WITH last AS (
+  SELECT arg_max(window_to, (started_at, run_id)) AS last_to
+  FROM run_ledger WHERE source = 'orders_ingestion' AND status IN ('success', 'partial')
+)
+SELECT CASE WHEN last_to IS NULL THEN DATE '2027-03-01' - INTERVAL 180 DAY
+            ELSE last_to - INTERVAL 1 DAY END::DATE AS window_from,
+       DATE '2027-03-01' AS window_to,
+       last_to IS NULL AS cold_start
+FROM last
+"""
+
+# Run history per source at the default clock (DuckDB dialect).
+RUN_HISTORY_BY_SOURCE_SQL = """
+SELECT source,
+  arg_max(status, (started_at, run_id)) AS latest_status,
+  max(started_at) AS latest_started_at,
+  max(started_at) FILTER (WHERE status = 'success') AS last_success_at,
+  count(*) FILTER (WHERE started_at BETWEEN TIMESTAMPTZ '2027-03-01 00:00:00+00' - INTERVAL 24 HOUR
+                                        AND TIMESTAMPTZ '2027-03-01 00:00:00+00') AS runs_24h,
+  count(*) FILTER (WHERE started_at BETWEEN TIMESTAMPTZ '2027-03-01 00:00:00+00' - INTERVAL 7 DAY
+                                        AND TIMESTAMPTZ '2027-03-01 00:00:00+00') AS runs_7d,
+  median(epoch(finished_at - started_at)) FILTER (
+    WHERE finished_at IS NOT NULL
+      AND started_at BETWEEN TIMESTAMPTZ '2027-03-01 00:00:00+00' - INTERVAL 7 DAY
+                         AND TIMESTAMPTZ '2027-03-01 00:00:00+00') AS median_duration_s
+FROM run_ledger GROUP BY source
+"""

@@ -25,3 +25,15 @@ def code_dimension(code_lists: DataFrame) -> DataFrame:
         .select("kind", "code", F.col("code_id").cast("int").alias("code_id"), "label",
                 "first_listed_at", "label_updated_at")
     )
+
+
+# The type-1 code dimension stated in SQL (DuckDB dialect).
+CODE_LIST_UPSERT_SQL = """
+WITH rows AS (SELECT DISTINCT kind, code, label, code_id, updated_at FROM code_lists)
+SELECT kind, code,
+  CAST(arg_min(code_id, (updated_at, code_id)) AS INTEGER) AS code_id,
+  arg_max(label, (updated_at, label)) AS label,
+  min(updated_at) AS first_listed_at,
+  max(updated_at) AS label_updated_at
+FROM rows GROUP BY kind, code
+"""

@@ -59,3 +59,12 @@ def identity_usd_rates(spark: SparkSession, rates: DataFrame | None = None,
         out = out.join(rates.filter(F.col("currency") == "USD").select("currency", "rate_date"),
                        ["currency", "rate_date"], "left_anti")
     return out
+
+
+# USD identity rates over the default calendar (DuckDB dialect); the feed
+# never carries USD, so every day appears.
+IDENTITY_USD_RATES_SQL = """
+SELECT 'USD' AS currency, CAST(d AS DATE) AS rate_date, CAST(1 AS DECIMAL(18,8)) AS rate_to_usd,
+       'identity' AS source
+FROM range(DATE '2025-01-01', DATE '2028-01-01', INTERVAL 1 DAY) t(d)
+"""
