@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revenue_signals import config
+from revenue_signals.functions.joins import latest_per_key
 
 NOTIFICATION_KEY = ["calendar_date", "decision_version", "channel", "recipient"]
 
@@ -67,7 +68,8 @@ def stale_notifications(state: DataFrame, as_of: Column, idle_minutes: int = 180
                         max_attempts: int = config.MAX_DELIVERY_ATTEMPTS) -> DataFrame:
     """Unsent notifications idle for more than ``idle_minutes``."""
     idle = F.floor((F.unix_micros(as_of) - F.unix_micros("last_attempt_at")) / 60_000_000).cast("bigint")
-    return state.filter((F.col("status") != "sent") & (idle > idle_minutes)).select(
+    idle_since = as_of - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(idle_minutes))
+    return state.filter((F.col("status") != "sent") & (F.col("last_attempt_at") < idle_since)).select(
         *NOTIFICATION_KEY, "status", "attempts", idle.alias("idle_minutes"),
         ((F.col("status") == "failed") & (F.col("attempts") < max_attempts)).alias("retry_eligible"),
         (F.col("status") == "abandoned").alias("terminal"),
@@ -133,8 +135,11 @@ def notification_content(outbox: DataFrame, decisions: DataFrame, hypotheses: Da
     """
     dec = decisions.select("calendar_date", "decision_version", "actual_net_revenue_usd", "expected_net_revenue_usd",
                            "revenue_delta_usd", "revenue_delta_pct", "primary_reason_code", "business_impact_tier")
-    hyp = hypotheses.select("calendar_date", "decision_version", "summary", "primary_hypothesis", "confidence",
-                            "recommended_checks", "missing_evidence")
+    # The newest stored hypothesis of each decision, so a message never repeats.
+    hyp = latest_per_key(hypotheses, ["calendar_date", "decision_version"],
+                         [F.col("received_at").desc(), F.col("response_id").desc()]).select(
+        "calendar_date", "decision_version", "summary", "primary_hypothesis", "confidence", "recommended_checks",
+        "missing_evidence")
     df = outbox.join(dec, ["calendar_date", "decision_version"], "left").join(
         hyp, ["calendar_date", "decision_version"], "left")
     direction = F.when(F.col("revenue_delta_usd") < 0, F.lit("below")).otherwise(F.lit("above"))

@@ -114,12 +114,20 @@ def replay_candidates(staging: DataFrame, landing: DataFrame, replays: DataFrame
     else:
         failed = failed.withColumn("_used", F.lit(0))
     used_col = F.coalesce("_used", F.lit(0))
-    return failed.groupBy("batch_id").agg(
+    counts = failed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("failed_rows"),
         F.sum(used_col).cast("bigint").alias("attempts_used"),
         F.count_if(used_col < attempts).alias("rows_with_budget"),
-        F.slice(F.array_sort(F.collect_set(F.substring("error_message", 1, excerpt))), 1, 3).alias("errors"),
     )
+    # Distinct short errors first (a distributed aggregation), then only the
+    # three lowest per batch are kept, so no batch gathers all its errors.
+    short = failed.select("batch_id", F.substring("error_message", 1, excerpt).alias("e")).distinct()
+    lowest = short.withColumn("_rank", F.row_number().over(Window.partitionBy("batch_id").orderBy("e"))).filter(
+        F.col("_rank") <= 3)
+    errors = lowest.groupBy("batch_id").agg(F.array_sort(F.collect_list("e")).alias("errors"))
+    return counts.join(errors, "batch_id", "left").select(
+        "batch_id", "failed_rows", "attempts_used", "rows_with_budget",
+        F.coalesce("errors", F.array().cast("array<string>")).alias("errors"))
 
 
 def retention_report(staging: DataFrame, landing: DataFrame, as_of: Column, days: int = 90) -> DataFrame:
