@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revenue_signals import config
-from revenue_signals.operators.lifecycle import command_log
 
 
 def policy_table(spark: SparkSession, policy: dict[str, tuple[str, ...]] = config.ACTION_POLICY) -> DataFrame:
@@ -188,9 +187,9 @@ def turnaround(review_audit: DataFrame, remediation_audit: DataFrame) -> DataFra
             .unionByName(a.select(F.lit("action").alias("kind"), "category", "items", "mean_seconds")))
 
 
-def action_events(folded: DataFrame) -> DataFrame:
+def action_events(log: DataFrame) -> DataFrame:
     """Accepted action transitions with actor and time."""
-    return command_log(folded, "action_id").filter("accepted")
+    return log.filter("accepted")
 
 
 # Action policy version 1 and its violations (DuckDB dialect).

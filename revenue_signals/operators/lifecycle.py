@@ -1,60 +1,93 @@
 """Review and remediation-action state machines.
 
 Commands are applied per entity in (issued_at, command_id) order, starting
-from the stored state. Whether a command is legal depends on the state the
-earlier *accepted* commands produced, so this is an ordered fold, not a
-``lag``: each entity's commands are gathered, sorted, and folded with
-Spark's ``aggregate`` higher-order function over a state struct. The fold
-also records every command's outcome (accepted or refused with a reason),
-which gives the event and refusal logs.
-
-Commands naming an unknown entity, or an unknown command word, are refused
-and change nothing.
+from the stored state. Whether a command is accepted depends on the state
+that the earlier *accepted* commands produced, so this is an ordered fold.
+
+The fold is computed without gathering any entity's commands in one place.
+Each machine has a small, finite state space, so every command is a
+function from states to states, written as a vector ``t`` with ``t[s]`` the
+state after the command when it meets state ``s`` (a refused command maps
+``s`` to itself). Composition of such vectors is associative, so prefix
+compositions are built by pointer doubling: after round ``r`` each command
+holds the composition of the ``2^r`` commands ending at it, using one
+self-join on (entity, position - 2^r) per round. ``ceil(log2(n))`` rounds
+cover the longest log ``n``; each round is materialised so plans stay flat.
+An entity holding a third of all commands is spread over many tasks like
+any other; only the position numbering sorts one entity's commands, and
+that sort spills rather than holding them in memory.
+
+With the state before each command known, its outcome (accepted, refused
+with a reason, or a no-op) is a row-local expression, and the final entity
+state is an aggregation over its accepted commands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from revenue_signals import config
+from revenue_signals import config, session
 
-OUTCOME = T.StructType([
-    T.StructField("command_id", T.LongType()),
-    T.StructField("command", T.StringType()),
-    T.StructField("actor", T.StringType()),
-    T.StructField("issued_at", T.TimestampType()),
-    T.StructField("from_status", T.StringType()),
-    T.StructField("to_status", T.StringType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("noop", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
+LOG_COLUMNS = ["command_id", "command", "actor", "issued_at", "from_status", "to_status", "accepted", "noop",
+               "reason"]
 
 
 def _blank(c: Column) -> Column:
     return F.coalesce(F.trim(c), F.lit("")) == ""
 
 
-def _ordered_commands(commands: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """Per entity: its commands sorted by (issued_at, command_id)."""
-    item = F.struct("issued_at", "command_id", *fields)
-    return commands.groupBy(key).agg(F.array_sort(F.collect_list(item)).alias("_commands"))
+def _materialize(df: DataFrame) -> DataFrame:
+    session.checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def _outcome(c: Column, frm: Column, to: Column, accepted: Column, noop: Column, reason: Column) -> Column:
-    return F.struct(
-        c["command_id"].alias("command_id"), c["command"].alias("command"), c["actor"].alias("actor"),
-        c["issued_at"].alias("issued_at"), frm.alias("from_status"), to.alias("to_status"),
-        accepted.alias("accepted"), noop.alias("noop"), reason.alias("reason"),
-    )
+def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
+    """Number each entity's commands and find the state before each one.
+
+    ``commands`` carries ``_t`` (transition vector, array<int>) and
+    ``_s0`` (the entity's start state). Adds ``_i`` (1-based position in
+    (issued_at, command_id) order) and ``_before`` (state before the command).
+    """
+    w = Window.partitionBy(key).orderBy("issued_at", "command_id")
+    cmds = _materialize(commands.withColumn("_i", F.row_number().over(w)))
+    longest = cmds.agg(F.max("_i")).first()[0] or 0
+    prefix = cmds.select(key, "_i", F.col("_t").alias("_p"))
+    reach = 1
+    while reach < longest:
+        earlier = prefix.select(key, (F.col("_i") + reach).alias("_i"), F.col("_p").alias("_q"))
+        # Apply the earlier block first, then this one: p'[s] = p[q[s]].
+        combined = F.when(F.col("_q").isNull(), F.col("_p")).otherwise(
+            F.transform("_q", lambda s: F.element_at(F.col("_p"), s + 1)))
+        prefix = _materialize(prefix.join(earlier, [key, "_i"], "left").select(key, "_i", combined.alias("_p")))
+        reach *= 2
+    previous = prefix.select(key, (F.col("_i") + 1).alias("_i"), F.col("_p").alias("_prev"))
+    out = cmds.join(previous, [key, "_i"], "left")
+    before = F.coalesce(F.element_at(F.col("_prev"), F.col("_s0") + 1), F.col("_s0"))
+    return out.withColumn("_before", before).drop("_prev")
+
+
+def _index_of(status: Column, states: tuple[str, ...]) -> Column:
+    """Position of ``status`` in ``states``; unknown statuses map to the last slot."""
+    expr = F.lit(len(states))
+    for i, name in reversed(list(enumerate(states))):
+        expr = F.when(status == name, F.lit(i)).otherwise(expr)
+    return expr
+
+
+def _name_of(index: Column, states: tuple[str, ...], stored: Column) -> Column:
+    expr = stored
+    for i, name in reversed(list(enumerate(states))):
+        expr = F.when(index == i, F.lit(name)).otherwise(expr)
+    return expr
 
 
 # -- reviews ------------------------------------------------------------------------------
 
+REVIEW_STATES = config.REVIEW_STATUSES  # pending, in_review, resolved, dismissed, approved (+ any other)
 REVIEW_COMMANDS = ("claim", "release", "resolve", "dismiss", "approve")
-_REVIEW_MOVES = {
+# Allowed review transitions: (from status, command) -> to status.
+REVIEW_MOVES = {
     ("pending", "claim"): "in_review",
     ("pending", "dismiss"): "dismissed",
     ("in_review", "release"): "pending",
@@ -64,72 +97,54 @@ _REVIEW_MOVES = {
 }
 
 
-def _move(moves: dict, status: Column, command: Column) -> Column:
-    expr = None
-    for (frm, cmd), to in moves.items():
-        cond = (status == frm) & (command == cmd)
-        expr = F.when(cond, F.lit(to)) if expr is None else expr.when(cond, F.lit(to))
+def _review_rejection(cmd: Column, actor: Column, resolution: Column, moved: Column) -> Column:
+    """First failing check of a review command in a state (``moved`` is NULL
+    when the transition is not allowed), or NULL when accepted."""
+    is_end = cmd.isin("resolve", "dismiss", "approve")
+    return (F.when(~F.coalesce(cmd.isin(*REVIEW_COMMANDS), F.lit(False)), F.lit("unknown_command"))
+            .when(_blank(actor), F.lit("missing_actor"))
+            .when(moved.isNull(), F.lit("transition_not_allowed"))
+            .when(is_end & ~F.coalesce(resolution.isin(*config.REVIEW_RESOLUTIONS), F.lit(False)),
+                  F.lit("resolution_required"))
+            .when((cmd == "approve") & ~F.coalesce(resolution.isin(*config.APPROVAL_RESOLUTIONS), F.lit(False)),
+                  F.lit("approval_resolution")))
+
+
+def _review_target(state: int, cmd: Column) -> Column:
+    """Target status index of ``cmd`` from the state with index ``state`` (NULL if not allowed)."""
+    name = REVIEW_STATES[state] if state < len(REVIEW_STATES) else None
+    expr = F.lit(None).cast("int")
+    for (frm, c), to in REVIEW_MOVES.items():
+        if frm == name:
+            expr = F.when(cmd == c, F.lit(REVIEW_STATES.index(to))).otherwise(expr)
     return expr
 
 
-def review_fold(items: DataFrame, commands: DataFrame, note_max_chars: int = 4000) -> DataFrame:
-    """Fold review commands onto the stored reviews.
-
-    Returns one row per review with the final state, counts and
-    ``outcomes`` (one struct per command, in order).
-    """
-    cmds = _ordered_commands(
-        commands.withColumn("note", F.substring("note", 1, note_max_chars)),
-        "review_id", ["command", "actor", "resolution", "note"])
-    df = items.join(cmds, "review_id", "left")
-    init = F.struct(
-        F.col("status").alias("status"), F.col("assigned_to").alias("assigned_to"),
-        F.col("claimed_at").alias("claimed_at"), F.col("resolution").alias("resolution"),
-        F.col("updated_at").alias("updated_at"), F.lit(0).alias("accepted"), F.lit(0).alias("refused"),
-        F.lit(None).cast("string").alias("last_command"), F.lit(None).cast("timestamp").alias("closed_at"),
-        F.lit(None).cast("string").alias("closed_resolution"),
-        F.array().cast(T.ArrayType(OUTCOME)).alias("outcomes"),
-    )
-
-    def step(s: Column, c: Column) -> Column:
-        cmd, status = c["command"], s["status"]
-        to = _move(_REVIEW_MOVES, status, cmd)
-        is_end = cmd.isin("resolve", "dismiss", "approve")
-        reason = (F.when(~F.coalesce(cmd.isin(*REVIEW_COMMANDS), F.lit(False)), F.lit("unknown_command"))
-                  .when(_blank(c["actor"]), F.lit("missing_actor"))
-                  .when(to.isNull(), F.lit("transition_not_allowed"))
-                  .when(is_end & ~F.coalesce(c["resolution"].isin(*config.REVIEW_RESOLUTIONS), F.lit(False)),
-                        F.lit("resolution_required"))
-                  .when((cmd == "approve") & ~F.coalesce(c["resolution"].isin(*config.APPROVAL_RESOLUTIONS),
-                                                          F.lit(False)), F.lit("approval_resolution")))
-        ok = reason.isNull()
-        claim, release = ok & (cmd == "claim"), ok & (cmd == "release")
-        end = ok & is_end
-        return F.struct(
-            F.when(ok, to).otherwise(status).alias("status"),
-            F.when(claim, c["actor"]).when(release, F.lit(None)).otherwise(s["assigned_to"]).alias("assigned_to"),
-            F.when(claim, c["issued_at"]).when(release, F.lit(None)).otherwise(s["claimed_at"]).alias("claimed_at"),
-            F.when(end, c["resolution"]).otherwise(s["resolution"]).alias("resolution"),
-            F.when(ok, c["issued_at"]).otherwise(s["updated_at"]).alias("updated_at"),
-            (s["accepted"] + F.when(ok, 1).otherwise(0)).alias("accepted"),
-            (s["refused"] + F.when(ok, 0).otherwise(1)).alias("refused"),
-            F.when(ok, cmd).otherwise(s["last_command"]).alias("last_command"),
-            F.when(end, c["issued_at"]).otherwise(s["closed_at"]).alias("closed_at"),
-            F.when(end, c["resolution"]).otherwise(s["closed_resolution"]).alias("closed_resolution"),
-            F.concat(s["outcomes"], F.array(_outcome(c, status, F.when(ok, to).otherwise(status), ok,
-                                                     F.lit(False), reason))).alias("outcomes"),
-        )
-
-    folded = df.withColumn("_s", F.aggregate(F.coalesce("_commands", F.array().cast(
-        df.schema["_commands"].dataType)), init, step))
+def review_log(items: DataFrame, commands: DataFrame, note_max_chars: int = 4000) -> DataFrame:
+    """Every command with its outcome, for commands naming a stored review
+    (others are refused as 'unknown_entity', see ``orphan_refusals``)."""
+    n = len(REVIEW_STATES) + 1
+    cmd, actor, res = F.col("command"), F.col("actor"), F.col("resolution")
+    vector = []
+    for s in range(n):
+        target = _review_target(s, cmd)
+        ok = _review_rejection(cmd, actor, res, target).isNull()
+        vector.append(F.when(ok, target).otherwise(F.lit(s)))
+    start = items.select("review_id", _index_of(F.col("status"), REVIEW_STATES).alias("_s0"),
+                         F.col("status").alias("_stored"))
+    cmds = commands.withColumn("note", F.substring("note", 1, note_max_chars)).join(start, "review_id")
+    folded = prefix_states(cmds.withColumn("_t", F.array(*vector)), "review_id", F.col("_s0"))
+    before = F.col("_before")
+    target = F.lit(None).cast("int")
+    for s in range(n):
+        target = F.when(before == s, _review_target(s, cmd)).otherwise(target)
+    reason = _review_rejection(cmd, actor, res, target)
+    after = F.when(reason.isNull(), target).otherwise(before)
     return folded.select(
-        "review_id", "calendar_date", "decision_version", "severity", "created_at",
-        F.col("_s.status").alias("status"), F.col("_s.assigned_to").alias("assigned_to"),
-        F.col("_s.claimed_at").alias("claimed_at"), F.col("_s.resolution").alias("resolution"),
-        F.col("_s.updated_at").alias("updated_at"),
-        F.col("_s.accepted").alias("accepted_commands"), F.col("_s.refused").alias("refused_commands"),
-        F.col("_s.last_command").alias("last_command"), F.col("_s.closed_at").alias("closed_at"),
-        F.col("_s.outcomes").alias("outcomes"),
+        "review_id", "command_id", "command", "actor", "issued_at", "resolution", "note", "_i",
+        _name_of(before, REVIEW_STATES, F.col("_stored")).alias("from_status"),
+        _name_of(after, REVIEW_STATES, F.col("_stored")).alias("to_status"),
+        reason.isNull().alias("accepted"), F.lit(False).alias("noop"), reason.alias("reason"),
     )
 
 
@@ -137,108 +152,194 @@ REVIEW_STATE_COLUMNS = ["review_id", "status", "assigned_to", "claimed_at", "res
                         "accepted_commands", "refused_commands"]
 
 
+def review_states(items: DataFrame, log: DataFrame) -> DataFrame:
+    """Final review states from the stored rows and the command log."""
+    order = F.struct("issued_at", "command_id")
+    acc = F.col("accepted")
+    assign = F.when(acc & F.col("command").isin("claim", "release"), order)
+    end = acc & F.col("command").isin("resolve", "dismiss", "approve")
+    agg = log.groupBy("review_id").agg(
+        F.count_if(acc).cast("int").alias("_accepted"),
+        F.count_if(~acc).cast("int").alias("_refused"),
+        F.max_by("to_status", F.when(acc, order)).alias("_status"),
+        F.max_by(F.struct(F.when(F.col("command") == "claim", F.col("actor")).alias("who"),
+                          F.when(F.col("command") == "claim", F.col("issued_at")).alias("at")), assign).alias("_assign"),
+        F.max(assign).isNotNull().alias("_assigned_changed"),
+        F.max_by("resolution", F.when(end, order)).alias("_resolution"),
+        F.max(F.when(end, F.col("issued_at"))).alias("closed_at"),
+        F.max(F.when(acc, F.col("issued_at"))).alias("_updated"),
+        F.max_by("command", F.when(acc, order)).alias("last_command"),
+    )
+    df = items.join(agg, "review_id", "left")
+    changed = F.coalesce("_assigned_changed", F.lit(False))
+    return df.select(
+        "review_id", "calendar_date", "decision_version", "severity", "created_at",
+        F.coalesce("_status", "status").alias("status"),
+        F.when(changed, F.col("_assign.who")).otherwise(F.col("assigned_to")).alias("assigned_to"),
+        F.when(changed, F.col("_assign.at")).otherwise(F.col("claimed_at")).alias("claimed_at"),
+        F.coalesce("_resolution", "resolution").alias("resolution"),
+        F.coalesce("_updated", "updated_at").alias("updated_at"),
+        F.coalesce("_accepted", F.lit(0)).alias("accepted_commands"),
+        F.coalesce("_refused", F.lit(0)).alias("refused_commands"),
+        "last_command", "closed_at",
+    )
+
+
+def review_fold(items: DataFrame, commands: DataFrame, note_max_chars: int = 4000) -> DataFrame:
+    """Review states after applying their commands in order."""
+    return review_states(items, review_log(items, commands, note_max_chars))
+
+
 def orphan_refusals(commands: DataFrame, entities: DataFrame, key: str) -> DataFrame:
     """Commands naming no stored entity: refused with reason 'unknown_entity'."""
     return commands.join(entities.select(key), key, "left_anti").select(
         key, "command_id", "command", "actor", "issued_at", F.lit("unknown_entity").alias("reason"))
 
 
-def command_log(folded: DataFrame, key: str) -> DataFrame:
-    """Every command with its outcome, from a fold result."""
-    return folded.select(key, F.explode("outcomes").alias("o")).select(key, "o.*")
-
-
 # -- remediation actions -------------------------------------------------------------------
 
+ACTION_STATES = config.ACTION_STATUSES  # proposed .. execution_unknown (+ any other)
 ACTION_COMMANDS = ("authorize", "reject", "cancel", "claim", "record_result", "reconcile")
+_BUCKETS = config.MAX_ACTION_ATTEMPTS + 1  # attempt counts 0, 1, 2 and "3 or more"
+
+
+def _action_move(status: str | None, attempts: int, c: dict[str, Column]) -> tuple[Column, Column]:
+    """(target status name or NULL, is_noop) of a command meeting (status, attempts)."""
+    cmd, outcome = c["command"], c["outcome"]
+    has_reason, has_evidence = ~_blank(c["reason"]), ~_blank(c["evidence"])
+    none = F.lit(None).cast("string")
+    target, noop = none, F.lit(False)
+    if status == "proposed":
+        target = (F.when(cmd == "authorize", F.lit("approved"))
+                  .when((cmd == "reject") & has_reason, F.lit("rejected"))
+                  .when((cmd == "cancel") & has_reason, F.lit("cancelled")))
+    elif status == "approved":
+        target = (F.when(cmd == "claim", F.lit("executing"))
+                  .when((cmd == "cancel") & has_reason, F.lit("cancelled")))
+        noop = cmd == "authorize"
+    elif status == "executing":
+        target = (F.when((cmd == "record_result") & (outcome == "success"), F.lit("executed"))
+                  .when((cmd == "record_result") & outcome.isin("retryable_failure", "permanent_failure"),
+                        F.lit("failed")))
+    elif status == "failed":
+        claim = F.lit("executing") if attempts < config.MAX_ACTION_ATTEMPTS else none
+        target = F.when(cmd == "claim", claim).when((cmd == "cancel") & has_reason, F.lit("cancelled"))
+    elif status == "execution_unknown":
+        target = (F.when((cmd == "reconcile") & outcome.isin("executed", "failed") & has_evidence, outcome)
+                  .when((cmd == "cancel") & has_reason, F.lit("cancelled")))
+    elif status == "executed":
+        noop = cmd == "claim"
+    return target, F.coalesce(noop, F.lit(False))
+
+
+def _action_rejection(c: dict[str, Column], target: Column, noop: Column) -> Column:
+    cmd = c["command"]
+    return (F.when(~F.coalesce(cmd.isin(*ACTION_COMMANDS), F.lit(False)), F.lit("unknown_command"))
+            .when(_blank(c["actor"]), F.lit("missing_actor"))
+            .when(noop, F.lit(None))
+            .when(cmd.isin("reject", "cancel") & _blank(c["reason"]) & target.isNull(), F.lit("reason_required"))
+            .when(target.isNull(), F.lit("transition_not_allowed")))
+
+
+def _state_index(status_index: int, bucket: int) -> int:
+    return status_index * _BUCKETS + bucket
+
+
+def action_log(actions: DataFrame, commands: DataFrame) -> DataFrame:
+    """Every command on a stored action with its outcome (accepted, refused
+    with a reason, or a no-op). Retry budgets count against the stored
+    attempt count plus accepted claims."""
+    statuses = list(ACTION_STATES) + [None]
+    c = {k: F.col(k) for k in ("command", "actor", "reason", "outcome", "evidence")}
+    vector = []
+    for si, status in enumerate(statuses):
+        for b in range(_BUCKETS):
+            target, noop = _action_move(status, b, c)
+            ok = _action_rejection(c, target, noop).isNull() & ~noop
+            nb = min(b + 1, _BUCKETS - 1)
+            moved = F.lit(_state_index(si, b))
+            for ti, tname in enumerate(ACTION_STATES):
+                nbucket = nb if (status in ("approved", "failed")) else b
+                moved = F.when(target == tname, F.lit(_state_index(ti, nbucket))).otherwise(moved)
+            vector.append(F.when(ok, moved).otherwise(F.lit(_state_index(si, b))))
+    bucket0 = F.least(F.greatest(F.col("attempt_count"), F.lit(0)), F.lit(_BUCKETS - 1))
+    start = actions.select("action_id", (_index_of(F.col("status"), ACTION_STATES) * _BUCKETS + bucket0).alias("_s0"),
+                           F.col("status").alias("_stored"))
+    cmds = commands.join(start, "action_id")
+    folded = prefix_states(cmds.withColumn("_t", F.array(*vector)), "action_id", F.col("_s0"))
+    before = F.col("_before")
+    status_before = F.floor(before / _BUCKETS).cast("int")
+    bucket_before = (before % _BUCKETS).cast("int")
+    target, noop = F.lit(None).cast("string"), F.lit(False)
+    for si, status in enumerate(statuses):
+        for b in range(_BUCKETS):
+            t, n = _action_move(status, b, c)
+            here = (status_before == si) & (bucket_before == b)
+            target = F.when(here, t).otherwise(target)
+            noop = F.when(here, n).otherwise(noop)
+    folded = folded.withColumns({"_target": target, "_noop": noop})
+    reason = _action_rejection(c, F.col("_target"), F.col("_noop"))
+    accepted = reason.isNull() & ~F.col("_noop")
+    from_status = _name_of(status_before, ACTION_STATES, F.col("_stored"))
+    return folded.select(
+        "action_id", "command_id", "command", "actor", "issued_at", "outcome", "evidence", "_i",
+        from_status.alias("from_status"),
+        F.when(accepted, F.col("_target")).otherwise(from_status).alias("to_status"),
+        accepted.alias("accepted"), F.col("_noop").alias("noop"), reason.alias("reason"),
+    )
 
 
-def action_fold(actions: DataFrame, commands: DataFrame, max_attempts: int = config.MAX_ACTION_ATTEMPTS) -> DataFrame:
-    """Fold action commands onto the stored actions.
+ACTION_STATE_COLUMNS = ["action_id", "status", "attempt_count", "authorized_by", "authorized_at", "last_claimed_at",
+                        "accepted_commands", "refused_commands", "successes"]
 
-    Authorising needs an actor; rejecting or cancelling needs a reason; a
-    failed action may be claimed again only under ``max_attempts``; an
-    unknown outcome is settled by a reconciliation with evidence. Repeating
-    an authorisation or claiming an executed action is a no-op.
-    """
-    cmds = _ordered_commands(commands, "action_id", ["command", "actor", "reason", "outcome", "evidence"])
-    df = actions.join(cmds, "action_id", "left")
-    init = F.struct(
-        F.col("status").alias("status"), F.col("attempt_count").alias("attempt_count"),
-        F.col("authorized_by").alias("authorized_by"), F.col("authorized_at").alias("authorized_at"),
-        F.col("last_claimed_at").alias("last_claimed_at"), F.col("updated_at").alias("updated_at"),
-        F.lit(0).alias("accepted"), F.lit(0).alias("refused"), F.lit(0).alias("successes"),
-        F.lit(None).cast("timestamp").alias("success_at"),
-        F.array().cast(T.ArrayType(OUTCOME)).alias("outcomes"),
-    )
 
-    def step(s: Column, c: Column) -> Column:
-        cmd, status, outcome = c["command"], s["status"], c["outcome"]
-        has_reason = ~_blank(c["reason"])
-        to = (F.when((status == "proposed") & (cmd == "authorize"), F.lit("approved"))
-              .when((status == "proposed") & (cmd == "reject") & has_reason, F.lit("rejected"))
-              .when((status == "proposed") & (cmd == "cancel") & has_reason, F.lit("cancelled"))
-              .when((status == "approved") & (cmd == "claim"), F.lit("executing"))
-              .when((status == "approved") & (cmd == "cancel") & has_reason, F.lit("cancelled"))
-              .when((status == "executing") & (cmd == "record_result") & (outcome == "success"), F.lit("executed"))
-              .when((status == "executing") & (cmd == "record_result")
-                    & outcome.isin("retryable_failure", "permanent_failure"), F.lit("failed"))
-              .when((status == "failed") & (cmd == "claim") & (s["attempt_count"] < max_attempts), F.lit("executing"))
-              .when((status == "failed") & (cmd == "cancel") & has_reason, F.lit("cancelled"))
-              .when((status == "execution_unknown") & (cmd == "reconcile") & outcome.isin("executed", "failed")
-                    & ~_blank(c["evidence"]), outcome)
-              .when((status == "execution_unknown") & (cmd == "cancel") & has_reason, F.lit("cancelled")))
-        noop = (~_blank(c["actor"])) & (((status == "approved") & (cmd == "authorize"))
-                                        | ((status == "executed") & (cmd == "claim")))
-        reason = (F.when(~F.coalesce(cmd.isin(*ACTION_COMMANDS), F.lit(False)), F.lit("unknown_command"))
-                  .when(_blank(c["actor"]), F.lit("missing_actor"))
-                  .when(noop, F.lit(None))
-                  .when(cmd.isin("reject", "cancel") & ~has_reason & to.isNull(), F.lit("reason_required"))
-                  .when(to.isNull(), F.lit("transition_not_allowed")))
-        ok = reason.isNull() & ~noop
-        refused = reason.isNotNull()
-        claim = ok & (cmd == "claim")
-        success = ok & (to == "executed")
-        return F.struct(
-            F.when(ok, to).otherwise(status).alias("status"),
-            (s["attempt_count"] + F.when(claim, 1).otherwise(0)).alias("attempt_count"),
-            F.when(ok & (cmd == "authorize"), c["actor"]).otherwise(s["authorized_by"]).alias("authorized_by"),
-            F.when(ok & (cmd == "authorize"), c["issued_at"]).otherwise(s["authorized_at"]).alias("authorized_at"),
-            F.when(claim, c["issued_at"]).otherwise(s["last_claimed_at"]).alias("last_claimed_at"),
-            F.when(ok, c["issued_at"]).otherwise(s["updated_at"]).alias("updated_at"),
-            (s["accepted"] + F.when(ok, 1).otherwise(0)).alias("accepted"),
-            (s["refused"] + F.when(refused, 1).otherwise(0)).alias("refused"),
-            (s["successes"] + F.when(success, 1).otherwise(0)).alias("successes"),
-            F.when(success, c["issued_at"]).otherwise(s["success_at"]).alias("success_at"),
-            F.concat(s["outcomes"], F.array(_outcome(c, status, F.when(ok, to).otherwise(status), ok, noop,
-                                                     reason))).alias("outcomes"),
-        )
-
-    folded = df.withColumn("_s", F.aggregate(F.coalesce("_commands", F.array().cast(
-        df.schema["_commands"].dataType)), init, step))
-    return folded.select(
+def action_states(actions: DataFrame, log: DataFrame) -> DataFrame:
+    """Final action states from the stored rows and the command log."""
+    order = F.struct("issued_at", "command_id")
+    acc = F.col("accepted")
+    success = acc & (F.col("to_status") == "executed")
+    agg = log.groupBy("action_id").agg(
+        F.count_if(acc).cast("int").alias("_accepted"),
+        F.count_if(F.col("reason").isNotNull()).cast("int").alias("_refused"),
+        F.max_by("to_status", F.when(acc, order)).alias("_status"),
+        F.count_if(acc & (F.col("command") == "claim")).cast("int").alias("_claims"),
+        F.max_by(F.struct("actor", "issued_at"), F.when(acc & (F.col("command") == "authorize"), order)).alias("_auth"),
+        F.max(F.when(acc & (F.col("command") == "claim"), F.col("issued_at"))).alias("_claimed"),
+        F.max(F.when(acc, F.col("issued_at"))).alias("_updated"),
+        F.count_if(success).cast("int").alias("_successes"),
+        F.max(F.when(success, F.col("issued_at"))).alias("success_at"),
+    )
+    df = actions.join(agg, "action_id", "left")
+    return df.select(
         "action_id", "review_id", "calendar_date", "decision_version", "severity", "action_type",
-        F.col("_s.status").alias("status"), F.col("_s.attempt_count").alias("attempt_count"),
-        F.col("_s.authorized_by").alias("authorized_by"), F.col("_s.authorized_at").alias("authorized_at"),
-        F.col("_s.last_claimed_at").alias("last_claimed_at"), F.col("_s.updated_at").alias("updated_at"),
-        F.col("_s.accepted").alias("accepted_commands"), F.col("_s.refused").alias("refused_commands"),
-        F.col("_s.successes").alias("successes"), F.col("_s.success_at").alias("success_at"),
-        F.col("_s.outcomes").alias("outcomes"),
+        F.coalesce("_status", "status").alias("status"),
+        (F.col("attempt_count") + F.coalesce("_claims", F.lit(0))).cast("int").alias("attempt_count"),
+        F.coalesce("_auth.actor", "authorized_by").alias("authorized_by"),
+        F.coalesce("_auth.issued_at", "authorized_at").alias("authorized_at"),
+        F.coalesce("_claimed", "last_claimed_at").alias("last_claimed_at"),
+        F.coalesce("_updated", "updated_at").alias("updated_at"),
+        F.coalesce("_accepted", F.lit(0)).alias("accepted_commands"),
+        F.coalesce("_refused", F.lit(0)).alias("refused_commands"),
+        F.coalesce("_successes", F.lit(0)).alias("successes"),
+        "success_at",
     )
 
 
-ACTION_STATE_COLUMNS = ["action_id", "status", "attempt_count", "authorized_by", "authorized_at", "last_claimed_at",
-                        "accepted_commands", "refused_commands", "successes"]
+def action_fold(actions: DataFrame, commands: DataFrame) -> DataFrame:
+    """Action states after applying their commands in order."""
+    return action_states(actions, action_log(actions, commands))
 
 
-def attempts_log(action_log: DataFrame) -> DataFrame:
+def attempts_log(log: DataFrame) -> DataFrame:
     """One attempt row per accepted claim, with the result that closed it."""
-    from pyspark.sql import Window
-    accepted = action_log.filter("accepted")
-    w = Window.partitionBy("action_id").orderBy("issued_at", "command_id")
-    claims = accepted.withColumn("_n", F.sum(F.when(F.col("command") == "claim", 1).otherwise(0)).over(w))
-    opened = claims.filter(F.col("command") == "claim").select("action_id", "_n", F.col("issued_at").alias("claimed_at"))
-    closed = claims.filter(F.col("command").isin("record_result", "reconcile")).groupBy("action_id", "_n").agg(
-        F.max_by("to_status", F.struct("issued_at", "command_id")).alias("result"))
-    return opened.join(closed, ["action_id", "_n"], "left").select(
-        "action_id", F.col("_n").alias("claim_number"), "claimed_at", "result")
+    accepted = log.filter("accepted")
+    claims = accepted.filter(F.col("command") == "claim").select(
+        "action_id", F.col("_i").alias("_ci"), F.col("issued_at").alias("claimed_at"))
+    results = accepted.filter(F.col("command").isin("record_result", "reconcile")).select(
+        "action_id", F.col("_i").alias("_ri"), F.col("to_status").alias("result"))
+    # The result closing a claim is the first accepted result after it.
+    nxt = claims.join(results, "action_id").filter(F.col("_ri") > F.col("_ci")).groupBy("action_id", "_ci").agg(
+        F.min_by("result", "_ri").alias("result"))
+    w = Window.partitionBy("action_id").orderBy("_ci")
+    return claims.join(nxt, ["action_id", "_ci"], "left").select(
+        "action_id", F.row_number().over(w).alias("claim_number"), "claimed_at", "result")

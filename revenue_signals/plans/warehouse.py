@@ -153,22 +153,24 @@ class Warehouse:
     def delivery(self) -> DataFrame:
         return DL.delivery_state(self.table("delivery_attempts"))
 
-    @cached_property
-    def review_folded(self) -> DataFrame:
-        return L.review_fold(self.table("review_items"), self.table("review_commands"),
-                             self.settings.operations.note_max_chars)
-
     @cached_property
     def review_log(self) -> DataFrame:
-        return L.command_log(self.review_folded, "review_id")
+        """Every review command with its outcome (materialized)."""
+        return self.materialize(L.review_log(self.table("review_items"), self.table("review_commands"),
+                                             self.settings.operations.note_max_chars))
 
     @cached_property
-    def action_folded(self) -> DataFrame:
-        return L.action_fold(self.table("remediation_actions"), self.table("action_commands"))
+    def review_folded(self) -> DataFrame:
+        return L.review_states(self.table("review_items"), self.review_log)
 
     @cached_property
     def action_log(self) -> DataFrame:
-        return L.command_log(self.action_folded, "action_id")
+        """Every action command with its outcome (materialized)."""
+        return self.materialize(L.action_log(self.table("remediation_actions"), self.table("action_commands")))
+
+    @cached_property
+    def action_folded(self) -> DataFrame:
+        return L.action_states(self.table("remediation_actions"), self.action_log)
 
     @cached_property
     def review_ageing(self) -> DataFrame:

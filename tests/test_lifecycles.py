@@ -46,8 +46,9 @@ def test_review_transitions(spark):
     assert (folded[3].status, folded[3].assigned_to, folded[3].claimed_at) == ("in_review", "cat", at(1))
     assert (folded[4].status, folded[4].updated_at) == ("pending", T)
     assert set(folded) == {1, 2, 3, 4}
-    reasons = [o.reason for o in folded[2].outcomes]
-    assert reasons == ["transition_not_allowed", "missing_actor", "resolution_required", "unknown_command"]
+    log = L.review_log(items, cmds).filter("review_id = 2").orderBy("issued_at", "command_id").collect()
+    assert [r.reason for r in log] == ["transition_not_allowed", "missing_actor", "resolution_required",
+                                       "unknown_command"]
 
 
 ACTION_SCHEMA = ("action_id bigint, review_id bigint, calendar_date date, decision_version string, severity string, "
@@ -87,6 +88,24 @@ def test_action_transitions_and_retry_budget(spark):
     assert (out[2].status, out[2].attempt_count, out[2].refused_commands) == ("failed", 3, 1)
     assert (out[3].status, out[3].accepted_commands, out[3].refused_commands) == ("executed", 1, 1)
     assert (out[4].status, out[4].refused_commands) == ("proposed", 2)
+    attempts = L.attempts_log(L.action_log(actions, cmds)).filter("action_id = 1").orderBy("claim_number").collect()
+    assert [(r.claim_number, r.result) for r in attempts] == [(1, "failed"), (2, "executed")]
+
+
+def test_long_command_log_matches_step_by_step(spark):
+    # One entity with many commands: the doubling fold must agree with a plain
+    # step-by-step replay of the same machine.
+    rows, state, expect_accepted = [], "pending", 0
+    moves = {("pending", "claim"): "in_review", ("in_review", "release"): "pending"}
+    for i in range(1, 301):
+        cmd = ["claim", "release", "claim", "claim", "release"][i % 5]
+        rows.append((i, 1, cmd, "ann", None, None, at(i)))
+        if (state, cmd) in moves:
+            state = moves[(state, cmd)]
+            expect_accepted += 1
+    items = spark.createDataFrame([review(1)], ITEM_SCHEMA)
+    out = L.review_fold(items, spark.createDataFrame(rows, CMD_SCHEMA)).collect()[0]
+    assert (out.status, out.accepted_commands, out.refused_commands) == (state, expect_accepted, 300 - expect_accepted)
 
 
 ATTEMPT_SCHEMA = ("attempt_id bigint, calendar_date date, decision_version string, channel string, recipient string, "
