@@ -19,7 +19,7 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # (decimals are reported as DECIMAL(p,s)).
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 # White space removed around ids and codes.
-_WHITE_SPACE = " \t\n\r\f\u000b"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def _numeric_kind(k: Column) -> Column:
@@ -31,8 +31,14 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(v: Column) -> Column:
-    """True when the parsed document is a JSON object."""
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """True when the parsed document is a JSON object.
+
+    With the source ``text`` given, a document that parsed and whose first
+    non-blank character is '{' is an object; this avoids describing the
+    whole document's schema."""
+    if text is not None:
+        return v.isNotNull() & F.coalesce(F.ltrim(text, F.lit(WHITE_SPACE)).startswith("{"), F.lit(False))
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -64,7 +70,7 @@ def as_text(v: Column, k: Column | None = None) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def as_decimal(v: Column, precision: int, scale: int, k: Column | None = None) -> Column:

@@ -37,7 +37,7 @@ def stage_raw(landing: DataFrame) -> DataFrame:
     return landing.select(
         "ingestion_id",
         "batch_id",
-        F.when(J.is_object(v), J.strip(J.as_text(J.field(v, "order_id")))).alias("order_id"),
+        F.when(J.is_object(v, F.col("source_payload")), J.strip(J.as_text(J.field(v, "order_id")))).alias("order_id"),
         "source_payload",
         "received_at",
         F.lit("pending").alias("processing_status"),
@@ -54,12 +54,13 @@ def typed_orders(landing: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Carries ``batch_id``, ``received_at`` and the ``carry`` columns along.
     """
     parsed = landing.select("ingestion_id", "batch_id", "received_at", *carry,
-                            J.parse(F.col("source_payload")).alias("_v"))
+                            J.parse(F.col("source_payload")).alias("_v"),
+                            F.substring(F.ltrim(F.col("source_payload"), F.lit(J.WHITE_SPACE)), 1, 1).alias("_first"))
     v = F.col("_v")
     keys = ["order_id", "order_date", "region", "product", "channel", "customer_id", "quantity", "unit_price",
             "currency", "refund_amount"]
     fields = parsed.select(
-        "ingestion_id", "batch_id", "received_at", *carry, J.is_object(v).alias("_obj"),
+        "ingestion_id", "batch_id", "received_at", *carry, (v.isNotNull() & (F.col("_first") == "{")).alias("_obj"),
         *[J.field(v, k).alias(f"_{k}") for k in keys],
     )
     # Each value's JSON kind, computed once and read by the typing rules.
