@@ -173,6 +173,100 @@ def anomaly_decision(spark: SparkSession, warehouse: str, as_of: str, detector_v
     return decided
 
 
+def _status(done: int, failed: int) -> str:
+    """partial when some items fail, failed when all do."""
+    if failed and not done:
+        return "failed"
+    return "partial" if failed else "success"
+
+
+def explanation_requests(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Write one model request per worklisted anomaly whose evidence is
+    strictly earlier than its date; refused packages are counted, not sent."""
+    from revenue_signals.operators import evidence as E
+    from revenue_signals.plans.warehouse import Warehouse
+    wh = Warehouse(spark, landed, as_of=as_of)
+    reqs = E.explanation_requests(E.analysis_worklist(wh.decisions, wh.hypotheses), wh.packages).checkpoint(eager=True)
+    store.insert_if_absent(spark, _path(warehouse, "explanation_requests"), reqs.filter(~F.col("refused")),
+                           ["calendar_date", "decision_version", "prompt_version", "model_name", "evidence_digest"])
+    refused = reqs.filter("refused").count()
+    _ledger(spark, warehouse, _run_row(spark, "root_cause_analysis", _status(reqs.count() - refused, refused), as_of))
+    return reqs
+
+
+def hypothesis_intake(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Store accepted hypotheses (first write wins per decision, prompt and
+    model) and quarantine rejected responses with their reason."""
+    from revenue_signals.plans.warehouse import Warehouse
+    wh = Warehouse(spark, landed, as_of=as_of)
+    key = ["calendar_date", "decision_version", "prompt_version", "model_name"]
+    stored = store.insert_if_absent(spark, _path(warehouse, "hypotheses"), wh.hypotheses, key)
+    rejected = wh.validated_responses.filter(~F.col("accepted")).select(
+        "response_id", "calendar_date", "decision_version", "prompt_version", "model_name", "reason")
+    store.insert_if_absent(spark, _path(warehouse, "rejected_responses"), rejected, ["response_id"])
+    return stored
+
+
+def notification_routing(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> None:
+    """Queue due webhook notifications and open a pending review, with its
+    opening event, for every human-review decision; nothing twice."""
+    from revenue_signals.operators import delivery as DL
+    from revenue_signals.operators import reviews as RV
+    from revenue_signals.plans.warehouse import Warehouse
+    wh = Warehouse(spark, landed, as_of=as_of)
+    notes = store.insert_if_absent(spark, _path(warehouse, "notifications"),
+                                   DL.notification_outbox(wh.decisions, wh.delivery, wh.hypotheses),
+                                   DL.NOTIFICATION_KEY)
+    reviews = store.insert_if_absent(spark, _path(warehouse, "review_queue"),
+                                     RV.review_enqueue(wh.decisions, wh.table("review_items"), wh.hypotheses),
+                                     ["calendar_date", "decision_version"])
+    store.append(spark, _path(warehouse, "review_events"), reviews.select(
+        "calendar_date", "decision_version", F.lit(None).cast("string").alias("from_status"),
+        F.lit("pending").alias("to_status"), F.lit("created").alias("event"), F.lit("system").alias("actor"),
+        F.lit(as_of).cast("timestamp").alias("occurred_at")))
+    queued = notes.count() + reviews.count()
+    _ledger(spark, warehouse, _run_row(spark, "notification_routing", "success", as_of,
+                                       None if queued else "nothing due"))
+
+
+def remediation_execution(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Claim due actions in priority order, record one attempt per claim and
+    write an execution request per claim keyed by its idempotency key."""
+    from revenue_signals.operators import actions as A
+    from revenue_signals.plans.warehouse import Warehouse
+    wh = Warehouse(spark, landed, as_of=as_of)
+    claims = A.remediation_execution(wh.pending_execution, wh.as_of).checkpoint(eager=True)
+    new = store.insert_if_absent(spark, _path(warehouse, "execution_requests"),
+                                 A.action_requests(claims, wh.action_folded, wh.review_folded, wh.decided),
+                                 ["idempotency_key"])
+    store.append(spark, _path(warehouse, "action_attempts"), claims.join(
+        new.select("idempotency_key"), "idempotency_key").select(
+        "action_id", "attempt_number", "claimed_at", "idempotency_key", F.lit("claimed").alias("outcome")))
+    _ledger(spark, warehouse, _run_row(spark, "remediation_execution", "success", as_of))
+    return claims
+
+
+def maintenance_sweep(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Recover stale runs and actions, write each recovery to the
+    operational log, and report the sweep's steps."""
+    from revenue_signals.operators import actions as A
+    from revenue_signals.operators import operations as OP
+    from revenue_signals.plans import queries as Q
+    from revenue_signals.plans.warehouse import Warehouse
+    wh = Warehouse(spark, landed, as_of=as_of)
+    reconciled = A.reconcile_actions(wh.table("remediation_actions"), wh.table("action_commands"))
+    empty_replays = spark.createDataFrame([], "original_ingestion_id bigint, original_batch_id string, "
+                                              "attempt_number int, outcome string, error_message string")
+    log = OP.operational_log(wh.recovered_runs, wh.recovered_actions, reconciled, empty_replays)
+    logged = store.read(spark, _path(warehouse, "operational_log"))
+    if logged is not None:
+        log = log.join(logged.select("event", "entity_id"), ["event", "entity_id"], "left_anti")
+    store.append(spark, _path(warehouse, "operational_log"), log)
+    store.replace(spark, _path(warehouse, "run_ledger_recovered"),
+                  OP.apply_run_recovery(wh.table("run_ledger"), wh.recovered_runs))
+    return Q.maintenance_sweep(spark, landed)
+
+
 def daily_pipeline(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame | None:
     """Ingestion, rate sync, KPI refresh, detection and decisions in order."""
     orders_ingestion(spark, landed, warehouse, as_of)
@@ -182,7 +276,9 @@ def daily_pipeline(spark: SparkSession, landed: str, warehouse: str, as_of: str)
     return anomaly_decision(spark, warehouse, as_of)
 
 
-JOBS = ("orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision", "daily")
+JOBS = ("orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision", "daily",
+        "explanation_requests", "hypothesis_intake", "notification_routing", "remediation_execution",
+        "maintenance_sweep")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -206,8 +302,13 @@ def main(argv: list[str] | None = None) -> None:
         anomaly_detection(spark, args.warehouse, args.as_of, args.mode)
     elif args.job == "anomaly_decision":
         anomaly_decision(spark, args.warehouse, args.as_of)
-    else:
+    elif args.job == "daily":
         daily_pipeline(spark, args.landed, args.warehouse, args.as_of)
+    else:
+        downstream = {"explanation_requests": explanation_requests, "hypothesis_intake": hypothesis_intake,
+                      "notification_routing": notification_routing, "remediation_execution": remediation_execution,
+                      "maintenance_sweep": maintenance_sweep}
+        downstream[args.job](spark, args.landed, args.warehouse, args.as_of)
 
 
 if __name__ == "__main__":

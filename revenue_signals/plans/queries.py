@@ -272,6 +272,16 @@ def segment_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
                          "revenue_baseline_median", "anomaly_score", "is_anomaly", "signal_count", "dominant_signal")
 
 
+def channel_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs and detector per sales-channel series, for channel-level incidents."""
+    wh = Warehouse(spark, folder)
+    keys = ["channel_id"]
+    series = kpi.kpi_daily(wh.rated, keys)
+    scored = W.detect_anomalies(series, keys, settings=wh.settings.detector, keep=["net_revenue_usd"])
+    return scored.select("channel_id", "calendar_date", "baseline_status", "net_revenue_usd",
+                         "revenue_baseline_median", "anomaly_score", "is_anomaly", "signal_count", "dominant_signal")
+
+
 def severity_trend_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly flagged region-days and their peak score."""
     seg = segment_anomaly_detection(spark, folder)

@@ -41,3 +41,22 @@ def test_daily_pipeline_is_idempotent(spark, data_root):
     ledger = store.read(spark, f"{warehouse}/run_ledger")
     sources = {r.source for r in ledger.select("source").distinct().collect()}
     assert sources == {"orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision"}
+
+
+def test_downstream_jobs_write_once(spark, data_root):
+    landed = os.path.join(data_root, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="warehouse-down-")
+    counts = []
+    for _ in range(2):
+        jobs.explanation_requests(spark, landed, warehouse, AS_OF)
+        jobs.hypothesis_intake(spark, landed, warehouse, AS_OF)
+        jobs.notification_routing(spark, landed, warehouse, AS_OF)
+        jobs.remediation_execution(spark, landed, warehouse, AS_OF)
+        sweep = jobs.maintenance_sweep(spark, landed, warehouse, AS_OF)
+        counts.append({t: (store.read(spark, f"{warehouse}/{t}").count() if store.read(spark, f"{warehouse}/{t}")
+                           is not None else 0)
+                       for t in ("explanation_requests", "hypotheses", "rejected_responses", "notifications",
+                                 "review_queue", "review_events", "execution_requests", "action_attempts",
+                                 "operational_log")})
+    assert counts[0] == counts[1]
+    assert [r.step for r in sweep.orderBy("step_order").collect()][0] == "recover_stale_runs"
