@@ -253,7 +253,8 @@ def operational_health(spark: SparkSession, runs: DataFrame, as_of: Column, cond
     limit = F.when(F.col("source") == "orders_ingestion", F.lit(ops.ingestion_max_age_hours)).otherwise(
         F.lit(ops.default_max_age_hours))
     st = F.col("l.status")
-    run_minutes = (F.unix_micros(as_of) - F.unix_micros("l.started_at")) / 6e7
+    # Ages are compared as rounded to 0.1 h, for the stuck-run rule too.
+    run_minutes = age * 60
     status_reason = (
         F.when(F.col("l").isNull(), F.struct(F.lit("warning").alias("s"), F.lit("never_run").alias("r")))
         .when(st == "failed", F.struct(F.lit("failed").alias("s"), F.lit("last_run_failed").alias("r")))

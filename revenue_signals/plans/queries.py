@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revenue_signals import config
 from revenue_signals.operators import actions as A
 from revenue_signals.operators import decide as D
 from revenue_signals.operators import delivery as DL

@@ -66,7 +66,11 @@ class Warehouse:
 
     @cached_property
     def validated(self) -> DataFrame:
-        return orders.validate_orders(self.typed, self.codes)
+        """Typed and validated arrivals. Several stages read them (facts,
+        staging, replay, lineage), so they are kept after the first pass
+        instead of parsing the JSON again; lost partitions are recomputed
+        from the landed files."""
+        return orders.validate_orders(self.typed, self.codes).persist()
 
     @cached_property
     def facts(self) -> DataFrame:

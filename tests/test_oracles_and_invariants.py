@@ -64,3 +64,15 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     base = wh.decisions.collect()
     shuffled = Warehouse(spark, folder, landing=wh.table("order_landing").repartition(7, "batch_id"))
     assert rows(shuffled.decisions.collect()) == rows(base)
+
+
+def test_fact_path_plan_stays_in_the_jvm(spark, folder):
+    from revenue_signals.operators import kpi
+
+    wh = Warehouse(spark, folder)
+    plan = kpi.kpi_daily(wh.rated)._jdf.queryExecution().executedPlan().toString()
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert banned not in plan
+    scan = wh.table("order_landing").select("ingestion_id").filter(F.col("ingestion_id") > 5)
+    assert "PushedFilters: [IsNotNull(ingestion_id), GreaterThan(ingestion_id,5)]" in \
+        scan._jdf.queryExecution().executedPlan().toString()
