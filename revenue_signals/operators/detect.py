@@ -37,23 +37,38 @@ def calendar_baseline(kpi: DataFrame, keys: list[str] | None = None,
     keys = list(keys or [])
     s = settings
     df = kpi.withColumn("eligible", eligible())
-    item = F.when(F.col("eligible"), F.struct(*BASELINE_FIELDS))
-    before = (Window.unboundedPreceding, -1)
-    w_dow = Window.partitionBy(*keys, "day_of_week").orderBy("calendar_date").rowsBetween(*before)
-    w_type = Window.partitionBy(*keys, "is_weekend").orderBy("calendar_date").rowsBetween(*before)
-    df = df.withColumns({
-        "_same_weekday": F.collect_list(item).over(w_dow),
-        "_same_type": F.collect_list(item).over(w_type),
-    })
-
-    def last(arr: Column, k: int) -> Column:
-        return F.slice(arr, F.greatest(F.size(arr) - (k - 1), F.lit(1)), k)
-
-    kind = (F.when(F.size("_same_weekday") >= s.same_weekday_min, F.lit("same_weekday"))
-            .when(F.size("_same_type") >= s.day_type_min, F.lit("same_day_type")))
-    baseline = (F.when(kind == "same_weekday", last(F.col("_same_weekday"), s.same_weekday_window))
-                .when(kind == "same_day_type", last(F.col("_same_type"), s.day_type_window)))
-    return df.withColumn("baseline_kind", kind).withColumn("baseline", baseline).drop("_same_weekday", "_same_type")
+    item = F.struct(*BASELINE_FIELDS)
+    df = last_flagged(df, keys, "day_of_week", F.col("eligible"), item, s.same_weekday_window, "_same_weekday", "_n_dow")
+    df = last_flagged(df, keys, "is_weekend", F.col("eligible"), item, s.day_type_window, "_same_type", "_n_type")
+    kind = (F.when(F.col("_n_dow") >= s.same_weekday_min, F.lit("same_weekday"))
+            .when(F.col("_n_type") >= s.day_type_min, F.lit("same_day_type")))
+    baseline = F.when(kind == "same_weekday", F.col("_same_weekday")).when(kind == "same_day_type",
+                                                                           F.col("_same_type"))
+    return df.withColumn("baseline_kind", kind).withColumn("baseline", baseline).drop(
+        "_same_weekday", "_same_type", "_n_dow", "_n_type")
+
+
+def last_flagged(df: DataFrame, keys: list[str], group: str, flag: Column, item: Column, k: int, name: str,
+                 count_name: str) -> DataFrame:
+    """Add ``name``: the latest ``k`` flagged rows strictly before each row in
+    its (keys, group) partition, oldest first, and ``count_name``: how many
+    flagged rows precede it.
+
+    Frames stay bounded: a running count gives each row the position of the
+    last flagged row before it, and the flagged rows alone carry a window of
+    their own last ``k`` (themselves included); one equi-join on (keys,
+    group, position) brings that window to the row.
+    """
+    order = Window.partitionBy(*keys, group).orderBy("calendar_date")
+    counted = df.withColumn(count_name, F.coalesce(
+        F.sum(flag.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    flagged = df.filter(flag).select(*keys, group, "calendar_date", item.alias("_item"))
+    windows = flagged.select(
+        *keys, group,
+        F.row_number().over(order).alias(count_name),
+        F.collect_list("_item").over(order.rowsBetween(-(k - 1), 0)).alias(name),
+    )
+    return counted.join(windows, [*keys, group, count_name], "left")
 
 
 def baseline_lists(baselined: DataFrame) -> DataFrame:

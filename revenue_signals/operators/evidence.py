@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revenue_signals import config
 from revenue_signals.functions import json as J
+from revenue_signals.operators.detect import last_flagged
 
 HISTORY_FIELDS = ["calendar_date", "net_revenue_usd", "orders_count", "average_order_value_usd", "refund_rate"]
 
@@ -57,17 +58,14 @@ def evidence_history(kpi: DataFrame, same_weekday: int = 6, recent: int = 5) ->
     weekday and the ``recent`` prior days of any completeness, newest first.
     Never a day on or after the day itself."""
     item = F.struct(*HISTORY_FIELDS)
-    w_dow = Window.partitionBy("day_of_week").orderBy("calendar_date").rowsBetween(Window.unboundedPreceding, -1)
+    complete = F.coalesce(F.col("is_complete"), F.lit(False))
+    df = last_flagged(kpi, [], "day_of_week", complete, item, same_weekday, "_dow", "_n_dow")
     w_recent = Window.orderBy("calendar_date").rowsBetween(-recent, -1)
-    df = kpi.select(
-        "calendar_date",
-        F.collect_list(F.when(F.col("is_complete"), item)).over(w_dow).alias("_dow"),
-        F.collect_list(item).over(w_recent).alias("_recent"),
-    )
+    df = df.select("calendar_date", "_dow", F.collect_list(item).over(w_recent).alias("_recent"))
+    empty = F.array().cast(df.schema["_recent"].dataType)
     return df.select(
         "calendar_date",
-        F.reverse(F.slice("_dow", F.greatest(F.size("_dow") - (same_weekday - 1), F.lit(1)), same_weekday))
-        .alias("same_weekday"),
+        F.reverse(F.coalesce("_dow", empty)).alias("same_weekday"),
         F.reverse("_recent").alias("recent"),
     )
 
