@@ -42,6 +42,33 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def positions(commands: DataFrame, key: str) -> DataFrame:
+    """Add ``_i``, each command's 1-based position within its entity in
+    (issued_at, command_id) order, without a window per entity.
+
+    A range-partitioned global sort spreads even a very large entity over
+    several partitions; each row's global index is its partition's offset
+    (from per-partition counts, one small table) plus its place in the
+    partition, and an entity's positions count from its smallest index.
+    """
+    order = [key, "issued_at", "command_id"]
+    parts = commands.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = commands.repartitionByRange(int(parts), *order).sortWithinPartitions(*order).withColumns({
+        "_part": F.spark_partition_id(),
+        # Increases by one per row within a partition, in sorted order.
+        "_row": F.monotonically_increasing_id(),
+    })
+    ranged = _materialize(ranged)
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    offsets = counts.select("_part", "_first", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_offset"))
+    indexed = ranged.join(F.broadcast(offsets), "_part").withColumn(
+        "_g", F.coalesce("_offset", F.lit(0)) + F.col("_row") - F.col("_first"))
+    start = indexed.groupBy(key).agg(F.min("_g").alias("_g0"))
+    return indexed.join(start, key).withColumn("_i", (F.col("_g") - F.col("_g0") + 1).cast("int")).drop(
+        "_part", "_row", "_first", "_offset", "_g", "_g0")
+
+
 def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
     """Number each entity's commands and find the state before each one.
 
@@ -49,8 +76,7 @@ def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
     ``_s0`` (the entity's start state). Adds ``_i`` (1-based position in
     (issued_at, command_id) order) and ``_before`` (state before the command).
     """
-    w = Window.partitionBy(key).orderBy("issued_at", "command_id")
-    cmds = _materialize(commands.withColumn("_i", F.row_number().over(w)))
+    cmds = _materialize(positions(commands, key))
     longest = cmds.agg(F.max("_i")).first()[0] or 0
     prefix = cmds.select(key, "_i", F.col("_t").alias("_p"))
     reach = 1
