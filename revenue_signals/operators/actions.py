@@ -204,3 +204,28 @@ SELECT p.action_type, p.eligible_severities,
      AND (a.severity IS NULL OR NOT list_contains(p.eligible_severities, a.severity))) AS violating_actions
 FROM policy p
 """
+
+
+# Reconciliation of stored unknown outcomes from findings (DuckDB dialect).
+RECONCILE_ACTIONS_SQL = """
+WITH findings AS (
+  SELECT c.*, coalesce(trim(c.actor), '') <> '' AND coalesce(trim(c.evidence), '') <> ''
+              AND c.outcome IN ('executed', 'failed') AS ok
+  FROM action_commands c
+  JOIN remediation_actions a USING (action_id)
+  WHERE a.status = 'execution_unknown' AND c.command = 'reconcile'
+), winner AS (
+  SELECT action_id, arg_min(command_id, (issued_at, command_id)) AS command_id
+  FROM findings WHERE ok GROUP BY action_id
+)
+SELECT a.action_id,
+  coalesce(f.outcome, 'execution_unknown') AS new_status,
+  f.actor AS reconciled_by,
+  w.command_id,
+  CAST((SELECT count(*) FROM findings x WHERE x.action_id = a.action_id)
+       - CASE WHEN w.command_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS refused_findings
+FROM remediation_actions a
+LEFT JOIN winner w USING (action_id)
+LEFT JOIN findings f ON f.action_id = a.action_id AND f.command_id = w.command_id
+WHERE a.status = 'execution_unknown'
+"""

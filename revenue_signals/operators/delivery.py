@@ -197,3 +197,14 @@ SELECT a.calendar_date, a.decision_version, a.channel, a.recipient,
 FROM a LEFT JOIN last_error e USING (calendar_date, decision_version, channel, recipient)
 WHERE n = total
 """
+
+# Unsent notifications idle for more than 180 minutes at the default clock (DuckDB dialect).
+STALE_NOTIFICATIONS_SQL = f"""
+WITH state AS ({DELIVERY_STATE_SQL})
+SELECT calendar_date, decision_version, channel, recipient, status, attempts,
+  CAST(floor(epoch(TIMESTAMPTZ '2027-03-01 00:00:00+00' - last_attempt_at) / 60) AS BIGINT) AS idle_minutes,
+  status = 'failed' AND attempts < 3 AS retry_eligible,
+  status = 'abandoned' AS terminal
+FROM state
+WHERE status <> 'sent' AND last_attempt_at < TIMESTAMPTZ '2027-03-01 00:00:00+00' - INTERVAL 180 MINUTE
+"""

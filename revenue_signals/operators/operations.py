@@ -432,3 +432,39 @@ SELECT source,
                          AND TIMESTAMPTZ '2027-03-01 00:00:00+00') AS median_duration_s
 FROM run_ledger GROUP BY source
 """
+
+
+# Stored rows breaking the domain rules (DuckDB dialect). A NULL operand passes.
+CONSTRAINT_AUDIT_SQL = """
+SELECT 'review_items' AS table_name, rule, review_id AS row_id FROM (
+  SELECT review_id, 'status_vocab' AS rule FROM review_items
+   WHERE status NOT IN ('pending', 'in_review', 'resolved', 'dismissed', 'approved')
+  UNION ALL SELECT review_id, 'resolution_required' FROM review_items
+   WHERE status IN ('resolved', 'dismissed', 'approved') AND resolution IS NULL
+  UNION ALL SELECT review_id, 'approval_resolution' FROM review_items
+   WHERE status = 'approved' AND resolution NOT IN ('confirmed', 'requires_follow_up')
+  UNION ALL SELECT review_id, 'assignee_required' FROM review_items
+   WHERE status = 'in_review' AND assigned_to IS NULL)
+UNION ALL
+SELECT 'remediation_actions', rule, action_id FROM (
+  SELECT action_id, 'status_vocab' AS rule FROM remediation_actions
+   WHERE status NOT IN ('proposed', 'approved', 'rejected', 'cancelled', 'executing', 'executed', 'failed',
+                        'execution_unknown')
+  UNION ALL SELECT action_id, 'attempts_range' FROM remediation_actions
+   WHERE attempt_count < 0 OR attempt_count > 3
+  UNION ALL SELECT action_id, 'authorisation_required' FROM remediation_actions
+   WHERE status IN ('approved', 'executing', 'executed', 'failed', 'execution_unknown') AND authorized_by IS NULL
+  UNION ALL SELECT action_id, 'policy' FROM remediation_actions
+   WHERE action_type IS NOT NULL AND severity IS NOT NULL AND NOT (
+     (action_type IN ('create_investigation', 'request_operations_review') AND severity IN ('critical', 'major'))
+     OR (action_type = 'request_refund_review' AND severity = 'critical')))
+UNION ALL
+SELECT 'run_ledger', rule, run_id FROM (
+  SELECT run_id, 'status_vocab' AS rule FROM run_ledger
+   WHERE status NOT IN ('running', 'success', 'partial', 'failed')
+  UNION ALL SELECT run_id, 'finish_order' FROM run_ledger WHERE finished_at < started_at
+  UNION ALL SELECT run_id, 'running_open' FROM run_ledger
+   WHERE (status = 'running' AND finished_at IS NOT NULL) OR (status <> 'running' AND finished_at IS NULL)
+  UNION ALL SELECT run_id, 'batch_unique' FROM run_ledger
+   WHERE batch_id IN (SELECT batch_id FROM run_ledger GROUP BY batch_id HAVING count(*) > 1))
+"""

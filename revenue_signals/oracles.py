@@ -7,10 +7,11 @@ beside the Spark code it restates; this module only gathers it.
 
 from __future__ import annotations
 
-from revenue_signals.operators.actions import ACTION_POLICY_SQL
-from revenue_signals.operators.delivery import DELIVERY_STATE_SQL
+from revenue_signals.operators.actions import ACTION_POLICY_SQL, RECONCILE_ACTIONS_SQL
+from revenue_signals.operators.delivery import DELIVERY_STATE_SQL, STALE_NOTIFICATIONS_SQL
 from revenue_signals.operators.operations import (
     CLOSE_FAILED_RUNS_SQL,
+    CONSTRAINT_AUDIT_SQL,
     INGESTION_WINDOW_SQL,
     RECOVER_STALE_RUNS_SQL,
     RUN_HISTORY_BY_SOURCE_SQL,
@@ -27,4 +28,7 @@ ORACLE_SQL: dict[str, str] = {
     "code_list_upsert": CODE_LIST_UPSERT_SQL,
     "identity_usd_rates": IDENTITY_USD_RATES_SQL,
     "action_policy": ACTION_POLICY_SQL,
+    "stale_notifications": STALE_NOTIFICATIONS_SQL,
+    "reconcile_actions": RECONCILE_ACTIONS_SQL,
+    "constraint_audit": CONSTRAINT_AUDIT_SQL,
 }
