@@ -323,7 +323,9 @@ def action_states(actions: DataFrame, log: DataFrame) -> DataFrame:
     """Final action states from the stored rows and the command log."""
     order = F.struct("issued_at", "command_id")
     acc = F.col("accepted")
-    success = acc & (F.col("to_status") == "executed")
+    # A success is an executor's accepted success result; settling an unknown
+    # outcome by reconciliation changes the status but records no attempt.
+    success = acc & (F.col("command") == "record_result") & (F.col("to_status") == "executed")
     agg = log.groupBy("action_id").agg(
         F.count_if(acc).cast("int").alias("_accepted"),
         F.count_if(F.col("reason").isNotNull()).cast("int").alias("_refused"),

@@ -87,6 +87,7 @@ def test_action_transitions_and_retry_budget(spark):
     assert a.authorized_by == "ops" and a.authorized_at == at(1) and a.last_claimed_at == at(5)
     assert (out[2].status, out[2].attempt_count, out[2].refused_commands) == ("failed", 3, 1)
     assert (out[3].status, out[3].accepted_commands, out[3].refused_commands) == ("executed", 1, 1)
+    assert out[3].successes == 0  # settled by reconciliation, not by an executor result
     assert (out[4].status, out[4].refused_commands) == ("proposed", 2)
     attempts = L.attempts_log(L.action_log(actions, cmds)).filter("action_id = 1").orderBy("claim_number").collect()
     assert [(r.claim_number, r.result) for r in attempts] == [(1, "failed"), (2, "executed")]
