@@ -267,7 +267,7 @@ def maintenance_sweep(spark: SparkSession, landed: str, warehouse: str, as_of: s
     return Q.maintenance_sweep(spark, landed)
 
 
-def daily_pipeline(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame | None:
+def daily_run(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame | None:
     """Ingestion, rate sync, KPI refresh, detection and decisions in order."""
     orders_ingestion(spark, landed, warehouse, as_of)
     fx_rate_sync(spark, landed, warehouse, as_of)
@@ -303,7 +303,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "anomaly_decision":
         anomaly_decision(spark, args.warehouse, args.as_of)
     elif args.job == "daily":
-        daily_pipeline(spark, args.landed, args.warehouse, args.as_of)
+        daily_run(spark, args.landed, args.warehouse, args.as_of)
     else:
         downstream = {"explanation_requests": explanation_requests, "hypothesis_intake": hypothesis_intake,
                       "notification_routing": notification_routing, "remediation_execution": remediation_execution,

@@ -17,10 +17,10 @@ from conftest import rows
 AS_OF = "2027-03-01T00:00:00Z"
 
 
-def test_daily_pipeline_is_idempotent(spark, data_root):
+def test_daily_run_is_idempotent(spark, data_root):
     landed = os.path.join(data_root, "sf0.001")
     warehouse = tempfile.mkdtemp(prefix="warehouse-")
-    jobs.daily_pipeline(spark, landed, warehouse, AS_OF)
+    jobs.daily_run(spark, landed, warehouse, AS_OF)
     wh = Warehouse(spark, landed)
     facts = store.read(spark, f"{warehouse}/facts")
     assert rows(facts.collect()) == rows(wh.facts.select(*facts.columns).collect())

@@ -39,7 +39,7 @@ def test_query_matches_oracle(spark, duck, folder, name):
     assert rows(got) == rows(want)
 
 
-def test_pipeline_invariants(spark, folder):
+def test_whole_graph_invariants(spark, folder):
     wh = Warehouse(spark, folder)
     landing = wh.table("order_landing").count()
     status = {r.processing_status: r["count"] for r in wh.staging_status.groupBy("processing_status").count().collect()}
