@@ -194,7 +194,7 @@ def anomaly_investigation(kpi: DataFrame, scores: DataFrame, decided: DataFrame,
     """One wide row per flagged or actionable date across every layer.
 
     Evidence comes from facts, baseline and decision; model output is kept
-    in ``llm_`` columns and marked unverified. Counts of notifications,
+    in ``model_`` columns and marked unverified. Counts of notifications,
     reviews and actions are aggregated once per date before joining, so a
     date never multiplies into several rows.
     """
@@ -202,10 +202,10 @@ def anomaly_investigation(kpi: DataFrame, scores: DataFrame, decided: DataFrame,
     dec = newest_version(decided, "decision_version")
     dates = dec.filter(F.col("is_anomaly") | (F.col("decision") == "action_required"))
     hyp = latest_per_key(hypotheses, key, [F.col("received_at").desc(), F.col("response_id").desc()]).select(
-        *key, F.col("summary").alias("llm_summary"), F.col("primary_hypothesis").alias("llm_primary_hypothesis"),
-        F.col("confidence").alias("llm_confidence"), F.col("model_name").alias("llm_model_name"),
-        F.array_join("recommended_checks", "; ").alias("llm_recommended_checks"),
-        F.lit(False).alias("llm_verified"))
+        *key, F.col("summary").alias("model_summary"), F.col("primary_hypothesis").alias("model_primary_hypothesis"),
+        F.col("confidence").alias("model_confidence"), F.col("model_name").alias("model_used"),
+        F.array_join("recommended_checks", "; ").alias("model_recommended_checks"),
+        F.lit(False).alias("model_verified"))
     notes = delivery.groupBy(*key).agg(
         F.count(F.lit(1)).alias("notifications"), F.count_if(F.col("status") == "sent").alias("notifications_sent"),
         F.count_if(F.col("status") == "abandoned").alias("notifications_abandoned"))
@@ -238,8 +238,8 @@ def anomaly_investigation(kpi: DataFrame, scores: DataFrame, decided: DataFrame,
         "is_complete", "new_customers", "rolling_7d_avg_net_revenue_usd", "rolling_28d_avg_net_revenue_usd",
         "expected_net_revenue_usd", "revenue_delta_usd", "revenue_delta_pct", "business_impact_tier", "severity",
         "routing", "decision", "primary_reason_code", F.array_join("reason_codes", ", ").alias("reasons"),
-        "llm_summary", "llm_primary_hypothesis", "llm_confidence", "llm_model_name", "llm_recommended_checks",
-        F.coalesce("llm_verified", F.lit(False)).alias("llm_verified"),
+        "model_summary", "model_primary_hypothesis", "model_confidence", "model_used", "model_recommended_checks",
+        F.coalesce("model_verified", F.lit(False)).alias("model_verified"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
           ("notifications", "notifications_sent", "notifications_abandoned", "reviews", "actions",
            "actions_executed")],
@@ -279,10 +279,10 @@ DETAIL_LINES = (
     ("decision", "Routing", "routing"),
     ("decision", "Primary reason", "primary_reason_code"),
     ("decision", "All reasons", "reasons"),
-    ("hypothesis", "Model summary (unverified)", "llm_summary"),
-    ("hypothesis", "Model primary hypothesis (unverified)", "llm_primary_hypothesis"),
-    ("hypothesis", "Model confidence", "llm_confidence"),
-    ("hypothesis", "Model recommended checks", "llm_recommended_checks"),
+    ("hypothesis", "Model summary (unverified)", "model_summary"),
+    ("hypothesis", "Model primary hypothesis (unverified)", "model_primary_hypothesis"),
+    ("hypothesis", "Model confidence", "model_confidence"),
+    ("hypothesis", "Model recommended checks", "model_recommended_checks"),
     ("notification", "Notifications sent", "notifications_sent"),
     ("notification", "Notifications abandoned", "notifications_abandoned"),
     ("review", "Review status", "review_status"),
@@ -318,7 +318,7 @@ def incident_timeline(investigation: DataFrame) -> DataFrame:
         step(3, "baseline_scored", c("baseline_status") == "scored", c("baseline_status")),
         step(4, "anomaly_flagged", c("is_anomaly"), F.concat(F.lit("score "), c("anomaly_score").cast("string"))),
         step(5, "decision_made", c("severity").isNotNull(), F.concat_ws(" / ", c("severity"), c("primary_reason_code"))),
-        step(6, "explained", c("llm_summary").isNotNull(), c("llm_confidence")),
+        step(6, "explained", c("model_summary").isNotNull(), c("model_confidence")),
         step(7, "notified", c("notifications_sent") > 0, c("notifications_sent").cast("string")),
         step(8, "review_opened", c("reviews") > 0, c("review_status")),
         step(9, "review_closed", c("review_status").isin("resolved", "dismissed", "approved"), c("review_resolution")),

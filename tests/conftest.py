@@ -11,7 +11,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from revenue_signals.session import local_session  # noqa: E402  (path set above)
+from revenue_signals.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -75,7 +75,7 @@ CASES = [
 ]
 
 
-def test_reference_payload_cases(spark, codes):
+def test_documented_payload_cases(spark, codes):
     out = check(spark, codes, [p for p, _ in CASES])
     assert [r.error_message for r in out] == [m for _, m in CASES]
     assert [r.is_valid for r in out] == [m is None for _, m in CASES]
