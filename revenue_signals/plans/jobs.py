@@ -246,9 +246,30 @@ def remediation_execution(spark: SparkSession, landed: str, warehouse: str, as_o
     return claims
 
 
-def maintenance_sweep(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+def purge_staging(spark: SparkSession, warehouse: str, as_of: str, days: int = 90) -> DataFrame:
+    """Rewrite the stored staging table without settled rows older than the
+    retention period (pending and failed rows always stay). Returns the
+    per-status report of what was removed."""
+    from revenue_signals.operators import operations as OP
+    staged = store.read(spark, _path(warehouse, "staging"))
+    if staged is None:
+        return spark.createDataFrame([], "processing_status string, row_count bigint, eligible bigint, "
+                                         "purged bigint, kept bigint")
+    staged = staged.checkpoint(eager=True)
+    landing = staged.select("ingestion_id", "received_at")
+    clock = F.lit(as_of).cast("timestamp")
+    report = OP.purge_staging(staged.select("ingestion_id", "processing_status"), landing, clock, None, days)
+    kept = OP.purge_plan(staged.drop("received_at"), landing, clock, None, days)
+    store.replace(spark, _path(warehouse, "staging"), kept.select(*staged.columns))
+    return report
+
+
+def maintenance_sweep(spark: SparkSession, landed: str, warehouse: str, as_of: str,
+                      purge: bool = False) -> DataFrame:
     """Recover stale runs and actions, write each recovery to the
-    operational log, and report the sweep's steps."""
+    operational log, purge staging when asked, and report the sweep's steps."""
+    if purge:
+        purge_staging(spark, warehouse, as_of)
     from revenue_signals.operators import actions as A
     from revenue_signals.operators import operations as OP
     from revenue_signals.plans import queries as Q
@@ -288,6 +309,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of warehouse tables")
     parser.add_argument("--as-of", default="2027-03-01T00:00:00Z", help="the job's clock (UTC)")
     parser.add_argument("--mode", default="full", choices=("full", "incremental"))
+    parser.add_argument("--purge", action="store_true", help="maintenance: remove settled staging rows past retention")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"revenue-signals-{args.job}").getOrCreate()
     session.configure(spark)
@@ -304,6 +326,8 @@ def main(argv: list[str] | None = None) -> None:
         anomaly_decision(spark, args.warehouse, args.as_of)
     elif args.job == "daily":
         daily_run(spark, args.landed, args.warehouse, args.as_of)
+    elif args.job == "maintenance_sweep":
+        maintenance_sweep(spark, args.landed, args.warehouse, args.as_of, purge=args.purge)
     else:
         downstream = {"explanation_requests": explanation_requests, "hypothesis_intake": hypothesis_intake,
                       "notification_routing": notification_routing, "remediation_execution": remediation_execution,

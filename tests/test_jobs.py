@@ -60,3 +60,15 @@ def test_downstream_jobs_write_once(spark, data_root):
                                  "operational_log")})
     assert counts[0] == counts[1]
     assert [r.step for r in sweep.orderBy("step_order").collect()][0] == "recover_stale_runs"
+
+
+def test_purge_keeps_recent_and_failed_rows(spark, data_root):
+    landed = os.path.join(data_root, "sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="warehouse-purge-")
+    jobs.orders_ingestion(spark, landed, warehouse, AS_OF)
+    before = store.read(spark, f"{warehouse}/staging").checkpoint(eager=True)
+    report = {r.processing_status: r for r in jobs.purge_staging(spark, warehouse, AS_OF).collect()}
+    after = store.read(spark, f"{warehouse}/staging")
+    assert after.count() == before.count() - sum(r.purged for r in report.values())
+    assert after.filter("processing_status = 'failed'").count() == before.filter("processing_status = 'failed'").count()
+    assert report["failed"].purged == 0
