@@ -70,6 +70,30 @@ def positions(commands: DataFrame, key: str) -> DataFrame:
         "_part", "_row", "_first", "_offset", "_g", "_g0")
 
 
+# Longest command log (measured) folded in one pass per entity; longer logs
+# use pointer doubling, so a group held by one task is never above this size.
+SHORT_LOG = 64
+
+
+def _fold_short_logs(cmds: DataFrame, key: str) -> DataFrame:
+    """States before each command when every log is at most SHORT_LOG long:
+    each entity's transition vectors, in position order, are applied in one
+    ``aggregate`` pass."""
+    seq = cmds.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), F.col("_t").alias("t")))).alias("_seq"),
+        F.first("_s0").alias("_s0"))
+    init = F.struct(F.col("_s0").cast("int").alias("state"),
+                    F.array().cast("array<struct<_i:int,_before:int>>").alias("out"))
+
+    def step(acc: Column, x: Column) -> Column:
+        return F.struct(F.element_at(x["t"], acc["state"] + 1).cast("int").alias("state"),
+                        F.concat(acc["out"], F.array(F.struct(x["i"].cast("int").alias("_i"),
+                                                              acc["state"].alias("_before")))).alias("out"))
+
+    befores = seq.select(key, F.inline(F.aggregate("_seq", init, step)["out"]))
+    return cmds.join(befores, [key, "_i"])
+
+
 def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
     """Number each entity's commands and find the state before each one.
 
@@ -79,6 +103,8 @@ def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
     """
     cmds = _materialize(positions(commands, key))
     longest = cmds.agg(F.max("_i")).first()[0] or 0
+    if longest <= SHORT_LOG:
+        return _fold_short_logs(cmds, key)
     prefix = cmds.select(key, "_i", F.col("_t").alias("_p"))
     reach = 1
     while reach < longest:
