@@ -17,6 +17,10 @@ An entity holding a third of all commands is spread over many tasks like
 any other; only the position numbering sorts one entity's commands, and
 that sort spills rather than holding them in memory.
 
+When the longest log (measured first) is short, each entity's vectors are
+simply applied in order in one ``aggregate`` pass; the bound keeps every
+such group small.
+
 With the state before each command known, its outcome (accepted, refused
 with a reason, or a no-op) is a row-local expression, and the final entity
 state is an aggregation over its accepted commands.
