@@ -14,8 +14,8 @@ holds the composition of the ``2^r`` commands ending at it, using one
 self-join on (entity, position - 2^r) per round. ``ceil(log2(n))`` rounds
 cover the longest log ``n``; each round is materialised so plans stay flat.
 An entity holding a third of all commands is spread over many tasks like
-any other; only the position numbering sorts one entity's commands, and
-that sort spills rather than holding them in memory.
+any other: positions come from a range-partitioned global sort, and the
+doubling joins key on (entity, position).
 
 When the longest log (measured first) is short, each entity's vectors are
 simply applied in order in one ``aggregate`` pass; the bound keeps every
