@@ -88,3 +88,24 @@ def test_refund_spike_and_volume_drop_counts(spark):
     assert dropped.filter(sel).count() == 12 and dropped.filter(~sel).count() == 1
     again = scenarios.inject_volume_drop(f, F.lit(0.4), sel)
     assert sorted(r.order_id for r in dropped.collect()) == sorted(r.order_id for r in again.collect())
+
+
+def test_backtest_matches_full_recomputation(spark, data_root):
+    import os
+
+    from revenue_signals.operators import detect, fx, kpi
+    from revenue_signals.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, os.path.join(data_root, "sf0.01"))
+    day = "2026-05-13"
+    quick = scenarios.detector_backtest(wh.rated, wh.kpi, days=(day,), strengths=(0.6,),
+                                        kinds=("price_drop", "volume_drop")).collect()
+    sel = F.col("order_date") == F.lit(day).cast("date")
+    for kind, inject in (("price_drop", scenarios.inject_price_drop), ("volume_drop", scenarios.inject_volume_drop)):
+        facts = fx.with_usd_amounts(inject(wh.rated, F.lit(0.6), sel))
+        full = detect.detect_anomalies(kpi.kpi_daily(facts)).filter(F.col("calendar_date") == F.lit(day).cast("date"))
+        want = full.select("anomaly_score", "is_anomaly").collect()[0]
+        got = [r for r in quick if r.kind == kind][0]
+        assert got.is_anomaly == want.is_anomaly
+        assert (got.anomaly_score is None and want.anomaly_score is None) or \
+            abs(got.anomaly_score - want.anomaly_score) < 1e-9
