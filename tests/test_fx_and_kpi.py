@@ -85,3 +85,22 @@ def test_kpi_day_and_rolling_means(spark):
     sales = {str(r.calendar_date): r for r in kpi.daily_sales(rated).collect()}
     assert sales["2026-06-01"].average_order_value_usd == Decimal("43.33")
     assert sales["2026-06-01"].orders_pending_fx == 1 and sales["2026-06-01"].units == 4
+
+
+def test_customer_dimension_first_batch_and_late_orders(spark):
+    from revenue_signals.operators import orders
+
+    # Made-up facts: C1 is a hot customer with many orders across two batches.
+    rows = [(f"h{i}", dt.date(2026, 3, 10), "C1", 1, 1000 + i) for i in range(50)]
+    rows += [("x1", dt.date(2026, 3, 12), "C1", 2, 5),  # first batch, later date: region stays 1
+             ("late", dt.date(2026, 3, 1), "C1", 3, 2001),  # second batch, earlier date: moves first_seen only
+             ("y1", dt.date(2026, 3, 11), "C2", 4, 2002)]
+    facts = spark.createDataFrame(rows, "order_id string, order_date date, customer_id string, region_id int, "
+                                        "source_ingestion_id bigint")
+    landing = spark.createDataFrame([(i, "b1" if i < 2000 else "b2") for i in [5] + list(range(1000, 1050)) +
+                                     [2001, 2002]], "ingestion_id bigint, batch_id string")
+    got = {r.customer_id: r for r in orders.resolve_customers(facts, landing).collect()}
+    assert (got["C1"].region_id, got["C1"].first_seen_date, got["C1"].orders_count) == (1, dt.date(2026, 3, 1), 52)
+    assert (got["C2"].region_id, got["C2"].first_seen_date) == (4, dt.date(2026, 3, 11))
+    firsts = {r.calendar_date: r.new_customers for r in kpi.new_customers(facts).collect()}
+    assert firsts == {dt.date(2026, 3, 1): 1, dt.date(2026, 3, 11): 1}
