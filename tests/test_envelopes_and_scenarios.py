@@ -109,3 +109,32 @@ def test_backtest_matches_full_recomputation(spark, data_root):
         assert got.is_anomaly == want.is_anomaly
         assert (got.anomaly_score is None and want.anomaly_score is None) or \
             abs(got.anomaly_score - want.anomaly_score) < 1e-9
+
+
+def test_envelope_ingest_counts(spark):
+    import json
+
+    from revenue_signals.operators import orders
+    from revenue_signals.sources.codes import code_dimension
+
+    def order(oid, qty=1):
+        # A made-up order payload for the test.
+        return {"order_id": oid, "order_date": "2026-06-15", "region": "NA", "product": "P1", "channel": "web",
+                "customer_id": "C1", "quantity": qty, "unit_price": 10, "currency": "USD", "refund_amount": 0}
+
+    bodies = [
+        (1, dt.datetime(2026, 6, 16, 1), {"count": 3, "orders": [order("A"), order("B", 0), order("OLD")]}),
+        (2, dt.datetime(2026, 6, 16, 2), {"count": 2, "orders": [order(" A "), order("C")]}),
+        (3, dt.datetime(2026, 6, 16, 3), {"count": 9, "orders": [order("D")]}),
+    ]
+    env = spark.createDataFrame([(i, t, json.dumps(b)) for i, t, b in bodies],
+                                "envelope_id bigint, fetched_at timestamp, body string")
+    listed = dt.datetime(2025, 1, 2)
+    codes = code_dimension(spark.createDataFrame(
+        [("region", "NA", "North America", 1, listed), ("product", "P1", "Part", 1, listed),
+         ("channel", "web", "Web", 1, listed)], "kind string, code string, label string, code_id int, "
+                                                "updated_at timestamp"))
+    existing = spark.createDataFrame([("OLD",)], "order_id string")
+    out = {r.envelope_id: (r.error, r.received, r.accepted, r.rejected, r.duplicate)
+           for r in orders.feed_envelope_ingest(envelopes.parse_feed_envelopes(env), codes, existing).collect()}
+    assert out == {1: (None, 3, 1, 1, 1), 2: (None, 2, 1, 0, 1), 3: ("count_mismatch", 0, 0, 0, 0)}
