@@ -125,3 +125,26 @@ def test_first_valid_arrival_wins(spark, codes):
     runs = orders.ingestion_runs(checked, orders.settle_staging(checked, facts)).collect()[0]
     assert (runs.records_received, runs.records_accepted, runs.records_rejected, runs.records_duplicate) == (4, 2, 1, 1)
     assert runs.status == "partial"
+
+
+def test_replay_outcomes(spark, codes):
+    from pyspark.sql import functions as F
+
+    payloads = [
+        variant(order_id="R1", product="SKU-9100"),  # code listed only after arrival: succeeds on replay
+        variant(order_id="ORD-1", product="SKU-9100"),  # its order already has a fact: duplicate
+        variant(order_id="R2", quantity="many"),  # still invalid
+        variant(order_id="ORD-1"),  # valid: loads ORD-1
+        variant(order_id="R1", product="SKU-9100", refund_amount=1),  # later copy of R1: duplicate
+    ]
+    landing = spark.createDataFrame(
+        [(i, "b1", T0, p) for i, p in enumerate(payloads, start=1)],
+        "ingestion_id bigint, batch_id string, received_at timestamp, source_payload string")
+    checked = orders.validate_orders(orders.typed_orders(landing), codes)
+    facts = orders.load_facts(checked)
+    staging = orders.settle_staging(checked, facts)
+    as_of = F.lit("2027-03-01T00:00:00Z").cast("timestamp")
+    out = {r.original_ingestion_id: (r.outcome, r.error_message)
+           for r in orders.replay_dead_letters(landing, staging, codes, facts, as_of).collect()}
+    assert out == {1: ("succeeded", None), 2: ("duplicate", None),
+                   3: ("failed_again", "quantity is missing or not numeric"), 5: ("duplicate", None)}
