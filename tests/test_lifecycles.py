@@ -134,3 +134,32 @@ def test_delivery_state(spark):
     assert got["d"] == ("abandoned", 1, None, "gone")
     assert got["e"] == ("abandoned", 2, None, "resend failed")
     assert got["f"][0] == "sent"
+
+
+def test_action_proposal_refusals(spark):
+    from revenue_signals.operators import actions as A
+
+    d = dt.date(2026, 6, 30)
+
+    def item(rid, status, sev, assigned):
+        return (rid, d, "decision-v1", sev, status, assigned, None, "confirmed", T, T)
+
+    items = spark.createDataFrame([item(1, "approved", "major", "ann"), item(2, "pending", "major", "ann"),
+                                   item(3, "approved", "critical", None), item(4, "approved", "minor", "ann"),
+                                   item(5, "approved", "critical", "bo")], ITEM_SCHEMA)
+    cmds = spark.createDataFrame([], CMD_SCHEMA)
+    log = L.review_log(items, cmds)
+    states = L.review_states(items, log)
+    decisions = spark.createDataFrame([(d, "decision-v1", "major")],
+                                      "calendar_date date, decision_version string, severity string")
+    existing = spark.createDataFrame([(9, 1, d, "decision-v1", "major", "create_investigation", "proposed", 0, "p", T,
+                                       None, None, None, T)], ACTION_SCHEMA)
+    out = {(r.review_id, r.action_type): (r.outcome, r.reason)
+           for r in A.propose_actions(spark, states, log, decisions, existing).collect()}
+    assert out[(1, "create_investigation")] == ("refused", "exists")
+    assert out[(1, "request_operations_review")] == ("proposed", None)
+    assert out[(1, "request_refund_review")] == ("refused", "not_allowed")
+    assert out[(2, "create_investigation")] == ("refused", "not_approved")
+    assert out[(3, "create_investigation")] == ("refused", "no_approver")
+    assert out[(4, "create_investigation")] == ("refused", "snapshot_mismatch")
+    assert out[(5, "request_refund_review")] == ("refused", "snapshot_mismatch")
