@@ -163,3 +163,21 @@ def test_action_proposal_refusals(spark):
     assert out[(3, "create_investigation")] == ("refused", "no_approver")
     assert out[(4, "create_investigation")] == ("refused", "snapshot_mismatch")
     assert out[(5, "request_refund_review")] == ("refused", "snapshot_mismatch")
+
+
+def test_notification_outbox_due_rules(spark):
+    d = dt.date(2026, 6, 30)
+    decisions = spark.createDataFrame([(d, "decision-v1", "minor", "auto_notify"),
+                                       (dt.date(2026, 7, 1), "decision-v1", "major", "human_review")],
+                                      "calendar_date date, decision_version string, severity string, routing string")
+    state = spark.createDataFrame([(d, "decision-v1", "webhook", "ops-alerts", "failed", 2),
+                                   (d, "decision-v1", "webhook", "finance-desk", "sent", 1),
+                                   (d, "decision-v1", "webhook", "regional-leads", "abandoned", 3)],
+                                  "calendar_date date, decision_version string, channel string, recipient string, "
+                                  "status string, attempts int")
+    hyps = spark.createDataFrame([(d, "decision-v1")], "calendar_date date, decision_version string")
+    due = {r.recipient: (r.reason, r.attempts_so_far, r.hypothesis_available)
+           for r in DL.notification_outbox(decisions, state, hyps).collect()}
+    assert due == {"ops-alerts": ("retry", 2, True), "exec-digest": ("new", 0, True)}
+    resend = {r.recipient for r in DL.notification_outbox(decisions, state, hyps, resend=True).collect()}
+    assert resend == {"ops-alerts", "exec-digest", "finance-desk", "regional-leads"}
