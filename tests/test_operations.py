@@ -81,3 +81,17 @@ def test_recovery_and_retry_queue(spark):
     assert queue[("action", "7")].next_retry_at is None and queue[("action", "8")].eligible
     assert queue[("replay", "b9")].next_retry_at is None and queue[("replay", "b9")].eligible
     assert queue[("run", "1")].next_retry_at == AS_OF + dt.timedelta(minutes=30)
+
+
+def test_review_ageing_bands(spark):
+    from revenue_signals.operators import reviews as RV
+
+    rows = [(i, "pending", AS_OF - dt.timedelta(hours=h), AS_OF - dt.timedelta(hours=1), None)
+            for i, h in enumerate([23.99, 24, 71.9, 72, 168, 500], start=1)]
+    rows.append((7, "resolved", AS_OF - dt.timedelta(hours=500), AS_OF, "resolve"))
+    states = spark.createDataFrame(rows, "review_id bigint, status string, created_at timestamp, "
+                                         "updated_at timestamp, last_command string").withColumn(
+        "severity", F.lit("major"))
+    out = {r.review_id: (r.band, r.escalatable) for r in RV.review_ageing(states, F.lit(AS_OF)).collect()}
+    assert out == {1: ("fresh", False), 2: ("warning", False), 3: ("warning", False), 4: ("overdue", True),
+                   5: ("critically_overdue", True), 6: ("critically_overdue", True)}
