@@ -114,3 +114,23 @@ def test_decision_cases(spark):
     assert [r.routing for r in out[:5]] == ["no_action", "no_action", "no_action", "auto_notify", "human_review"]
     assert out[6].reason_codes == sorted(["STATISTICAL_ANOMALY", "HIGH_REVENUE_IMPACT", "SEVERE_REFUND_SPIKE",
                                           "MULTI_SIGNAL_EVENT", "CRITICAL_COMBINED_IMPACT"])
+
+
+def test_threshold_guard_and_severity_summary(spark):
+    used = spark.createDataFrame([("decision-v1",)], "decision_version string")
+    out = {(r.decision_version, r.threshold_key): (r.change, r.outcome, r.reason)
+           for r in D.threshold_changes(spark, used).collect()}
+    assert out[("decision-v1", "severe_revenue_delta_usd")] == ("update", "refused", "version_has_decisions")
+    assert out[("decision-v2", "severe_revenue_delta_usd")] == ("update", "accepted", None)
+    assert out[("decision-v2", "multi_signal_min_count")] == ("delete", "accepted", None)
+    assert out[("decision-v1", "severe_pct_max")] == ("update", "refused", "unknown_key")
+    decided = spark.createDataFrame(
+        [(dt.date(2027, 2, 20), "minor", "action_required", False, True, Decimal("-1500.0000")),
+         (dt.date(2026, 1, 1), "minor", "action_required", False, True, Decimal("900.0000")),
+         (dt.date(2027, 2, 25), "none", "no_action", False, False, None)],
+        "calendar_date date, severity string, decision string, human_review_required boolean, "
+        "notification_allowed boolean, revenue_delta_usd decimal(18,4)")
+    rows = {r.severity: r for r in D.severity_summary(spark, decided, "2027-03-01").collect()}
+    assert set(rows) == {"none", "minor", "major", "critical"}
+    assert (rows["minor"].total, rows["minor"].last_30_days, rows["minor"].abs_delta_usd) == (2, 1, Decimal("2400.0000"))
+    assert (rows["critical"].total, rows["critical"].abs_delta_usd) == (0, Decimal("0.0000"))
