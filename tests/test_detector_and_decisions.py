@@ -134,3 +134,22 @@ def test_threshold_guard_and_severity_summary(spark):
     assert set(rows) == {"none", "minor", "major", "critical"}
     assert (rows["minor"].total, rows["minor"].last_30_days, rows["minor"].abs_delta_usd) == (2, 1, Decimal("2400.0000"))
     assert (rows["critical"].total, rows["critical"].abs_delta_usd) == (0, Decimal("0.0000"))
+
+
+def test_summaries_list_every_vocabulary_value(spark):
+    kpi = spark.createDataFrame([(dt.date(2026, 1, 1), True), (dt.date(2026, 1, 2), False)],
+                                "calendar_date date, is_complete boolean")
+    scores = spark.createDataFrame([("scored", True), ("incomplete_kpi", False)],
+                                   "baseline_status string, is_anomaly boolean")
+    decided = spark.createDataFrame(
+        [(dt.date(2026, 1, 1), "decision-v1", "minor", "auto_notify", "SEVERE_REFUND_SPIKE",
+          ["SEVERE_REFUND_SPIKE", "STATISTICAL_ANOMALY"])],
+        "calendar_date date, decision_version string, severity string, routing string, primary_reason_code string, "
+        "reason_codes array<string>")
+    stages = {(r.stage, r.measure): (r.measure_value, r.value_text)
+              for r in D.stage_summaries(spark, kpi, scores, decided).collect()}
+    assert stages[("kpi", "first_date")] == (None, "2026-01-01") and stages[("kpi", "incomplete_dates")] == (1, None)
+    assert stages[("decision", "severity_critical")] == (0, None) and stages[("decision", "routing_auto_notify")][0] == 1
+    assert len([k for k in stages if k[0] == "decision"]) == 7
+    freq = {r.reason_code: (r.decisions, r.primary_decisions) for r in D.reason_frequency(spark, decided).collect()}
+    assert len(freq) == 12 and freq["SEVERE_REFUND_SPIKE"] == (1, 1) and freq["INCOMPLETE_KPI"] == (0, 0)
