@@ -10,7 +10,7 @@ band share a bucket.
 
 Within a bucket, members are compared with at most three centres, never all
 with all, so the number of candidate pairs is linear in the bucket; which
-members become centres changes with the band. Candidates are confirmed on
+members become centres changes between buckets. Candidates are confirmed on
 their full sets. Documents with equal sets are one node from the start.
 """
 
@@ -29,7 +29,7 @@ from .storage import stored
 from .words import hashes, mixed, runs, slices, split, whole
 
 SHINGLE_WORDS, BANDS, ROWS, PERCENT = 5, 64, 6, 75
-_CENTRES = 3
+_CENTRES, _ORDERS = 3, 2
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -94,15 +94,14 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, n long, same binary, buckets array<long>")
 
 
-def _candidates(nodes: DataFrame, bands: int, percent: int) -> DataFrame:
+def _candidates(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes to compare, a < b: each member of a bucket with up to three of its members."""
-    members = nodes.select("id", "n", F.posexplode("buckets").alias("band", "bucket"))
-    order = F.xxhash64("id", F.col("band") % 8)
-    ranked = F.struct(order.alias("o"), "id", "n")
+    members = nodes.select("id", F.explode("buckets").alias("bucket"))
+    order = F.xxhash64("id", F.pmod("bucket", F.lit(_ORDERS)))
     turn = F.pmod(order, F.lit(_CENTRES))
-    centres = members.groupBy("bucket").agg(F.count("*").alias("size"), *[F.min(F.when(turn == i, ranked)).alias(f"c{i}") for i in range(_CENTRES)]).where("size > 1").select("bucket", F.array(*[f"c{i}" for i in range(_CENTRES)]).alias("centres"))
-    pairs = members.join(centres, "bucket").select("id", "n", F.explode(F.filter("centres", lambda c: c.isNotNull() & (c.id != F.col("id")) & (F.least(c.n, "n") * 100 >= F.greatest(c.n, "n") * percent))).alias("c"))
-    return pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
+    centres = members.groupBy("bucket").agg(F.count("*").alias("size"), *[F.min(F.when(turn == i, F.struct(order.alias("o"), "id"))).alias(f"c{i}") for i in range(_CENTRES)]).where("size > 1").select("bucket", F.array(*[f"c{i}.id" for i in range(_CENTRES)]).alias("centres"))
+    pairs = members.join(centres, "bucket").select("id", F.explode(F.filter("centres", lambda c: c != F.col("id"))).alias("c"))
+    return pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")).distinct()
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -154,7 +153,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     sketches = stored(_sketches(texts, width, bands, rows))
     first = sketches.where("id is not null and same is not null").groupBy("same").agg(F.min("id").alias("first"))
     nodes = sketches.join(first.withColumnRenamed("first", "id"), ["same", "id"], "left_semi")
-    pairs = stored(_candidates(nodes, bands, percent))
+    pairs = stored(_candidates(nodes))
     links = _confirmed(texts.where("id is not null"), pairs, width, percent)
     equal = sketches.select("id", "same").join(first, "same").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     labels = components(links.union(equal))
