@@ -65,10 +65,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents' token ids to shards, then find each document in them by its key."""
+    """Write all documents' token ids to shards, then look each document up in them by its key."""
     docs, path = _documents(spark, folder), shared_folder(spark)
     token_files.write_shards(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
-    return token_files.read_documents(spark, path, docs)
+    return token_files.read_all(spark, path)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

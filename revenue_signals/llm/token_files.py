@@ -8,9 +8,10 @@ of that level fell on it; the others go on to the next level. The number of
 bits set before a key's bit is its slot, which holds a fingerprint of the
 key (so that unknown keys are noticed) and the document's place.
 
-Shards are rows of a Parquet table (shard, tokens, width, low, index, payload),
+Shards are rows of a Parquet table (shard, tokens, width, low, high, keys, index, payload),
 so they live in any store that Spark reads and writes. ``width`` is the
-number of bytes of an id, ``low`` the smallest key.
+number of bytes of an id, ``low`` and ``high`` are the smallest and the
+largest key, ``keys`` all of them in order.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .storage import parts_for, range_part
@@ -163,7 +164,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
         lengths = np.diff([*starts, ends[-1]])
         payload = np.concatenate(tokens)
         narrow = payload.astype("<u2" if payload.max() < 65_536 else "<u4")
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([len(payload)], pa.int64()), pa.array([narrow.itemsize], pa.int32()), pa.array([keys[0]], pa.int64()), pa.array([KeyIndex.build(keys, starts, lengths).to_bytes()], pa.binary()), pa.array([narrow.tobytes()], pa.binary())], ["shard", "tokens", "width", "low", "index", "payload"])
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([len(payload)], pa.int64()), pa.array([narrow.itemsize], pa.int32()), pa.array([keys[0]], pa.int64()), pa.array([keys[-1]], pa.int64()), pa.array([keys.astype("<i8").tobytes()], pa.binary()), pa.array([KeyIndex.build(keys, starts, lengths).to_bytes()], pa.binary()), pa.array([narrow.tobytes()], pa.binary())], ["shard", "tokens", "width", "low", "high", "keys", "index", "payload"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
@@ -182,36 +183,56 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
             yield build(current, ids, tokens)
 
     ordered = dealt.repartition(parts_for(docs.sparkSession), "shard").sortWithinPartitions("shard", "id", "text")
-    ordered.mapInArrow(write, "shard int, tokens long, width int, low long, index binary, payload binary").write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(write, "shard int, tokens long, width int, low long, high long, keys binary, index binary, payload binary").write.option("compression", "zstd").parquet(path)
 
 
-def read_documents(spark: SparkSession, path: str, keys: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Look documents up in the shards by key.
+def _firsts(shards: DataFrame) -> dict[int, int]:
+    """For each shard, the number of ids in all shards before it; two numbers a shard reach the driver."""
+    out, total = {}, 0
+    for row in sorted(shards.select("shard", "tokens").collect()):
+        out[row.shard] = total
+        total += row.tokens
+    return out
 
-    One row per row of ``keys`` whose key is stored: key, start (ids of all
-    documents before it), n_tokens, ids_crc32 (of its ids as little-endian
-    unsigned 32-bit numbers). Each shard is opened by one task, which asks
-    its index for the keys.
+
+def _found(shard: int, first: int, index: bytes, payload: bytes, width: int, keys: np.ndarray) -> pa.RecordBatch:
+    """What the shard's index and payload say of these keys; unknown ones are left out."""
+    held, offsets, lengths = KeyIndex.from_bytes(index).find(keys)
+    tokens = np.frombuffer(payload, f"<u{width}")
+    offsets, lengths = offsets[held].astype(np.int64), lengths[held].astype(np.int64)
+    sums = [zlib.crc32(tokens[a : a + n].astype("<u4").tobytes()) for a, n in zip(offsets, lengths, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(keys[held]), pa.array(offsets + first), pa.array(lengths), pa.array(sums, pa.int64())], ["id", "start", "n_tokens", "ids_crc32"])
+
+
+_RESULT = "id long, start long, n_tokens long, ids_crc32 long"
+
+
+def read_all(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+    """Every stored document: key, start (ids of all documents before it), n_tokens, ids_crc32.
+
+    The checksum is that of its ids as little-endian unsigned 32-bit
+    numbers. Each shard is read where it lies, without a shuffle.
     """
     shards = spark.read.parquet(path)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = shards.select("shard", "tokens").withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0))).select("shard", "first")
-    lows = sorted((r.low, r.shard) for r in shards.select("low", "shard").collect())  # one row a shard
-    bounds, names = F.array(*[F.lit(low) for low, _ in lows]), F.array(*[F.lit(shard) for _, shard in lows])
-    at = F.size(F.filter(bounds, lambda low: low <= F.col("id")))
-    wanted = keys.select(F.col(key).cast("long").alias("id")).where("id is not null").withColumn("shard", F.get(names, F.greatest(at - 1, F.lit(0))))
-
-    def look(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        ids = asked["id"].to_numpy()
-        out = []
-        for row in range(len(stored)):
-            index = KeyIndex.from_bytes(stored["index"][row].as_py())
-            found, offsets, lengths = index.find(ids)
-            tokens = np.frombuffer(stored["payload"][row].as_py(), f"<u{stored['width'][row].as_py()}")
-            offsets, lengths = offsets[found].astype(np.int64), lengths[found].astype(np.int64)
-            sums = [zlib.crc32(tokens[a : a + n].astype("<u4").tobytes()) for a, n in zip(offsets, lengths, strict=True)]
-            out.append(pa.table({"id": ids[found], "start": offsets + stored["first"][row].as_py(), "n_tokens": lengths, "ids_crc32": np.array(sums, np.int64)}))
-        return pa.concat_tables(out) if out else pa.table({"id": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "n_tokens": pa.array([], pa.int64()), "ids_crc32": pa.array([], pa.int64())})
-
-    found = wanted.groupBy("shard").cogroup(shards.join(firsts, "shard").groupBy("shard")).applyInArrow(look, "id long, start long, n_tokens long, ids_crc32 long")
-    return found.withColumnRenamed("id", key)
+    firsts = _firsts(shards)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield _found(row["shard"], firsts[row["shard"]], row["index"], row["payload"], row["width"], np.frombuffer(row["keys"], "<i8"))
+
+    return shards.mapInArrow(read, _RESULT).withColumnRenamed("id", key)
+
+
+def find(spark: SparkSession, path: str, keys: list[int], key: str = "doc_id") -> DataFrame:
+    """The same columns for some keys only. Of each shard that can hold one, its index is asked; unknown keys give no row."""
+    shards = spark.read.parquet(path)
+    firsts, asked = _firsts(shards), np.unique(np.array(keys, np.int64))
+    wanted = shards.where(F.exists(F.array(*[F.lit(int(k)) for k in asked]), lambda k: (k >= F.col("low")) & (k <= F.col("high"))))
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield _found(row["shard"], firsts[row["shard"]], row["index"], row["payload"], row["width"], asked)
+
+    return wanted.drop("keys").mapInArrow(look, _RESULT).withColumnRenamed("id", key)
