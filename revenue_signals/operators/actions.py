@@ -95,13 +95,6 @@ def recover_stale_actions(states: DataFrame, as_of: Column, minutes: int = 60) -
     )
 
 
-def apply_action_recovery(states: DataFrame, recovered: DataFrame) -> DataFrame:
-    """The action states after a recovery pass."""
-    rec = recovered.select("action_id", F.lit(True).alias("_rec"))
-    return states.join(rec, "action_id", "left").withColumn(
-        "status", F.when(F.col("_rec"), F.lit("execution_unknown")).otherwise(F.col("status"))).drop("_rec")
-
-
 def reconcile_actions(actions: DataFrame, commands: DataFrame) -> DataFrame:
     """Settle stored unknown outcomes from human findings: the first finding
     with an actor, evidence and outcome executed or failed wins."""
@@ -187,11 +180,6 @@ def turnaround(review_audit: DataFrame, remediation_audit: DataFrame) -> DataFra
             .unionByName(a.select(F.lit("action").alias("kind"), "category", "items", "mean_seconds")))
 
 
-def action_events(log: DataFrame) -> DataFrame:
-    """Accepted action transitions with actor and time."""
-    return log.filter("accepted")
-
-
 # Action policy version 1 and its violations (DuckDB dialect).
 ACTION_POLICY_SQL = """
 WITH policy(action_type, eligible_severities) AS (VALUES

@@ -21,9 +21,10 @@ def usd(local: Column, rate: Column) -> Column:
     """Local amount x rate, rounded half away from zero to 4 places.
 
     The local amount is narrowed to decimal(18,4) first, so the product is an
-    exact decimal(37,12) and rounding happens once.
+    exact decimal(37,12) and rounding happens once. An amount that does not fit
+    is NULL, so one absurd order cannot stop a whole load.
     """
-    return F.round(local.cast("decimal(18,4)") * rate.cast("decimal(18,8)"), 4).cast("decimal(18,4)")
+    return F.round(local.try_cast("decimal(18,4)") * rate.cast("decimal(18,8)"), 4).try_cast("decimal(18,4)")
 
 
 def with_usd_amounts(facts: DataFrame) -> DataFrame:
@@ -72,11 +73,12 @@ def attach_rates_same_day(facts: DataFrame, rates: DataFrame) -> DataFrame:
     same = rates.filter(F.col("currency") != "USD").select(
         "currency", F.col("rate_date").alias("order_date"), F.col("rate_to_usd").alias("_rate"))
     joined = facts.join(same, ["currency", "order_date"], "left")
-    out = joined.withColumn(
+    rated = joined.withColumn(
         "exchange_rate_to_usd",
         F.when(F.col("currency") == "USD", F.lit(1)).otherwise(F.col("_rate")).cast("decimal(18,8)"),
     ).drop("_rate")
-    return with_usd_amounts(out)
+    dated = rated.withColumn("rate_date", F.when(F.col("exchange_rate_to_usd").isNotNull(), F.col("order_date")))
+    return with_usd_amounts(dated)
 
 
 def fill_missing_rates(rated: DataFrame, rates: DataFrame, max_age_days: int = config.FX_MAX_AGE_DAYS) -> DataFrame:
@@ -84,7 +86,7 @@ def fill_missing_rates(rated: DataFrame, rates: DataFrame, max_age_days: int = c
     has = rated.filter(F.col("exchange_rate_to_usd").isNotNull())
     missing = rated.filter(F.col("exchange_rate_to_usd").isNull()).drop(
         "exchange_rate_to_usd", "rate_date", "gross_amount_usd", "refund_amount_usd", "net_amount_usd")
-    return has.unionByName(attach_rates_asof(missing, rates, max_age_days), allowMissingColumns=True)
+    return has.unionByName(attach_rates_asof(missing, rates, max_age_days))
 
 
 def fx_backfill_plan(same_day_rated: DataFrame, as_of_date: str, max_age_days: int = config.FX_MAX_AGE_DAYS) -> DataFrame:

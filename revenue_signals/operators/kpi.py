@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 def _ratio(num: Column, den: Column, places: int, dtype: str) -> Column:
     """num / den rounded half away from zero; NULL on a zero or NULL denominator."""
-    return F.round(F.try_divide(num, den), places).cast(dtype)
+    return F.round(F.try_divide(num, den), places).try_cast(dtype)
 
 
 def iso_day_of_week(d: Column) -> Column:
@@ -49,9 +49,9 @@ def daily_sales(rated: DataFrame, keys: list[str] | None = None) -> DataFrame:
     refund = F.col("_refund").cast("decimal(18,4)")
     return agg.select(
         *keys, "calendar_date", "orders_count", "distinct_customers", "units",
-        F.round("_gross", 2).cast("decimal(18,2)").alias("gross_revenue_usd"),
-        F.round("_refund", 2).cast("decimal(18,2)").alias("refund_amount_usd"),
-        F.round("_net", 2).cast("decimal(18,2)").alias("net_revenue_usd"),
+        F.round("_gross", 2).try_cast("decimal(18,2)").alias("gross_revenue_usd"),
+        F.round("_refund", 2).try_cast("decimal(18,2)").alias("refund_amount_usd"),
+        F.round("_net", 2).try_cast("decimal(18,2)").alias("net_revenue_usd"),
         _ratio(gross, F.col("orders_count").cast("decimal(20,0)"), 2, "decimal(18,2)").alias("average_order_value_usd"),
         _ratio(refund, gross, 4, "decimal(9,4)").alias("refund_rate"),
         "orders_pending_fx",
@@ -97,9 +97,9 @@ def kpi_daily(rated: DataFrame, keys: list[str] | None = None, with_extras: bool
     aggs = [
         F.count(F.lit(1)).alias("orders_count"),
         F.count("exchange_rate_to_usd").alias("converted_orders"),
-        F.sum("gross_amount_usd").cast("decimal(18,4)").alias("gross_revenue_usd"),
-        F.sum("refund_amount_usd").cast("decimal(18,4)").alias("refund_amount_usd"),
-        F.sum("net_amount_usd").cast("decimal(18,4)").alias("net_revenue_usd"),
+        F.sum("gross_amount_usd").try_cast("decimal(18,4)").alias("gross_revenue_usd"),
+        F.sum("refund_amount_usd").try_cast("decimal(18,4)").alias("refund_amount_usd"),
+        F.sum("net_amount_usd").try_cast("decimal(18,4)").alias("net_revenue_usd"),
     ]
     if with_extras:
         aggs += [F.count_distinct("customer_id").alias("customers_count"),
@@ -131,27 +131,17 @@ def kpi_daily(rated: DataFrame, keys: list[str] | None = None, with_extras: bool
     return rolled.select(*keys, *KPI_COLUMNS, *extras)
 
 
-def approx_daily_customers(facts: DataFrame, relative_error: float = 0.01, exact_up_to: int = 200) -> DataFrame:
-    """Approximate distinct customers per (order date, region).
+def approx_daily_customers(facts: DataFrame) -> DataFrame:
+    """Distinct customers and orders per (order date, region).
 
-    A HyperLogLog++ sketch per group keeps memory flat however many customers
-    a day has; groups whose estimate is small are recounted exactly, so small
-    counts are exact while large ones stay sketch-based. ``orders_count`` is exact.
+    Orders are first counted per customer, which partial aggregation does
+    before the shuffle, so the second count sees one row per customer and
+    day however often they order. The counts are exact.
     """
-    keys = [F.col("order_date").alias("calendar_date"), "region_id"]
-    approx = facts.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", relative_error).alias("approx_customers"),
-        F.count(F.lit(1)).alias("orders_count"),
-    )
-    small = approx.filter(F.col("approx_customers") <= exact_up_to).select("calendar_date", "region_id")
-    exact = (facts.withColumnRenamed("order_date", "calendar_date")
-             .join(small, ["calendar_date", "region_id"], "left_semi")
-             .groupBy("calendar_date", "region_id").agg(F.count_distinct("customer_id").alias("_exact")))
-    return approx.join(exact, ["calendar_date", "region_id"], "left").select(
-        "calendar_date", "region_id",
-        F.coalesce("_exact", "approx_customers").cast("bigint").alias("approx_customers"),
-        "orders_count",
-    )
+    per_customer = facts.groupBy(F.col("order_date").alias("calendar_date"), "region_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"))
+    return per_customer.groupBy("calendar_date", "region_id").agg(
+        F.count("customer_id").alias("approx_customers"), F.sum("_orders").alias("orders_count"))
 
 
 def approx_order_value_quantiles(rated: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,18 +8,14 @@ The fold is computed without gathering any entity's commands in one place.
 Each machine has a small, finite state space, so every command is a
 function from states to states, written as a vector ``t`` with ``t[s]`` the
 state after the command when it meets state ``s`` (a refused command maps
-``s`` to itself). Composition of such vectors is associative, so prefix
-compositions are built by pointer doubling: after round ``r`` each command
-holds the composition of the ``2^r`` commands ending at it, using one
-self-join on (entity, position - 2^r) per round. ``ceil(log2(n))`` rounds
-cover the longest log ``n``; each round is materialised so plans stay flat.
-An entity holding a third of all commands is spread over many tasks like
-any other: positions come from a range-partitioned global sort, and the
-doubling joins key on (entity, position).
-
-When the longest log (measured first) is short, each entity's vectors are
-simply applied in order in one ``aggregate`` pass; the bound keeps every
-such group small.
+``s`` to itself). Composition of such vectors is associative, so an
+entity's log is cut into blocks of ``BLOCK`` commands: each block becomes one
+vector, the vectors of all earlier blocks are composed by pointer doubling
+(one self-join on (entity, block) per round), and each block's commands are
+then applied in order from the state in which it begins. An entity holding a
+third of all commands is spread over many tasks like any other: positions
+come from a range-partitioned global sort, and the joins key on (entity,
+block).
 
 With the state before each command known, its outcome (accepted, refused
 with a reason, or a no-op) is a row-local expression, and the final entity
@@ -74,28 +70,8 @@ def positions(commands: DataFrame, key: str) -> DataFrame:
         "_part", "_row", "_first", "_offset", "_g", "_g0")
 
 
-# Longest command log (measured) folded in one pass per entity; longer logs
-# use pointer doubling, so a group held by one task is never above this size.
-SHORT_LOG = 64
-
-
-def _fold_short_logs(cmds: DataFrame, key: str) -> DataFrame:
-    """States before each command when every log is at most SHORT_LOG long:
-    each entity's transition vectors, in position order, are applied in one
-    ``aggregate`` pass."""
-    seq = cmds.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), F.col("_t").alias("t")))).alias("_seq"),
-        F.first("_s0").alias("_s0"))
-    init = F.struct(F.col("_s0").cast("int").alias("state"),
-                    F.array().cast("array<struct<_i:int,_before:int>>").alias("out"))
-
-    def step(acc: Column, x: Column) -> Column:
-        return F.struct(F.element_at(x["t"], acc["state"] + 1).cast("int").alias("state"),
-                        F.concat(acc["out"], F.array(F.struct(x["i"].cast("int").alias("_i"),
-                                                              acc["state"].alias("_before")))).alias("out"))
-
-    befores = seq.select(key, F.inline(F.aggregate("_seq", init, step)["out"]))
-    return cmds.join(befores, [key, "_i"])
+# Commands applied in one pass; longer logs are several such blocks.
+BLOCK = 64
 
 
 def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
@@ -105,23 +81,34 @@ def prefix_states(commands: DataFrame, key: str, start: Column) -> DataFrame:
     ``_s0`` (the entity's start state). Adds ``_i`` (1-based position in
     (issued_at, command_id) order) and ``_before`` (state before the command).
     """
-    cmds = _materialize(positions(commands, key))
-    longest = cmds.agg(F.max("_i")).first()[0] or 0
-    if longest <= SHORT_LOG:
-        return _fold_short_logs(cmds, key)
-    prefix = cmds.select(key, "_i", F.col("_t").alias("_p"))
-    reach = 1
-    while reach < longest:
-        earlier = prefix.select(key, (F.col("_i") + reach).alias("_i"), F.col("_p").alias("_q"))
-        # Apply the earlier block first, then this one: p'[s] = p[q[s]].
+    numbered = positions(commands, key).withColumn("_b", F.floor((F.col("_i") - 1) / BLOCK).cast("int"))
+    cmds = _materialize(numbered)
+    blocks = _materialize(cmds.groupBy(key, "_b").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_i").alias("i"), F.col("_t").alias("t")))).alias("_seq"),
+        F.first("_s0").alias("_s0")))
+    # What a whole block does to each state; then, by doubling, what all blocks up to it do.
+    identity = F.transform(F.element_at("_seq", 1)["t"], lambda _, s: s)
+    whole = F.aggregate("_seq", identity, lambda p, x: F.transform(p, lambda s: F.element_at(x["t"], s + 1)))
+    prefix = blocks.select(key, "_b", whole.alias("_p"))
+    count, reach = (blocks.agg(F.max("_b")).first()[0] or 0) + 1, 1
+    while reach < count:
+        earlier = prefix.select(key, (F.col("_b") + reach).alias("_b"), F.col("_p").alias("_q"))
         combined = F.when(F.col("_q").isNull(), F.col("_p")).otherwise(
             F.transform("_q", lambda s: F.element_at(F.col("_p"), s + 1)))
-        prefix = _materialize(prefix.join(earlier, [key, "_i"], "left").select(key, "_i", combined.alias("_p")))
+        prefix = _materialize(prefix.join(earlier, [key, "_b"], "left").select(key, "_b", combined.alias("_p")))
         reach *= 2
-    previous = prefix.select(key, (F.col("_i") + 1).alias("_i"), F.col("_p").alias("_prev"))
-    out = cmds.join(previous, [key, "_i"], "left")
-    before = F.coalesce(F.element_at(F.col("_prev"), F.col("_s0") + 1), F.col("_s0"))
-    return out.withColumn("_before", before).drop("_prev")
+    previous = prefix.select(key, (F.col("_b") + 1).alias("_b"), F.col("_p").alias("_prev"))
+    begun = blocks.join(previous, [key, "_b"], "left").withColumn(
+        "_begin", F.coalesce(F.element_at("_prev", F.col("_s0") + 1), F.col("_s0")).cast("int"))
+    init = F.struct(F.col("_begin").alias("state"), F.array().cast("array<struct<_i:int,_before:int>>").alias("out"))
+
+    def step(acc: Column, x: Column) -> Column:
+        return F.struct(F.element_at(x["t"], acc["state"] + 1).cast("int").alias("state"),
+                        F.concat(acc["out"], F.array(F.struct(x["i"].cast("int").alias("_i"),
+                                                              acc["state"].alias("_before")))).alias("out"))
+
+    befores = begun.select(key, F.inline(F.aggregate("_seq", init, step)["out"]))
+    return cmds.drop("_b").join(befores, [key, "_i"])
 
 
 def _index_of(status: Column, states: tuple[str, ...]) -> Column:
@@ -179,7 +166,7 @@ def _review_target(state: int, cmd: Column) -> Column:
 
 def review_log(items: DataFrame, commands: DataFrame, note_max_chars: int = 4000) -> DataFrame:
     """Every command with its outcome, for commands naming a stored review
-    (others are refused as 'unknown_entity', see ``orphan_refusals``)."""
+    (others are refused as unknown, see ``events.refusal_log``)."""
     n = len(REVIEW_STATES) + 1
     cmd, actor, res = F.col("command"), F.col("actor"), F.col("resolution")
     vector = []
@@ -247,12 +234,6 @@ def review_fold(items: DataFrame, commands: DataFrame, note_max_chars: int = 400
     return review_states(items, review_log(items, commands, note_max_chars))
 
 
-def orphan_refusals(commands: DataFrame, entities: DataFrame, key: str) -> DataFrame:
-    """Commands naming no stored entity: refused with reason 'unknown_entity'."""
-    return commands.join(entities.select(key), key, "left_anti").select(
-        key, "command_id", "command", "actor", "issued_at", F.lit("unknown_entity").alias("reason"))
-
-
 # -- remediation actions -------------------------------------------------------------------
 
 ACTION_STATES = config.ACTION_STATUSES  # proposed .. execution_unknown (+ any other)
@@ -339,7 +320,8 @@ def action_log(actions: DataFrame, commands: DataFrame) -> DataFrame:
     accepted = reason.isNull() & ~F.col("_noop")
     from_status = _name_of(status_before, ACTION_STATES, F.col("_stored"))
     return folded.select(
-        "action_id", "command_id", "command", "actor", "issued_at", "outcome", "evidence", "_i",
+        "action_id", "command_id", "command", "actor", "issued_at", F.col("reason").alias("given_reason"), "outcome",
+        "evidence", "_i",
         from_status.alias("from_status"),
         F.when(accepted, F.col("_target")).otherwise(from_status).alias("to_status"),
         accepted.alias("accepted"), F.col("_noop").alias("noop"), reason.alias("reason"),
@@ -387,18 +369,3 @@ def action_states(actions: DataFrame, log: DataFrame) -> DataFrame:
 def action_fold(actions: DataFrame, commands: DataFrame) -> DataFrame:
     """Action states after applying their commands in order."""
     return action_states(actions, action_log(actions, commands))
-
-
-def attempts_log(log: DataFrame) -> DataFrame:
-    """One attempt row per accepted claim, with the result that closed it."""
-    accepted = log.filter("accepted")
-    claims = accepted.filter(F.col("command") == "claim").select(
-        "action_id", F.col("_i").alias("_ci"), F.col("issued_at").alias("claimed_at"))
-    results = accepted.filter(F.col("command").isin("record_result", "reconcile")).select(
-        "action_id", F.col("_i").alias("_ri"), F.col("to_status").alias("result"))
-    # The result closing a claim is the first accepted result after it.
-    nxt = claims.join(results, "action_id").filter(F.col("_ri") > F.col("_ci")).groupBy("action_id", "_ci").agg(
-        F.min_by("result", "_ri").alias("result"))
-    w = Window.partitionBy("action_id").orderBy("_ci")
-    return claims.join(nxt, ["action_id", "_ci"], "left").select(
-        "action_id", F.row_number().over(w).alias("claim_number"), "claimed_at", "result")

@@ -159,7 +159,9 @@ def load_facts(validated: DataFrame, existing: DataFrame | None = None) -> DataF
 
     Later arrivals never change a fact, even with other values. Order ids
     already present in ``existing`` are skipped. Local amounts are exact
-    decimals: gross = quantity x unit price, net = gross - refund.
+    decimals: gross = quantity x unit price, net = gross - refund; both are
+    NULL where the gross exceeds 18 digits, so such an order is loaded and
+    counted but adds no money.
     """
     valid = validated.filter("is_valid")
     payload = F.struct(
@@ -167,7 +169,7 @@ def load_facts(validated: DataFrame, existing: DataFrame | None = None) -> DataF
         "currency", "refund_amount", "ingestion_id",
     )
     first = valid.groupBy("order_id").agg(F.min_by(payload, F.col("ingestion_id")).alias("f"))
-    gross = (F.col("f.quantity").cast("decimal(10,0)") * F.col("f.unit_price")).cast("decimal(18,4)")
+    gross = (F.col("f.quantity").cast("decimal(10,0)") * F.col("f.unit_price")).try_cast("decimal(18,4)")
     facts = first.select(
         "order_id",
         F.col("f.order_date").alias("order_date"),
@@ -180,7 +182,7 @@ def load_facts(validated: DataFrame, existing: DataFrame | None = None) -> DataF
         F.col("f.currency").alias("currency"),
         F.col("f.refund_amount").cast("decimal(18,4)").alias("refund_amount_local"),
         gross.alias("gross_amount_local"),
-        (gross - F.col("f.refund_amount")).cast("decimal(18,4)").alias("net_amount_local"),
+        (gross - F.col("f.refund_amount")).try_cast("decimal(18,4)").alias("net_amount_local"),
         F.col("f.ingestion_id").alias("source_ingestion_id"),
     )
     if existing is not None:
@@ -245,11 +247,26 @@ def resolve_customers(facts: DataFrame, landing: DataFrame) -> DataFrame:
     ).select("customer_id", F.col("region_id").cast("int").alias("region_id"), "first_seen_date", "orders_count")
 
 
+def merged_customers(stored: DataFrame | None, found: DataFrame) -> DataFrame:
+    """Newly resolved customers merged with their stored rows: the region
+    stays, the first-seen date only moves earlier, orders add up."""
+    if stored is None:
+        return found
+    old = stored.select("customer_id", F.col("region_id").alias("_region"), F.col("first_seen_date").alias("_first"),
+                        F.col("orders_count").alias("_orders"))
+    return found.join(old, "customer_id", "left").select(
+        "customer_id", F.coalesce("_region", "region_id").alias("region_id"),
+        F.least("first_seen_date", "_first").alias("first_seen_date"),
+        (F.col("orders_count") + F.coalesce("_orders", F.lit(0))).alias("orders_count"))
+
+
 def order_lineage(facts: DataFrame, validated: DataFrame, landing: DataFrame) -> DataFrame:
     """Every raw arrival behind each fact, valid or not, flagging the source."""
     arrivals = validated.select("ingestion_id", "order_id", "is_valid").join(
         landing.select("ingestion_id", "batch_id", "received_at"), "ingestion_id")
-    return arrivals.join(facts.select("order_id", "source_ingestion_id"), "order_id").select(
+    # Blank ids belong to no fact and would all meet in one task.
+    named = arrivals.filter(F.coalesce("order_id", F.lit("")) != "")
+    return named.join(facts.select("order_id", "source_ingestion_id"), "order_id").select(
         "order_id", "ingestion_id", "batch_id", "received_at", "is_valid",
         (F.col("ingestion_id") == F.col("source_ingestion_id")).alias("is_source"),
     )
@@ -320,7 +337,7 @@ def replay_dead_letters(landing: DataFrame, staging_status: DataFrame, codes: Da
     Outcomes: 'failed_again' (still invalid, with the new message);
     'duplicate' (valid, but its order already has a fact or an earlier
     replayed arrival of it succeeded); 'succeeded' (loads a new fact).
-    Originals are left untouched; the facts loaded are in ``replayed_facts``.
+    Originals are left untouched.
     """
     failed = staging_status.filter(F.col("processing_status") == "failed").select("ingestion_id").join(
         landing.select("ingestion_id", "batch_id", "source_payload"), "ingestion_id")

@@ -56,15 +56,8 @@ def pick_smallest(df: DataFrame, groups: list[str], k: DataFrame, id_col: str, s
     return whole.unionByName(part).drop("_h", "_b", "_mode", "_room")
 
 
-def _selected(facts: DataFrame, day: str, region_id: Column | None) -> Column:
-    cond = F.col("order_date") == F.lit(day).cast("date")
-    if region_id is not None:
-        cond = cond & (F.col("region_id") == region_id)
-    return cond
-
-
 def _recompute_local(df: DataFrame) -> DataFrame:
-    gross = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(18,4)")
+    gross = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).try_cast("decimal(18,4)")
     return df.withColumn("gross_amount_local", gross).withColumn(
         "net_amount_local", (F.col("gross_amount_local") - F.col("refund_amount_local")).cast("decimal(18,4)"))
 
@@ -203,5 +196,9 @@ def detector_backtest(rated: DataFrame, kpi_series: DataFrame, days: tuple[str,
         "calendar_date", "baseline_kind", "baseline")
     rows = day_kpi.join(baselines, "calendar_date").withColumn("eligible", W.eligible())
     scored = W.score(rows, ["kind", "strength"], settings=settings)
-    return scored.select("kind", "strength", F.col("calendar_date").alias("target_date"), "anomaly_score",
-                         "is_anomaly")
+    found = scored.select("kind", "strength", F.col("calendar_date").alias("target_date"), "anomaly_score", "is_anomaly")
+    # A day that a volume drop empties has no KPI row to score, but keeps its line in the report.
+    every = rated.sparkSession.range(1).select(F.explode(scen).alias("_sc"), F.lit(0).alias("_x")).select(
+        "_sc.kind", "_sc.strength", F.explode(F.array(*targets)).alias("target_date"))
+    return every.join(found, ["kind", "strength", "target_date"], "left").withColumn(
+        "is_anomaly", F.coalesce("is_anomaly", F.lit(False)))

@@ -25,7 +25,7 @@ from revenue_signals.operators import fx, kpi, orders
 from revenue_signals.sources import rates as R
 from revenue_signals.sources import store
 from revenue_signals.sources.codes import code_dimension
-from revenue_signals.sources.tables import read_table, spread
+from revenue_signals.sources.tables import read_table
 
 FACT_SCHEMA = ("order_id string, order_date date, customer_id string, region_id int, product_id int, "
                "channel_id int, quantity int, unit_price decimal(14,4), currency string, "
@@ -62,11 +62,16 @@ def _facts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def orders_ingestion(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
     """Land, type and validate payloads; load first-seen facts and customers;
-    attach same-day rates; settle staging; close one run per batch."""
+    attach same-day rates; settle staging; close one run per batch.
+
+    Only batches without a closed run are read, so a rerun does nothing and
+    purged staging rows stay purged."""
     session.configure(spark)
-    landing = read_table(spark, landed, "order_landing")
+    ledger = store.read_or_empty(spark, _path(warehouse, "run_ledger"), LEDGER_SCHEMA)
+    closed = ledger.filter((F.col("source") == "orders_ingestion") & F.col("batch_id").isNotNull()).select("batch_id").distinct()
+    landing = read_table(spark, landed, "order_landing").join(closed, "batch_id", "left_anti")
     codes = code_dimension(read_table(spark, landed, "code_lists"))
-    checked = orders.validate_orders(orders.typed_orders(spread(landing)), codes)
+    checked = orders.validate_orders(orders.typed_orders(landing), codes)
     checked = checked.checkpoint(eager=True)
     loaded = store.insert_if_absent(spark, _path(warehouse, "facts"),
                                     orders.load_facts(checked).select(*orders.FACT_COLUMNS), ["order_id"])
@@ -76,7 +81,9 @@ def orders_ingestion(spark: SparkSession, landed: str, warehouse: str, as_of: st
     store.insert_if_absent(spark, _path(warehouse, "staging"), staged, ["ingestion_id"])
     store.insert_if_absent(spark, _path(warehouse, "dead_letters"), orders.dead_letters(checked, landing),
                            ["ingestion_id"])
-    store.replace(spark, _path(warehouse, "customers"), orders.resolve_customers(facts, landing))
+    customers = _path(warehouse, "customers")
+    store.upsert(spark, customers, orders.merged_customers(store.read(spark, customers),
+                                                           orders.resolve_customers(loaded, landing)), ["customer_id"])
     rates = store.read_or_empty(spark, _path(warehouse, "rates"), RATE_SCHEMA)
     same_day = fx.attach_rates_same_day(loaded, rates).filter(F.col("exchange_rate_to_usd").isNotNull()).select(
         "order_id", F.col("order_date").alias("rate_date"), "exchange_rate_to_usd")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revenue_signals.operators import events as EV
 from revenue_signals.operators import actions as A
 from revenue_signals.operators import decide as D
 from revenue_signals.operators import delivery as DL
@@ -79,6 +80,38 @@ def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
     return orders.dead_letter_summary(Warehouse(spark, folder).validated)
 
 
+def quarantined_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected arrival with its untouched payload and all its failures."""
+    wh = Warehouse(spark, folder)
+    rejected = orders.dead_letters(wh.validated, wh.table("order_landing"))
+    return rejected.select("ingestion_id", "batch_id", "received_at", F.coalesce("order_id", F.lit("")).alias("order_id"),
+                           "source_payload", F.col("errors").alias("reasons"))
+
+
+def review_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted review transitions as an event log."""
+    return EV.review_events(Warehouse(spark, folder).review_log)
+
+
+def action_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The status changes of follow-up actions as an event log."""
+    wh = Warehouse(spark, folder)
+    return EV.action_events(wh.action_log, wh.recovered_actions)
+
+
+def action_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per execution attempt of a follow-up action."""
+    wh = Warehouse(spark, folder)
+    return EV.action_attempts(wh.table("remediation_actions"), wh.action_log, wh.recovered_actions)
+
+
+def refusal_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every refused review or action command with its reason."""
+    wh = Warehouse(spark, folder)
+    return EV.refusal_log(wh.table("review_items"), wh.table("review_commands"), wh.review_log,
+                          wh.table("remediation_actions"), wh.table("action_commands"), wh.action_log)
+
+
 def calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The business calendar with arrivals dated on each day."""
     wh = Warehouse(spark, folder)

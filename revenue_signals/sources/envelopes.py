@@ -42,10 +42,13 @@ def parse_feed_envelopes(envelopes: DataFrame) -> DataFrame:
     """One row per element of each good envelope (0-based index and compact
     JSON text), plus one row per bad envelope carrying its error."""
     checked = envelope_errors(envelopes)
+    # The parsed elements lose key order, repeated keys and number forms, so objects keep the text they came in.
+    texts = F.from_json("body", "orders array<string>")["orders"]
     good = checked.filter(F.col("error").isNull()).select(
-        "envelope_id", "fetched_at", F.posexplode("_orders").alias("element_index", "_e")).select(
+        "envelope_id", "fetched_at", texts.alias("_texts"), F.posexplode("_orders").alias("element_index", "_e")).select(
         "envelope_id", "fetched_at", F.col("element_index").cast("int").alias("element_index"),
-        F.to_json("_e").alias("payload"), F.lit(None).cast("string").alias("error"))
+        F.when(F.substring(F.to_json("_e"), 1, 1).isin("{", "["), F.get("_texts", F.col("element_index")))
+        .otherwise(F.to_json("_e")).alias("payload"), F.lit(None).cast("string").alias("error"))
     bad = checked.filter(F.col("error").isNotNull()).select(
         "envelope_id", "fetched_at", F.lit(None).cast("int").alias("element_index"),
         F.lit(None).cast("string").alias("payload"), "error")

@@ -61,16 +61,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over at least as many partitions as the cluster has
-    cores before CPU-heavy row work (JSON parsing).
-
-    A few large landed files can arrive as fewer input splits than cores;
-    at scale the splits far outnumber the cores and this is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -30,7 +30,7 @@ def test_daily_run_is_idempotent(spark, data_root):
     assert rows(decisions.collect()) == rows(wh.decisions.select(*D.DECISION_COLUMNS).collect())
 
     again = jobs.orders_ingestion(spark, landed, warehouse, AS_OF)
-    assert again.agg(F.sum("records_accepted")).first()[0] == 0
+    assert again.count() == 0  # every batch has a closed run
     jobs.fx_rate_sync(spark, landed, warehouse, AS_OF)
     jobs.kpi_refresh(spark, warehouse, AS_OF)
     jobs.anomaly_detection(spark, warehouse, AS_OF, mode="incremental")
@@ -72,3 +72,22 @@ def test_purge_keeps_recent_and_failed_rows(spark, data_root):
     assert after.count() == before.count() - sum(r.purged for r in report.values())
     assert after.filter("processing_status = 'failed'").count() == before.filter("processing_status = 'failed'").count()
     assert report["failed"].purged == 0
+
+
+def test_two_landings_keep_all_customers_and_purged_rows_stay_away(spark, data_root):
+    landing = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_landing.parquet"))
+    batches = [r.batch_id for r in landing.select("batch_id").distinct().orderBy("batch_id").collect()]
+    warehouse, folders = tempfile.mkdtemp(prefix="warehouse-two-"), []
+    for part in (batches[::2], batches[1::2]):
+        folders.append(tempfile.mkdtemp(prefix="landed-"))
+        landing.filter(F.col("batch_id").isin(part)).write.parquet(f"{folders[-1]}/order_landing.parquet")
+        os.symlink(os.path.join(data_root, "sf0.001", "code_lists.parquet"), f"{folders[-1]}/code_lists.parquet")
+        jobs.orders_ingestion(spark, folders[-1], warehouse, AS_OF)
+    facts = store.read(spark, f"{warehouse}/facts")
+    customers = store.read(spark, f"{warehouse}/customers")
+    want = facts.groupBy("customer_id").agg(F.min("order_date").alias("d"), F.count("*").alias("n"))
+    assert rows(customers.select("customer_id", "first_seen_date", "orders_count").collect()) == rows(want.collect())
+    jobs.purge_staging(spark, warehouse, AS_OF)
+    kept = store.read(spark, f"{warehouse}/staging").count()
+    jobs.orders_ingestion(spark, folders[0], warehouse, AS_OF)
+    assert store.read(spark, f"{warehouse}/staging").count() == kept

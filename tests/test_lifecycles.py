@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from revenue_signals.operators import delivery as DL
+from revenue_signals.operators import events as EV
 from revenue_signals.operators import lifecycle as L
 
 T = dt.datetime(2026, 7, 1, 9, 0, 0)
@@ -89,8 +90,13 @@ def test_action_transitions_and_retry_budget(spark):
     assert (out[3].status, out[3].accepted_commands, out[3].refused_commands) == ("executed", 1, 1)
     assert out[3].successes == 0  # settled by reconciliation, not by an executor result
     assert (out[4].status, out[4].refused_commands) == ("proposed", 2)
-    attempts = L.attempts_log(L.action_log(actions, cmds)).filter("action_id = 1").orderBy("claim_number").collect()
-    assert [(r.claim_number, r.result) for r in attempts] == [(1, "failed"), (2, "executed")]
+    log = L.action_log(actions, cmds)
+    nothing = spark.createDataFrame([], "action_id bigint, previous_status string, new_status string, recovered_at timestamp")
+    attempts = EV.action_attempts(actions, log, nothing).filter("action_id = 1").orderBy("attempt_number").collect()
+    assert [(r.attempt_number, r.outcome) for r in attempts] == [(1, "retryable_failure"), (2, "success")]
+    events = EV.action_events(log, nothing).filter("action_id = 1").orderBy("event_number").collect()
+    assert [r.event_number for r in events] == [1, 2, 3, 4, 5]
+    assert all(a.to_status == b.from_status for a, b in zip(events, events[1:]))
 
 
 def test_long_command_log_matches_step_by_step(spark):
