@@ -99,13 +99,14 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
                     yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), pa.array((at - starts[owner]).astype(np.int32)), pa.array(whole[at].view(np.int64))], ["id", "first", "content"])
 
     indexed = stored(texts.mapInArrow(blocks, f"id {kind}, first int, last int, anchor long, content long"))
-    known = indexed.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("content") != F.max("content")).alias("differs")).where("low < high").select("anchor", "differs")
+    # The summaries are stored before each join: only then can Spark split a join whose key a very common passage fills.
+    known = stored(indexed.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("content") != F.max("content")).alias("differs")).where("low < high").select("anchor", "differs"))
     shared = stored(indexed.join(known, "anchor"))
-    earliest = shared.groupBy("anchor", "content").agg(F.min("id").alias("source"))
+    earliest = stored(shared.groupBy("anchor", "content").agg(F.min("id").alias("source")))
     judged = stored(shared.join(earliest, ["anchor", "content"]).select("id", "first", "last", "differs", (F.col("id") > F.col("source")).alias("repeat")))
     edges = judged.where("differs and not repeat").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
     looked = stored(texts.join(edges, "id").mapInArrow(windows, f"id {kind}, first int, content long"))
-    sources = looked.groupBy("content").agg(F.min("id").alias("source"), F.max("id").alias("high")).where("source < high").select("content", "source")
+    sources = stored(looked.groupBy("content").agg(F.min("id").alias("source"), F.max("id").alias("high")).where("source < high").select("content", "source"))
     single = looked.join(sources, "content").where("id > source").select("id", "first", F.col("first").alias("last"))
     spans = judged.where("repeat").select("id", "first", "last").union(single)
     return spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")).withColumnRenamed("id", key)
