@@ -154,7 +154,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     rows = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id is not null")
-    parts = 2 * parts_for(docs.sparkSession)
+    # Few large tasks: each tokenises a distinct word once.
+    tasks = max(1, parts_for(docs.sparkSession) // 2)
+    parts = 2 * tasks
     dealt = rows.withColumn("shard", range_part(rows, "id", parts).cast("int"))
 
     def build(shard: int, ids: list[int], tokens: list[np.ndarray]) -> pa.RecordBatch:
@@ -182,7 +184,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id"
         if ids:
             yield build(current, ids, tokens)
 
-    ordered = dealt.repartition(parts_for(docs.sparkSession), "shard").sortWithinPartitions("shard", "id", "text")
+    ordered = dealt.repartition(tasks, "shard").sortWithinPartitions("shard", "id", "text")
     ordered.mapInArrow(write, "shard int, tokens long, width int, low long, high long, keys binary, index binary, payload binary").write.option("compression", "zstd").parquet(path)
 
 
