@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
@@ -11,18 +11,33 @@ from .storage import stored
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is the smallest node reachable.
 
-    Every node takes the smallest label among its neighbours, then its
-    label's own label, until nothing changes; the second step halves long
-    chains, so the number of passes grows with the logarithm of the longest
-    path. Links that hold a null, or a node with itself, join nothing.
+    In each round every node moves to the first of its neighbours and
+    itself in a random order, and on to where that one moves; links are then
+    drawn between the places reached, and those within one place go. A
+    component shrinks by a constant factor in each round, a star to a single
+    place in the first, so later rounds are small. Links that hold a null, or
+    a node with itself, join nothing.
     """
-    ends = stored(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
-    labels = stored(ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")).select("node", F.least("node", "near").alias("component")))
-    while True:
-        near = ends.join(labels.select(F.col("node").alias("b"), F.col("component")), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "near").alias("next"))
-        roots = lower.select(F.col("node").alias("next"), F.col("next").alias("root"))
-        moved = stored(lower.join(roots, "next").select("node", F.col("root").alias("component"), (F.col("root") != F.col("component")).alias("changed")))
-        labels = moved.select("node", "component")
-        if moved.where("changed").isEmpty():
-            return labels
+    edges = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct())
+    places, turn = None, 0
+    while not edges.isEmpty():
+        turn += 1
+
+        def ranked(name: str, turn: int = turn) -> Column:
+            return F.struct(F.xxhash64(name, F.lit(turn)).alias("o"), F.col(name).alias("id"))
+
+        ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
+        first = stored(ends.groupBy("node").agg(F.min(ranked("other")).alias("near")).select("node", F.least(ranked("node"), "near")["id"].alias("via")))
+        moved = stored(first.join(first.select(F.col("node").alias("via"), F.col("via").alias("place")), "via").select("node", "place"))
+        if places is None:
+            places = moved
+        else:
+            onward = moved.select(F.col("node").alias("place"), F.col("place").alias("next"))
+            places = stored(places.join(onward, "place", "left").select("node", F.coalesce("next", "place").alias("place")))
+        a, b = (moved.select(F.col("node").alias(x), F.col("place").alias(f"to_{x}")) for x in "ab")
+        drawn = edges.join(a, "a").join(b, "b").where("to_a <> to_b")
+        edges = stored(drawn.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct())
+    if places is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    smallest = places.groupBy("place").agg(F.min("node").alias("component"))
+    return places.join(smallest, "place").select("node", "component")
