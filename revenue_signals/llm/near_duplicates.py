@@ -8,10 +8,13 @@ number and the attempt, so that two sets borrow alike (optimal
 densification). Bins are read in bands; documents that agree in a whole
 band share a bucket.
 
-Within a bucket, members are compared with at most three centres, never all
-with all, so the number of candidate pairs is linear in the bucket; which
-members become centres changes between buckets. Candidates are confirmed on
-their full sets. Documents with equal sets are one node from the start.
+Within a bucket, members are first compared with at most three centres;
+which members become centres changes between buckets. That links most of a
+large group at a cost linear in its size. Members that are still outside
+their bucket's largest component are then compared with all members of other
+components, so no pair that could join two components is left out.
+Candidates are confirmed on their full sets. Documents with equal sets are
+one node from the start.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -30,6 +33,7 @@ from .words import hashes, mixed, runs, slices, split, whole
 
 SHINGLE_WORDS, BANDS, ROWS, PERCENT = 5, 64, 6, 75
 _CENTRES, _ORDERS = 3, 2
+_BLOCK = 1_000
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -94,16 +98,46 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, n long, same binary, buckets array<long>")
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes to compare, a < b: each member of a bucket with up to three of its members."""
-    members = nodes.select("id", F.explode("buckets").alias("bucket"))
+def _shared(nodes: DataFrame) -> DataFrame:
+    """The members (id, n) of each bucket that has several, with the bucket's size and up to three of its members as centres."""
+    members = nodes.select("id", "n", F.explode("buckets").alias("bucket"))
     order = F.xxhash64("id", F.pmod("bucket", F.lit(_ORDERS)))
     turn = F.pmod(order, F.lit(_CENTRES))
-    centres = members.groupBy("bucket").agg(F.count("*").alias("size"), *[F.min(F.when(turn == i, F.struct(order.alias("o"), "id"))).alias(f"c{i}") for i in range(_CENTRES)]).where("size > 1").select("bucket", F.array(*[f"c{i}.id" for i in range(_CENTRES)]).alias("centres"))
-    pairs = members.join(centres, "bucket").select("id", F.explode(F.filter("centres", lambda c: c != F.col("id"))).alias("c"))
+    centres = members.groupBy("bucket").agg(F.count("*").alias("size"), *[F.min(F.when(turn == i, F.struct(order.alias("o"), "id"))).alias(f"c{i}") for i in range(_CENTRES)]).where("size > 1").select("bucket", "size", F.array(*[f"c{i}.id" for i in range(_CENTRES)]).alias("centres"))
+    return members.join(centres, "bucket")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes to compare first, a < b: each member of a bucket with its centres."""
+    pairs = shared.select("id", F.explode(F.filter("centres", lambda c: c != F.col("id"))).alias("c"))
     return pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")).distinct()
 
 
+def _apart(shared: DataFrame, labels: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """All other pairs (a, b), a < b, that share a bucket but no component, unless their sets' sizes alone rule a link out.
+
+    At least one of such a pair is outside the bucket's largest component.
+    These outsiders meet the bucket's members in blocks, so a large bucket is
+    the work of many tasks.
+    """
+    placed = shared.where("size > 2").join(labels.withColumnRenamed("node", "id"), "id", "left").select("bucket", "id", "n", F.coalesce("component", "id").alias("place"))
+    places = placed.groupBy("bucket", "place").agg(F.count("*").alias("held"))
+    open_ = places.groupBy("bucket").agg(F.count("*").alias("places"), F.sum("held").alias("size"), F.max(F.struct("held", "place")).alias("main")).where("places > 1")
+    open_ = open_.select("bucket", F.col("main.place").alias("main"), F.ceil((F.col("size") - F.col("main.held")) / _BLOCK).cast("int").alias("rows"), F.ceil(F.col("size") / _BLOCK).cast("int").alias("columns"))
+    members = placed.join(open_, "bucket")
+
+    def numbers(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    outside = members.where("place <> main").select("bucket", dealt("rows").alias("row"), numbers("columns").alias("column"), F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("place").alias("x_place"))
+    every = members.select("bucket", numbers("rows").alias("row"), dealt("columns").alias("column"), "id", "n", "place", (F.col("place") == F.col("main")).alias("inside"))
+    met = outside.join(every, ["bucket", "row", "column"]).where("x_place <> place and (inside or x < id)").where(100 * F.least("n", "x_n") >= percent * F.greatest("n", "x_n"))
+    return met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets share enough members."""
 
@@ -153,10 +187,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     sketches = stored(_sketches(texts, width, bands, rows))
     first = sketches.where("id is not null and same is not null").groupBy("same").agg(F.min("id").alias("first"))
     nodes = sketches.join(first.withColumnRenamed("first", "id"), ["same", "id"], "left_semi")
-    pairs = stored(_candidates(nodes))
-    links = _confirmed(texts.where("id is not null"), pairs, width, percent)
+    shared = stored(_shared(nodes))
+    pairs = stored(_candidates(shared))
+    keyed = texts.where("id is not null")
+    links = _confirmed(keyed, pairs, width, percent)
     equal = sketches.select("id", "same").join(first, "same").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-    labels = components(links.union(equal))
-    found = sketches.select("id", "n").join(labels.withColumnRenamed("node", "id"), "id", "left")
-    component = F.coalesce("component", "id")
+    labels = stored(components(links.union(equal)))
+    further = _confirmed(keyed, stored(_apart(shared, labels, pairs, percent)), width, percent)
+    a, b = (labels.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab")
+    joined = components(further.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("at_a", "a").alias("a"), F.coalesce("at_b", "b").alias("b")))
+    found = sketches.select("id", "n").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("place", F.coalesce("component", "id"))
+    found = found.join(joined.select(F.col("node").alias("place"), F.col("component").alias("onward")), "place", "left")
+    component = F.coalesce("onward", "place")
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

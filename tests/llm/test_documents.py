@@ -59,6 +59,28 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_unevenly_edited_copies_link_as_all_pairs_do(spark):
+    rng = random.Random(7)
+    text = [f"w{i}" for i in range(400)]
+    copies = []
+    for i in range(500):  # made-up copies of one text, from lightly to heavily edited
+        w = list(text)
+        for k in rng.sample(range(400), rng.randint(2, 26)):
+            w[k] = f"x{i}_{k}"
+        copies.append(w)
+    sets = [{tuple(w[k : k + 5]) for k in range(396)} for w in copies]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            both = len(x & sets[b])
+            if group[a] != group[b] and 100 * both >= 75 * (len(x) + len(sets[b]) - both):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert 50 < sum(g == max(set(group), key=group.count) for g in group) < 450
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(copies)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(df).collect()} == dict(enumerate(group))
+
+
 def test_repeats_equal_every_window_looked_up(docs, nothing):
     rows, seen, want = made_up(), {}, {}
     for i, text, *_ in rows:
