@@ -29,6 +29,8 @@ INVISIBLE = set("head script style template noscript title iframe object svg mat
 RAW = set("script style textarea title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = PARAGRAPHS | set("html body div section article aside header footer nav main address li dt dd tr caption form fieldset legend figcaption details summary thead tbody tfoot center".split())
+#: What may stand in a head; anything else, and any text, ends it.
+HEAD = set("title meta link base basefont bgsound style script noscript noframes template".split())
 #: An opening tag closes these open elements, up to the nearest of the elements in the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -75,6 +77,8 @@ def parse(page: str) -> Node:
                 raw = None
             continue
         if token[0] != "<" or len(token) == 1:
+            if open_[-1].tag == "head" and not token.isspace():
+                open_.pop()
             open_[-1].children.append(html.unescape(token))
             continue
         named = _NAME.match(token)
@@ -88,6 +92,8 @@ def parse(page: str) -> Node:
             continue
         if tag == "html":
             continue
+        if open_[-1].tag == "head" and tag not in HEAD:
+            open_.pop()
         closed, within = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "table"}) if tag in BLOCKS else (set(), set()))
         for depth in range(len(open_) - 1, 0, -1):
             if open_[depth].tag in within:

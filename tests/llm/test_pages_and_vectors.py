@@ -38,6 +38,11 @@ def test_layout_of_a_page():
     assert render.rendered(PAGE) == TEXT
 
 
+def test_content_ends_an_open_head():
+    assert render.rendered("<head><title>T</title>\n<p>Hello") == "Hello"
+    assert render.rendered("<html><head><meta charset=utf-8><style>p {}</style> Hello <b>you</b>") == "Hello you"
+
+
 def test_any_string_renders(spark):
     odd = [None, "", "<", "<a", "</", "</p></p>", "<table><td>x", "<div>" * 3000 + "x", "a<b>c</i>d", "<!-- x", "<p x=\'>\'>y"]
     rows = render.with_text(spark.createDataFrame([(x,) for x in odd], "html string")).collect()
