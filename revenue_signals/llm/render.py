@@ -25,10 +25,12 @@ _NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = set("head script style template noscript title iframe object svg math canvas audio video select datalist textarea".split())
+INVISIBLE = set("head script style template noscript title iframe object canvas audio video datalist".split())
+#: Inside a drawing or formula, these describe it and aren't shown.
+DESCRIPTIONS = set("desc defs metadata symbol annotation annotation-xml".split())
 RAW = set("script style textarea title".split())
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
-BLOCKS = PARAGRAPHS | set("html body div section article aside header footer nav main address li dt dd tr caption form fieldset legend figcaption details summary thead tbody tfoot center".split())
+BLOCKS = PARAGRAPHS | set("html body div section article aside header footer nav main address li dt dd tr caption form fieldset legend figcaption details summary thead tbody tfoot center option optgroup".split())
 #: What may stand in a head; anything else, and any text, ends it.
 HEAD = set("title meta link base basefont bgsound style script noscript noframes template".split())
 #: An opening tag closes these open elements, up to the nearest of the elements in the second set.
@@ -36,8 +38,15 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}), "thead": ({"tbody", "tr", "td", "th"}, {"table"}), "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "body": ({"head"}, {"html"}), "option": ({"option"}, {"select"}),
+    "body": ({"head"}, {"html"}), "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
 }
+#: A part of a table stands directly in one of these, whatever is open inside them.
+PLACES = {tag: {"table"} for tag in ("caption", "colgroup", "thead", "tbody", "tfoot")} | {
+    "col": {"table", "colgroup"}, "tr": {"table", "thead", "tbody", "tfoot"},
+    "td": {"table", "thead", "tbody", "tfoot", "tr"}, "th": {"table", "thead", "tbody", "tfoot", "tr"},
+}
+#: Between a table's cells only these stay where they are; other content moves before the table.
+UNSEEN = set("style script template input form".split())
 
 
 @dataclass
@@ -66,6 +75,19 @@ class Node:
         return self.attribute("hidden") is None and not re.search(r"display:none|visibility:hidden", style) and (self.tag != "input")
 
 
+def _add(open_: list[Node], child: Node | str) -> None:
+    """Put a child into the last open element, or before the table if it has no place between the table's cells."""
+    if open_[-1].tag == "colgroup" and not (child.isspace() if isinstance(child, str) else child.tag in ("col", "template")):
+        open_.pop()
+    at = open_[-1]
+    if at.tag in PLACES["td"] and not (child.isspace() if isinstance(child, str) else child.tag in PLACES or child.tag in UNSEEN):
+        table = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == "table"), 0)
+        if table:
+            open_[table - 1].children.insert(-1, child)  # an open element is its parent's last child
+            return
+    at.children.append(child)
+
+
 def parse(page: str) -> Node:
     """The page's tree. Any text gives one: stray end tags are ignored, open elements end where their parent does."""
     root = Node("html")
@@ -75,19 +97,24 @@ def parse(page: str) -> Node:
             if token[:2] == "</" and token[2 : 2 + len(raw)].lower() == raw:
                 open_.pop()
                 raw = None
+            elif raw == "textarea":
+                open_[-1].children.append(html.unescape(token))
             continue
         if token[0] != "<" or len(token) == 1:
             if open_[-1].tag == "head" and not token.isspace():
                 open_.pop()
-            open_[-1].children.append(html.unescape(token))
+            _add(open_, html.unescape(token))
             continue
         named = _NAME.match(token)
         if not named:
             continue
         tag = named[1].lower()
         if token[1] == "/":
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
-            if depth:
+            outer = {"table"} if tag in PLACES else {"table", "caption", "td", "th"}  # nothing around these ends inside them
+            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag or open_[i].tag in outer), 0)
+            if depth and open_[depth].tag == tag:
+                del open_[depth:]
+            elif tag == "table" and (depth := next((i for i in range(depth, 0, -1) if open_[i].tag == tag), 0)):
                 del open_[depth:]
             continue
         if tag == "html":
@@ -102,9 +129,23 @@ def parse(page: str) -> Node:
                 del open_[depth:]
         if tag in ("li", "dt", "dd", "td", "th") and open_[-1].tag == "p":
             open_.pop()
+        in_table = any(n.tag == "table" for n in open_)
+        if tag in PLACES and in_table:
+            while open_[-1].tag not in PLACES[tag]:
+                open_.pop()
+            if tag in ("td", "th") and open_[-1].tag != "tr":
+                row = Node("tr")
+                open_[-1].children.append(row)
+                open_.append(row)
+        elif tag == "table" and in_table and open_[-1].tag in PLACES["td"]:  # a table between cells ends the one around it
+            while open_.pop().tag != "table":
+                pass
+        between = open_[-1].tag in PLACES["td"]
         node = Node(tag, token[named.end() : -1].rstrip("/"))
-        open_[-1].children.append(node)
-        if tag not in EMPTY and token[-2] != "/":
+        if tag in DESCRIPTIONS and any(n.tag in ("svg", "math") for n in open_):
+            node.attributes = " hidden"
+        _add(open_, node)
+        if tag not in EMPTY and token[-2] != "/" and not (tag == "form" and between):
             open_.append(node)
             raw = tag if tag in RAW else None
     return root
@@ -213,8 +254,6 @@ def _lay(node: Node, page: _Page, depth: int) -> None:
             if tag == "table":
                 captions = [c for c in child.children if isinstance(c, Node) and c.tag == "caption" and c.visible]
                 lines = [x for c in captions for x in _lines(c, depth + 1)] + _table(child, depth)
-                loose = Node("div", "", [c for c in child.children if isinstance(c, str) or c.tag not in ("caption", "tr", "thead", "tbody", "tfoot", "colgroup")])
-                lines = _lines(loose, depth + 1) + lines
             elif tag == "pre":
                 lines = "".join(_texts(child)).strip("\n").expandtabs().split("\n")
             elif tag == "hr":

@@ -43,6 +43,20 @@ def test_content_ends_an_open_head():
     assert render.rendered("<html><head><meta charset=utf-8><style>p {}</style> Hello <b>you</b>") == "Hello you"
 
 
+def test_all_visible_text_of_tables_and_controls():
+    shown = {
+        "<table><tr><form><td>x</td></form><td>y</td></tr></table>": "x  y",
+        "<form><table><tr><td>x</td></form><td>y</table>z</form>": "x  y\n\nz",
+        "<table><tbody><td>x<td>y<tr><td>z</table>": "x  y\nz",
+        "<table><tr>one <b>two</b><td>x</table>": "one two\n\nx",
+        "<table><tr><i>a<td>x</table>": "a\n\nx",
+        "<table><caption>c<colgroup><col><tr><td>x<table><td>in</table>y</table>z": "c\nx\n\nin\n\ny\n\nz",
+        "<svg><title>no</title><desc>no</desc><text>a</text></svg> <math><mi>b</mi></math> <textarea>c &lt; <d></textarea>": "a b c < <d>",
+        "<select><option>a<option>b</select>": "a\nb",
+    }
+    assert {page: render.rendered(page) for page in shown} == shown
+
+
 def test_any_string_renders(spark):
     odd = [None, "", "<", "<a", "</", "</p></p>", "<table><td>x", "<div>" * 3000 + "x", "a<b>c</i>d", "<!-- x", "<p x=\'>\'>y"]
     rows = render.with_text(spark.createDataFrame([(x,) for x in odd], "html string")).collect()
