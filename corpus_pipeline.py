@@ -16,9 +16,8 @@ from revenue_signals.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is recognisable: those without a letter."""
-    found = language.with_language(docs, language.learn(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    """Drop documents in which no language is recognisable; without any labels to learn from, only those without a letter."""
+    return language.recognised(docs, language.learn(docs))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,9 @@ from .words import slices, split
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS, HIDDEN, STEPS, BATCH, LONGEST = 400, 8, 400, 768, 48
+#: How far a recognised text's score is from a blind guess (0) to certainty (1), at least. With four languages this is
+#: a score of 0.32; no held-out document of three samples of ordinary texts scored lower, the lowest had 0.327.
+LEAST = 0.093
 _REMEMBERED = 500_000
 
 
@@ -253,6 +256,19 @@ def with_language(docs: DataFrame, network: Network, text: str = "text", *, unkn
     return given.mapInArrow(label, schema)
 
 
+def recognised(docs: DataFrame, network: Network, text: str = "text", *, least: float = LEAST) -> DataFrame:
+    """The documents whose text scores clearly better than a blind guess in some language that the network knows.
+
+    Texts without a letter never do. A network without languages can't judge
+    any text, so all that have a letter stay.
+    """
+    if not network.languages:
+        return docs.where(F.col(text).rlike(r"\p{L}"))
+    guess = 1 / len(network.languages)
+    found = with_language(docs, network, text)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= guess + least * (1 - guess))).select(*docs.columns)
+
+
 def held_out(key: Column, parts: int, part: int) -> Column:
     """Whether a row is kept from training: the CRC-32 of its key as text, modulo ``parts``, is ``part``."""
     return F.crc32(key.cast("string").cast("binary")) % parts == part

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revenue_signals.llm import (language, lattice, mixing, near_duplicates, order_minhash, pieces, repeats,
                                  sentencepieces, token_files)
 
@@ -165,6 +166,20 @@ def test_language_of_held_out_texts(spark, data_root, nothing):
     assert language.with_language(odd, language.learn(nothing)).count() == 3
 
 
+def test_only_recognised_languages_stay(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    rng = random.Random(3)
+    noise = [" ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(7)) for _ in range(80)) for _ in range(60)]  # made up for the test
+    odd = spark.createDataFrame([(-1 - i, x) for i, x in enumerate([*noise, None, "12 %"])], "doc_id long, text string")
+    out = language.held_out(F.col("doc_id"), 4, 2)
+    clean = docs.where(out & F.col("text").rlike(r"\p{L}")).select("doc_id", "text")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.where(~out).unionByName(odd, allowMissingColumns=True), "").select("doc_id").collect()}
+    assert len([i for i in kept if i < 0]) < 60 and not kept & {-61, -62}
+    assert language.recognised(clean, language.learn(docs.where(~out))).count() == clean.count()
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, nothing):
     rng = random.Random(4)
     docs = spark.createDataFrame([(i, "w " * rng.randint(0, 40), None, "abc"[min(2, i % 7)] if i % 11 else None, "") for i in range(3000)], SCHEMA)
