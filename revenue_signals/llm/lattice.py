@@ -12,7 +12,7 @@ A document's probability is the product of its words' and of one end symbol.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import exp, log
 
@@ -26,7 +26,7 @@ from .pieces import Vocabulary
 from .storage import stored
 from .words import slices, split
 
-SAMPLE_WORDS, ROUNDS, PRIOR = 60_000, 4, 1_000.0
+ROUNDS, PRIOR = 4, 1_000.0
 _BLOCK_BYTES = 24 << 20
 _LN10 = log(10)
 
@@ -69,7 +69,7 @@ class Lattice:
             yield forward[-1] + self.end
             before = word
 
-    def uses(self, words: list[str]) -> tuple[np.ndarray, float]:
+    def uses(self, words: Iterable[str]) -> tuple[np.ndarray, float]:
         """How often each piece, and bytes, are expected to be used in these words."""
         pieces, spelt, known = [0.0] * len(self.weights), 0.0, self.vocabulary.endings().get
         for word in words:
@@ -93,17 +93,13 @@ class Lattice:
         return np.array(pieces), spelt
 
 
-def fit(vocabulary: Vocabulary, words: list[str], *, rounds: int = ROUNDS, prior: float = PRIOR) -> Lattice:
-    """Learn from distinct words how often a new word uses each piece.
-
-    The vocabulary's own probabilities count as ``prior`` further uses, so
-    pieces that the words never need keep a chance.
-    """
+def _learnt(vocabulary: Vocabulary, size: int, uses: Callable[[Lattice], tuple[np.ndarray, float]], rounds: int, prior: float) -> Lattice:
+    """Expectation maximisation over ``size`` words, given how often a lattice is expected to use each piece in them."""
     own = np.zeros(len(vocabulary.weights))
     ids = list(vocabulary.ids.values())
     own[ids] = np.exp(vocabulary.weights[ids])
     own /= own.sum()
-    ends = len(words) + 1
+    ends = size + 1
 
     def lattice(pieces: np.ndarray, spelt: float) -> Lattice:
         used, spelt = pieces + prior * own, spelt + prior / 1000
@@ -111,12 +107,42 @@ def fit(vocabulary: Vocabulary, words: list[str], *, rounds: int = ROUNDS, prior
         return Lattice(vocabulary, np.log(np.maximum(used, 1e-300) / total).tolist(), log(spelt / total / 256), log(ends / total))
 
     out = lattice(np.zeros(len(own)), 0.0)
-    for _ in range(rounds if words else 0):
-        out = lattice(*out.uses(words))
+    for _ in range(rounds if size else 0):
+        out = lattice(*uses(out))
     return out
 
 
-def scored(docs: DataFrame, vocabulary: Vocabulary, kept_out: Column, key: str = "doc_id", text: str = "text", *, sample_words: int = SAMPLE_WORDS) -> DataFrame:
+def fit(vocabulary: Vocabulary, words: list[str], *, rounds: int = ROUNDS, prior: float = PRIOR) -> Lattice:
+    """Learn from distinct words how often a new word uses each piece.
+
+    The vocabulary's own probabilities count as ``prior`` further uses, so
+    pieces that the words never need keep a chance.
+    """
+    return _learnt(vocabulary, len(words), lambda model: model.uses(words), rounds, prior)
+
+
+def fit_table(vocabulary: Vocabulary, words: DataFrame, size: int, *, rounds: int = ROUNDS, prior: float = PRIOR) -> Lattice:
+    """As ``fit``, from a table's column ``word`` with ``size`` distinct words.
+
+    Tasks add up the expected uses in their words; only one sum for each
+    piece reaches Spark's driver.
+    """
+
+    def uses(model: Lattice) -> tuple[np.ndarray, float]:
+        def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces, spelt = model.uses(word for batch in batches for word in batch.column("word").to_pylist())
+            used = np.flatnonzero(pieces)
+            yield pa.RecordBatch.from_arrays([pa.array([*used, -1], pa.int32()), pa.array([*pieces[used], spelt], pa.float64())], ["piece", "uses"])
+
+        sums = words.select("word").mapInArrow(expected, "piece int, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+        pieces = np.zeros(len(model.weights) + 1)  # the last place, -1, is for bytes
+        pieces[sums["piece"].to_numpy()] = sums["uses"].to_numpy()
+        return pieces[:-1], float(pieces[-1])
+
+    return _learnt(vocabulary, size, uses, rounds, prior)
+
+
+def scored(docs: DataFrame, vocabulary: Vocabulary, kept_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model learnt from the rows where ``kept_out`` is false.
 
     One row per document: key, held_out, n_tokens (words and the end),
@@ -125,8 +151,8 @@ def scored(docs: DataFrame, vocabulary: Vocabulary, kept_out: Column, key: str =
     the lattice). A-Z count as lower case. A null text is scored as an empty
     one. Rows with a null key are scored like others.
 
-    Word counts cover all training documents. Piece probabilities are fitted
-    on about ``sample_words`` distinct training words at most.
+    Word counts cover all training documents, and piece probabilities are
+    fitted on all their distinct words.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(kept_out, F.lit(False)).alias("out"))
@@ -150,8 +176,7 @@ def scored(docs: DataFrame, vocabulary: Vocabulary, kept_out: Column, key: str =
     known = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct"), times(1).alias("once"), times(2).alias("twice")).first()
     trained = size.trained or 0
     total, distinct = known.tokens + trained, known.distinct + (trained > 0)
-    drawn = counted.where("n > 0").where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(min(1.0, sample_words / max(known.distinct, 1)) * (1 << 30)))
-    model = fit(vocabulary, sorted(r.word for r in drawn.select("word").collect()))
+    model = fit_table(vocabulary, counted.where("n > 0").repartition("word"), known.distinct)
     discount = known.once / (known.once + 2 * known.twice) if known.twice else 0.5
     new = discount * distinct / total if total else 1.0  # the chance that a token is a new word
 

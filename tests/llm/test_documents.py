@@ -155,6 +155,14 @@ def test_lattice_sums_all_segmentations_and_counts_training_words(docs, nothing)
     assert lattice.scored(nothing, vocabulary, F.lit(False)).count() == 0
 
 
+def test_pieces_are_fitted_on_every_word_of_a_table(spark):
+    vocabulary, rng = pieces.load(pieces.model_path()), random.Random(6)
+    distinct = sorted({"".join(rng.choice("abdeiklmnorstu\u6f22") for _ in range(rng.randint(1, 7))) for _ in range(3000)})
+    table = spark.createDataFrame([(w,) for w in distinct], "word string").repartition(3)
+    spread, alone = lattice.fit_table(vocabulary, table, len(distinct), rounds=2), lattice.fit(vocabulary, distinct, rounds=2)
+    assert np.allclose(spread.weights, alone.weights) and (spread.byte, spread.end) == pytest.approx((alone.byte, alone.end))
+
+
 def test_language_of_held_out_texts(spark, data_root, nothing):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     out = language.held_out(F.col("doc_id"), 4, 2)
