@@ -247,17 +247,18 @@ def resolve_customers(facts: DataFrame, landing: DataFrame) -> DataFrame:
     ).select("customer_id", F.col("region_id").cast("int").alias("region_id"), "first_seen_date", "orders_count")
 
 
-def merged_customers(stored: DataFrame | None, found: DataFrame) -> DataFrame:
-    """Newly resolved customers merged with their stored rows: the region
-    stays, the first-seen date only moves earlier, orders add up."""
+def merged_customers(stored: DataFrame | None, found: DataFrame, facts: DataFrame) -> DataFrame:
+    """Newly resolved customers with their stored region, if they have one.
+    First-seen date and order count come from all their ``facts``, so merging
+    the same orders again changes nothing."""
+    totals = facts.join(found.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id").agg(
+        F.min("order_date").alias("first_seen_date"), F.count(F.lit(1)).alias("orders_count"))
+    merged = found.select("customer_id", "region_id").join(totals, "customer_id")
     if stored is None:
-        return found
-    old = stored.select("customer_id", F.col("region_id").alias("_region"), F.col("first_seen_date").alias("_first"),
-                        F.col("orders_count").alias("_orders"))
-    return found.join(old, "customer_id", "left").select(
-        "customer_id", F.coalesce("_region", "region_id").alias("region_id"),
-        F.least("first_seen_date", "_first").alias("first_seen_date"),
-        (F.col("orders_count") + F.coalesce("_orders", F.lit(0))).alias("orders_count"))
+        return merged
+    old = stored.select("customer_id", F.col("region_id").alias("_region"))
+    return merged.join(old, "customer_id", "left").select(
+        "customer_id", F.coalesce("_region", "region_id").alias("region_id"), "first_seen_date", "orders_count")
 
 
 def order_lineage(facts: DataFrame, validated: DataFrame, landing: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ derived results are replaced or upserted per version, and every run
 appends one row to the run ledger. Re-running a job on the same inputs adds
 nothing and yields the same tables.
 
-Tables (under ``warehouse``): staging, dead_letters, facts, fact_rates,
+Tables (under ``warehouse``): staging, purged, dead_letters, facts, fact_rates,
 customers, rates, kpi_daily, anomaly_scores, anomaly_decisions,
 decision_reasons, run_ledger.
 """
@@ -64,36 +64,40 @@ def orders_ingestion(spark: SparkSession, landed: str, warehouse: str, as_of: st
     """Land, type and validate payloads; load first-seen facts and customers;
     attach same-day rates; settle staging; close one run per batch.
 
-    Only batches without a closed run are read, so a rerun does nothing and
-    purged staging rows stay purged."""
+    Arrivals are read until they are staged and their batch has a closed run,
+    so a rerun does nothing, rows that land late in a closed batch are still
+    read, and purged staging rows stay purged. Staging is written after all
+    results: a rerun after a failure completes what is missing."""
     session.configure(spark)
     ledger = store.read_or_empty(spark, _path(warehouse, "run_ledger"), LEDGER_SCHEMA)
     closed = ledger.filter((F.col("source") == "orders_ingestion") & F.col("batch_id").isNotNull()).select("batch_id").distinct()
-    landing = read_table(spark, landed, "order_landing").join(closed, "batch_id", "left_anti")
+    done = store.read_or_empty(spark, _path(warehouse, "staging"), "ingestion_id bigint").union(
+        store.read_or_empty(spark, _path(warehouse, "purged"), "ingestion_id bigint"))
+    arrivals = read_table(spark, landed, "order_landing")
+    settled = arrivals.join(closed, "batch_id", "left_semi").join(done, "ingestion_id", "left_semi").select("ingestion_id")
+    landing = arrivals.join(settled, "ingestion_id", "left_anti")
     codes = code_dimension(read_table(spark, landed, "code_lists"))
     checked = orders.validate_orders(orders.typed_orders(landing), codes)
     checked = checked.checkpoint(eager=True)
-    loaded = store.insert_if_absent(spark, _path(warehouse, "facts"),
-                                    orders.load_facts(checked).select(*orders.FACT_COLUMNS), ["order_id"])
+    store.insert_if_absent(spark, _path(warehouse, "facts"),
+                           orders.load_facts(checked).select(*orders.FACT_COLUMNS), ["order_id"])
     facts = _facts(spark, warehouse)
-    status = orders.settle_staging(checked, facts)
-    staged = orders.stage_raw(landing).drop("processing_status").join(status, "ingestion_id")
-    store.insert_if_absent(spark, _path(warehouse, "staging"), staged, ["ingestion_id"])
+    # Also the facts that an earlier, failed run stored from these arrivals.
+    loaded = facts.join(checked.select(F.col("ingestion_id").alias("source_ingestion_id")), "source_ingestion_id",
+                        "left_semi").select(*facts.columns)
+    status = orders.settle_staging(checked, facts).checkpoint(eager=True)
     store.insert_if_absent(spark, _path(warehouse, "dead_letters"), orders.dead_letters(checked, landing),
                            ["ingestion_id"])
     customers = _path(warehouse, "customers")
     store.upsert(spark, customers, orders.merged_customers(store.read(spark, customers),
-                                                           orders.resolve_customers(loaded, landing)), ["customer_id"])
+                                                           orders.resolve_customers(loaded, arrivals), facts), ["customer_id"])
     rates = store.read_or_empty(spark, _path(warehouse, "rates"), RATE_SCHEMA)
     same_day = fx.attach_rates_same_day(loaded, rates).filter(F.col("exchange_rate_to_usd").isNotNull()).select(
         "order_id", F.col("order_date").alias("rate_date"), "exchange_rate_to_usd")
     store.insert_if_absent(spark, _path(warehouse, "fact_rates"), same_day, ["order_id"])
-    # On a rerun nothing is new: every valid arrival counts as a duplicate.
-    new_ids = loaded.select(F.col("source_ingestion_id").alias("ingestion_id"), F.lit(True).alias("_new"))
-    settled = status.join(new_ids, "ingestion_id", "left").withColumn(
-        "processing_status", F.when((F.col("processing_status") == "processed") & F.col("_new").isNull(),
-                                    F.lit("skipped")).otherwise(F.col("processing_status")))
-    runs = orders.ingestion_runs(checked, settled)
+    runs = orders.ingestion_runs(checked, status).checkpoint(eager=True)
+    staged = orders.stage_raw(landing).drop("processing_status").join(status, "ingestion_id")
+    store.insert_if_absent(spark, _path(warehouse, "staging"), staged, ["ingestion_id"])
     ledger = runs.withColumns({"source": F.lit("orders_ingestion"), "started_at": F.lit(as_of).cast("timestamp"),
                                "finished_at": F.current_timestamp()})
     _ledger(spark, warehouse, ledger)
@@ -267,6 +271,8 @@ def purge_staging(spark: SparkSession, warehouse: str, as_of: str, days: int = 9
     clock = F.lit(as_of).cast("timestamp")
     report = OP.purge_staging(staged.select("ingestion_id", "processing_status"), landing, clock, None, days)
     kept = OP.purge_plan(staged.drop("received_at"), landing, clock, None, days)
+    gone = staged.select("ingestion_id").join(kept.select("ingestion_id"), "ingestion_id", "left_anti")
+    store.insert_if_absent(spark, _path(warehouse, "purged"), gone, ["ingestion_id"])
     store.replace(spark, _path(warehouse, "staging"), kept.select(*staged.columns))
     return report
 

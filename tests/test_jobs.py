@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from revenue_signals.operators import decide as D
@@ -91,3 +92,28 @@ def test_two_landings_keep_all_customers_and_purged_rows_stay_away(spark, data_r
     kept = store.read(spark, f"{warehouse}/staging").count()
     jobs.orders_ingestion(spark, folders[0], warehouse, AS_OF)
     assert store.read(spark, f"{warehouse}/staging").count() == kept
+
+
+def test_failed_run_is_completed_and_late_rows_are_read(spark, data_root, monkeypatch):
+    landing = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_landing.parquet"))
+    warehouse, folders = tempfile.mkdtemp(prefix="warehouse-fail-"), []
+    for part in (landing.filter("ingestion_id % 3 > 0"), landing):  # the rest lands later, in the same batches
+        folders.append(tempfile.mkdtemp(prefix="landed-"))
+        part.write.parquet(f"{folders[-1]}/order_landing.parquet")
+        os.symlink(os.path.join(data_root, "sf0.001", "code_lists.parquet"), f"{folders[-1]}/code_lists.parquet")
+
+    def fail(*args):
+        raise RuntimeError("stopped before customers are stored")
+
+    with monkeypatch.context() as m:
+        m.setattr(store, "upsert", fail)
+        with pytest.raises(RuntimeError):
+            jobs.orders_ingestion(spark, folders[0], warehouse, AS_OF)
+    for folder in folders:
+        jobs.orders_ingestion(spark, folder, warehouse, AS_OF)
+        facts = store.read(spark, f"{warehouse}/facts")
+        want = facts.groupBy("customer_id").agg(F.min("order_date").alias("d"), F.count("*").alias("n"))
+        customers = store.read(spark, f"{warehouse}/customers")
+        assert rows(customers.select("customer_id", "first_seen_date", "orders_count").collect()) == rows(want.collect())
+    assert store.read(spark, f"{warehouse}/staging").count() == landing.count()
+    assert jobs.orders_ingestion(spark, folders[1], warehouse, AS_OF).count() == 0
