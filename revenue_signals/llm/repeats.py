@@ -47,7 +47,20 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _blocks(words: np.ndarray, starts: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """(document, first window, last window, anchor, content) of every block; windows count from the document's start."""
+    """(document, first window, last window, anchor, content) of every block; windows count from the document's start.
+
+    Beyond the places that fit beside a hash, words are read in stretches that
+    overlap by all but one word of a window, so each window is in one stretch.
+    """
+    most = int(_PLACE) + 1
+    if len(words) > most:
+        found = []
+        for begin in range(0, len(words) - window + 1, most - window + 1):
+            cut = np.clip(starts, begin, min(begin + most, len(words)))
+            document, first, last, *rest = _blocks(words[begin : begin + most], cut - begin, window, anchor)
+            moved = (cut - starts)[document]
+            found.append((document, first + moved, last + moved, *rest))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
     if len(words) < window:
         return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     grams = runs(words, anchor)

@@ -99,6 +99,16 @@ def test_repeats_equal_every_window_looked_up(docs, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_blocks_of_a_text_with_more_words_than_places(monkeypatch):
+    monkeypatch.setattr(repeats, "_PLACE", np.uint64(127))
+    codes, starts = np.random.default_rng(8).integers(0, 1 << 63, 1000).astype(np.uint64), np.array([0, 30, 700, 1000])
+    grams, seen = repeats.runs(codes, 12), []
+    for document, first, last, anchor, _ in zip(*repeats._blocks(codes, starts, 50, 12), strict=True):
+        seen += [(document, k) for k in range(first, last + 1)]
+        assert anchor in grams[starts[document] + last : starts[document] + first + 39]
+    assert sorted(seen) == [(1, k) for k in range(621)] + [(2, k) for k in range(251)]
+
+
 def test_fingerprints_follow_order_and_edits(docs, nothing):
     rng = random.Random(2)
     text = " ".join(rng.choice("alpha beta gamma delta epsilon zeta".split()) + str(rng.randint(0, 99)) for _ in range(300))
