@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import hamming, language, lattice, mixing, near_duplicates, order_minhash, pieces, render, repeats, sentencepieces, token_files
+from . import hamming, language, lattice, mixing, near_duplicates, order_minhash, pieces, render, repeats, sentencepieces, token_counts, token_files, whitening
 from .storage import shared_folder
 
 
@@ -80,3 +80,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies."""
     return near_duplicates.near_duplicates(_documents(spark, folder))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along the four components in which vectors differ most, each scaled to variance one."""
+    return whitening.whitened(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds the token limit."""
+    return token_counts.token_counts(_documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE))
