@@ -1,6 +1,7 @@
 """Exact token counts of whole texts, with bounded memory for huge ones.
 
-A text of up to ``CHUNK_CHARS`` characters is encoded at once. A longer one
+A text of up to ``CHUNK_CHARS`` characters is taken apart where words always
+end, before white space, and each distinct part is encoded once. A longer one
 is encoded in chunks that overlap. Each chunk reports where its tokens and
 its words (the parts that the tokenizer splits before it merges bytes) begin.
 The split reads forwards only, so once two overlapping chunks begin a word at
@@ -21,19 +22,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import slices
+from .words import cut_apart, slices
 
 TOKENIZER_FILE, TOKEN_LIMIT = "byte_bpe_50k.json", 512
 CHUNK_CHARS, OVERLAP_CHARS = 60_000, 200
-_BATCH_BYTES = 1 << 20
+_REMEMBERED = 1_000_000
+
+
+def _cuts() -> np.ndarray:
+    """Pairs of bytes between which a word always ends: the last byte of a character that can't be white space, and an ASCII white space."""
+    out = np.zeros((256, 256), bool)
+    ends_space = [0x85, 0x9F, 0xA0, 0xA8, 0xA9, 0xAF, *range(0x80, 0x8B)]  # last bytes of white space beyond ASCII
+    solid = [b for b in (*range(33, 127), *range(0x80, 0xC0)) if b not in ends_space]
+    out[np.ix_(solid, [9, 10, 11, 12, 13, 32])] = True
+    return out.ravel()
 
 
 class TokenCounter:
     """Counts a text's tokens as its tokenizer (the definition of a tokenizers file) gives them.
 
     Only tokenizers that split texts by the byte-level pattern, without
-    normalisation or truncation before it, are proven to resynchronise;
-    others encode every text at once.
+    normalisation or special tokens that look around them, are proven to
+    split alike from any word's beginning; others encode every text at once.
     """
 
     def __init__(self, definition: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> None:
@@ -48,17 +58,24 @@ class TokenCounter:
         forwards = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
         self.splittable = bool(forwards and plain and not parts.get("normalizer"))
         self.chunk, self.overlap = chunk, overlap
+        self.cuts, self.known = _cuts() & self.splittable, {}
         # What a chunk's end may have cut: a special token, or white space whose last character belongs to the next word.
         self.unsure = max([3, *(len(t["content"]) for t in added)]) + 3
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        short = [i for i, text in enumerate(texts) if len(text) <= self.chunk or not self.splittable]
-        out = [0] * len(texts)
-        for i, found in zip(short, self.tokenizer.encode_batch_fast([texts[i] for i in short], add_special_tokens=False), strict=True):
-            out[i] = len(found)
-        for i in set(range(len(texts))) - set(short):
-            out[i] = self._spliced(texts[i])
+        long = pc.greater(pc.utf8_length(texts), self.chunk).to_numpy(zero_copy_only=False) & self.splittable
+        out = np.zeros(len(texts), np.int64)
+        codes, starts, parts = cut_apart(texts.filter(pa.array(~long)), self.cuts)
+        if len(self.known) > _REMEMBERED:
+            self.known = {}
+        parts = parts.to_pylist()
+        new = [part for part in parts if part not in self.known]
+        self.known.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        sizes = np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+        out[~long] = np.diff(np.concatenate([[0], np.cumsum(sizes[codes])])[starts])
+        for i in np.flatnonzero(long):
+            out[i] = self._spliced(texts[int(i)].as_py())
         return out
 
     def _encoded(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -108,9 +125,9 @@ def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         counter = TokenCounter(definition)
         for batch in batches:
-            for part in slices(batch, most=_BATCH_BYTES):
+            for part in slices(batch):
                 texts = pc.fill_null(part.column("text"), "")
-                tokens = pa.array(counter.count(texts.to_pylist()), pa.int64())
+                tokens = pa.array(counter.count(texts))
                 yield pa.RecordBatch.from_arrays([part.column("id"), pc.binary_length(texts).cast(pa.int64()), tokens, pc.greater(tokens, limit)], ["id", "n_bytes", "n_tokens", "over_limit"])
 
     kind = docs.schema[key].dataType.simpleString()

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,12 +98,13 @@ def test_spliced_counts_equal_whole_ones():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         definition = file.read()
     counter, rng = TokenCounter(definition), random.Random(8)
-    joints = [" ", "  ", "\n", "\n\n", "   \t", "a", "word", "don't", "'re", "<|endoftext|>", "<|endof", "text|>", "漢字", "é", "12", "!!", "x" * 40, "　", "\U0001f600", "'"]
-    for _ in range(600):
+    joints = [" ", "  ", "\n", "\n\n", "   \t", "a", "word", "don't", "'re", "<|endoftext|>", "<|endof", "text|>", "漢字", "é", "\u2009", "\u3000 ", "\x85", "12", "!!", "x" * 40, "　", "\U0001f600", "'"]
+    for _ in range(1500):
         kinds = rng.sample(joints, rng.randint(2, len(joints)))
         text = "".join(rng.choice(kinds) for _ in range(rng.choice([30, 120])))
-        counter.chunk, counter.overlap = rng.choice([20, 37, 64, 150]), rng.choice([1, 8, 32, 50])
-        assert counter.count([text]) == [len(counter.tokenizer.encode(text, add_special_tokens=False).ids)], text
+        counter.chunk, counter.overlap = rng.choice([20, 37, 64, 150, 9_999]), rng.choice([1, 8, 32, 50])
+        texts = pa.array([text, text[:15], ""])
+        assert counter.count(texts).tolist() == [len(counter.tokenizer.encode(t.as_py(), add_special_tokens=False).ids) for t in texts], text
 
 
 def test_token_counts_of_whole_texts(spark):
