@@ -5,7 +5,8 @@ visible text is then laid out as a browser would place it: blocks on lines
 of their own with a blank line around paragraphs, lists with bullets or
 numbers, indented by depth, tables in aligned columns, preformatted text as
 it stands. Scripts, styles, the head, hidden elements and comments are not
-visible.
+visible. Elements may be nested to any depth; time grows with the size of
+the page and of its text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import html
 import re
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -75,78 +78,102 @@ class Node:
         return self.attribute("hidden") is None and not re.search(r"display:none|visibility:hidden", style) and (self.tag != "input")
 
 
-def _add(open_: list[Node], child: Node | str) -> None:
-    """Put a child into the last open element, or before the table if it has no place between the table's cells."""
-    if open_[-1].tag == "colgroup" and not (child.isspace() if isinstance(child, str) else child.tag in ("col", "template")):
-        open_.pop()
-    at = open_[-1]
-    if at.tag in PLACES["td"] and not (child.isspace() if isinstance(child, str) else child.tag in PLACES or child.tag in UNSEEN):
-        table = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == "table"), 0)
-        if table:
-            open_[table - 1].children.insert(-1, child)  # an open element is its parent's last child
-            return
-    at.children.append(child)
+class _Open:
+    """The open elements from the root inwards, with the places of each tag among them."""
+
+    def __init__(self, root: Node) -> None:
+        self.nodes, self.places = [root], defaultdict(list)
+
+    @property
+    def last(self) -> Node:
+        return self.nodes[-1]
+
+    def push(self, node: Node) -> None:
+        self.places[node.tag].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close(self, place: int) -> None:
+        """Close the element at a place, with all inside it."""
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().tag].pop()
+
+    def pop(self) -> None:
+        self.close(len(self.nodes) - 1)
+
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element with one of these tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def close_inside(self, tags: Iterable[str], place: int) -> None:
+        """Close all elements with one of these tags that are inside the one at a place."""
+        found = [at[i] for at in (self.places[tag] for tag in tags) if (i := bisect_right(at, place)) < len(at)]
+        if found:
+            self.close(min(found))
+
+    def add(self, child: Node | str) -> None:
+        """Put a child into the last open element, or before the table if it has no place between the table's cells."""
+        if self.last.tag == "colgroup" and not (child.isspace() if isinstance(child, str) else child.tag in ("col", "template")):
+            self.pop()
+        if self.last.tag in PLACES["td"] and not (child.isspace() if isinstance(child, str) else child.tag in PLACES or child.tag in UNSEEN):
+            table = self.innermost(["table"])
+            if table:
+                self.nodes[table - 1].children.insert(-1, child)  # an open element is its parent's last child
+                return
+        self.last.children.append(child)
 
 
 def parse(page: str) -> Node:
     """The page's tree. Any text gives one: stray end tags are ignored, open elements end where their parent does."""
     root = Node("html")
-    open_, raw = [root], None
+    open_, raw = _Open(root), None
     for token in _TOKEN.findall(page):
         if raw:  # inside a script or the like, only its own end tag counts
             if token[:2] == "</" and token[2 : 2 + len(raw)].lower() == raw:
                 open_.pop()
                 raw = None
             elif raw == "textarea":
-                open_[-1].children.append(html.unescape(token))
+                open_.last.children.append(html.unescape(token))
             continue
         if token[0] != "<" or len(token) == 1:
-            if open_[-1].tag == "head" and not token.isspace():
+            if open_.last.tag == "head" and not token.isspace():
                 open_.pop()
-            _add(open_, html.unescape(token))
+            open_.add(html.unescape(token))
             continue
         named = _NAME.match(token)
         if not named:
             continue
         tag = named[1].lower()
         if token[1] == "/":
-            outer = {"table"} if tag in PLACES else {"table", "caption", "td", "th"}  # nothing around these ends inside them
-            depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag or open_[i].tag in outer), 0)
-            if depth and open_[depth].tag == tag:
-                del open_[depth:]
-            elif tag == "table" and (depth := next((i for i in range(depth, 0, -1) if open_[i].tag == tag), 0)):
-                del open_[depth:]
+            own = open_.innermost([tag])
+            # Nothing around a table or a cell ends inside it, but for the table itself.
+            if own and (tag == "table" or own > open_.innermost({"table"} if tag in PLACES else {"table", "caption", "td", "th"} - {tag})):
+                open_.close(own)
             continue
         if tag == "html":
             continue
-        if open_[-1].tag == "head" and tag not in HEAD:
+        if open_.last.tag == "head" and tag not in HEAD:
             open_.pop()
         closed, within = CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "table"}) if tag in BLOCKS else (set(), set()))
-        for depth in range(len(open_) - 1, 0, -1):
-            if open_[depth].tag in within:
-                break
-            if open_[depth].tag in closed:
-                del open_[depth:]
-        if tag in ("li", "dt", "dd", "td", "th") and open_[-1].tag == "p":
+        open_.close_inside(closed, open_.innermost(within))
+        if tag in ("li", "dt", "dd", "td", "th") and open_.last.tag == "p":
             open_.pop()
-        in_table = any(n.tag == "table" for n in open_)
+        in_table = open_.innermost(["table"])
         if tag in PLACES and in_table:
-            while open_[-1].tag not in PLACES[tag]:
+            while open_.last.tag not in PLACES[tag]:
                 open_.pop()
-            if tag in ("td", "th") and open_[-1].tag != "tr":
+            if tag in ("td", "th") and open_.last.tag != "tr":
                 row = Node("tr")
-                open_[-1].children.append(row)
-                open_.append(row)
-        elif tag == "table" and in_table and open_[-1].tag in PLACES["td"]:  # a table between cells ends the one around it
-            while open_.pop().tag != "table":
-                pass
-        between = open_[-1].tag in PLACES["td"]
+                open_.last.children.append(row)
+                open_.push(row)
+        elif tag == "table" and in_table and open_.last.tag in PLACES["td"]:  # a table between cells ends the one around it
+            open_.close(in_table)
+        between = open_.last.tag in PLACES["td"]
         node = Node(tag, token[named.end() : -1].rstrip("/"))
-        if tag in DESCRIPTIONS and any(n.tag in ("svg", "math") for n in open_):
+        if tag in DESCRIPTIONS and open_.innermost(["svg", "math"]):
             node.attributes = " hidden"
-        _add(open_, node)
+        open_.add(node)
         if tag not in EMPTY and token[-2] != "/" and not (tag == "form" and between):
-            open_.append(node)
+            open_.push(node)
             raw = tag if tag in RAW else None
     return root
 
@@ -158,11 +185,42 @@ def _width(text: str) -> int:
     return sum(0 if unicodedata.combining(c) else 2 if unicodedata.east_asian_width(c) in "WF" else 1 for c in text)
 
 
+@dataclass
+class _Block:
+    """Lines and blocks of lines, with what stands before the first line and before all others that aren't empty."""
+
+    lines: list[str | _Block]
+    first: str = ""
+    rest: str = ""
+    trimmed: bool = False
+
+
+def _flat(lines: list[str | _Block]) -> list[str]:
+    """All lines of all blocks, each with what its blocks put before it."""
+    out: list[str] = []
+    # What to put before a first line, before a first line that is empty, and before later lines.
+    open_ = [(iter(lines), ["", ""], "", False)]
+    while open_:
+        rest_of, firsts, later, trimmed = open_[-1]
+        line = next(rest_of, None)
+        if line is None:
+            open_.pop()
+        elif isinstance(line, str):
+            line = line.rstrip() if trimmed else line
+            out.append((firsts[not line] if firsts else later if line else "") + line)
+            firsts.clear()
+        else:
+            full, empty = firsts or (later, "")
+            open_.append((iter(line.lines), [full + line.first, full + line.first if line.first else empty], later + line.rest, trimmed or line.trimmed))
+            firsts.clear()
+    return out
+
+
 class _Page:
     """Lines written so far, the line in progress, and the gap that the next text needs."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
+        self.lines: list[str | _Block] = []
         self.line: list[str] = []
         self.gap = False
 
@@ -182,10 +240,10 @@ class _Page:
         line = "".join(self.line).strip(" ")
         self.line = []
         if line:
-            self.add([line])
+            self.add(line)
         self.gap |= blank
 
-    def add(self, lines: list[str]) -> None:
+    def add(self, *lines: str | _Block) -> None:
         if self.gap and self.lines:
             self.lines.append("")
         self.gap = False
@@ -201,9 +259,36 @@ def _rows(table: Node) -> Iterator[Node]:
                 yield from _rows(child)
 
 
-def _table(node: Node, depth: int) -> list[str]:
+#: Layout of an element: asks for the layout of elements inside it and returns its lines.
+_Layout = Generator["_Layout", list, list]
+
+
+def _finished(layout: _Layout) -> list[str | _Block]:
+    """Run a layout with all that it asks for, to any depth."""
+    open_, lines = [layout], None
+    while open_:
+        try:
+            inner = open_[-1].send(lines)
+        except StopIteration as end:
+            open_.pop()
+            lines = end.value
+        else:
+            open_.append(inner)
+            lines = None
+    return lines
+
+
+def _table(node: Node) -> _Layout:
     """Cells side by side, each column as wide as its widest line; cells of several lines stay aligned."""
-    rows = [[_lines(c, depth + 1) or [""] for c in row.children if isinstance(c, Node) and c.tag in ("td", "th") and c.visible] for row in _rows(node)]
+    rows = []
+    for row in _rows(node):
+        rows.append([])
+        for cell in row.children:
+            if isinstance(cell, Node) and cell.tag in ("td", "th") and cell.visible:
+                rows[-1].append((yield _lines(cell)) or [""])
+    if max(map(len, rows), default=0) < 2:
+        return [_Block(cell, trimmed=True) for row in rows for cell in row]
+    rows = [[_flat(cell) for cell in row] for row in rows]
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
@@ -217,17 +302,15 @@ def _table(node: Node, depth: int) -> list[str]:
     return out
 
 
-def _lines(node: Node, depth: int = 0) -> list[str]:
+def _lines(node: Node) -> _Layout:
     page = _Page()
-    _lay(node, page, depth)
+    yield _lay(node, page)
     page.end_line()
     return page.lines
 
 
-_DEEPEST = 60
-
-
-def _lay(node: Node, page: _Page, depth: int) -> None:
+def _lay(node: Node, page: _Page) -> _Layout:
+    """Write an element's children to the page."""
     number = 0
     for child in node.children:
         if isinstance(child, str):
@@ -243,32 +326,38 @@ def _lay(node: Node, page: _Page, depth: int) -> None:
                 page.gap = True
         elif tag == "img":
             page.write(child.attribute("alt") or "")
-        elif depth > _DEEPEST:  # beyond this depth elements only give their text
-            _flat(child, page)
         elif tag not in BLOCKS:
-            _lay(child, page, depth + 1)
+            yield _lay(child, page)
         else:
             nested = tag in ("ul", "ol") and node.tag == "li"
             blank = tag in PARAGRAPHS and not nested
             page.end_line(blank)
+            block = _Block([])
             if tag == "table":
-                captions = [c for c in child.children if isinstance(c, Node) and c.tag == "caption" and c.visible]
-                lines = [x for c in captions for x in _lines(c, depth + 1)] + _table(child, depth)
+                for part in child.children:
+                    if isinstance(part, Node) and part.tag == "caption" and part.visible:
+                        block.lines += yield _lines(part)
+                block.lines += yield _table(child)
             elif tag == "pre":
-                lines = "".join(_texts(child)).strip("\n").expandtabs().split("\n")
-            elif tag == "hr":
-                lines = []
-            else:
-                lines = _lines(child, depth + 1)
+                text = "".join(_texts(child)).strip("\n").expandtabs()
+                block.lines = text.split("\n") if text.strip() else []
+            elif tag != "hr":
+                block.lines = yield _lines(child)
                 if tag == "li":
                     number += 1
-                    mark = f"{number}. " if node.tag == "ol" else "- "
-                    lines = [(mark if i == 0 else " " * len(mark) if x else "") + x for i, x in enumerate(lines)]
+                    block.first = f"{number}. " if node.tag == "ol" else "- "
+                    block.rest = " " * len(block.first)
                 elif tag in ("dd", "blockquote"):
-                    lines = ["  " + x if x else x for x in lines]
-            if lines and any(lines):
-                page.add(lines)
+                    block.first = block.rest = "  "
+            if _any(block.lines):
+                page.add(block)
             page.gap |= blank
+    return []
+
+
+def _any(lines: list[str | _Block]) -> bool:
+    """Whether any line has text. Blocks on a page have some; only a table's cells may have none."""
+    return any(line if isinstance(line, str) else not line.trimmed or _any(line.lines) for line in lines)
 
 
 def _texts(node: Node) -> Iterator[str]:
@@ -284,14 +373,9 @@ def _texts(node: Node) -> Iterator[str]:
             stack += reversed(at.children)
 
 
-def _flat(node: Node, page: _Page) -> None:
-    for text in _texts(node):
-        page.write(text)
-
-
 def rendered(page: str | None) -> str | None:
     """The visible text of a page as lines; None for None."""
-    return None if page is None else "\n".join(_lines(parse(page)))
+    return None if page is None else "\n".join(_flat(_finished(_lines(parse(page)))))
 
 
 def with_text(pages: DataFrame, page: str = "html", output: str = "text") -> DataFrame:

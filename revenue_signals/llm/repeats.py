@@ -82,20 +82,22 @@ def _blocks(words: np.ndarray, starts: np.ndarray, window: int, anchor: int) ->
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", *, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """(key, spans): for each document that repeats an earlier one, runs of windows as (first, last), counted in words.
+    """(key, mark, spans): for each document that repeats an earlier one, runs of windows as (first, last), counted in words.
 
     Windows first to last, each ``window`` words long, also start in a
     document with a smaller key; they cover words first to last + window - 1.
     Rows with a null key or text have no spans, and serve as no reference.
+    Where rows share a key, each has its own spans: ``mark``, a hash of the
+    text, tells them apart.
     """
     kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
+    texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("mark"), F.col(text).alias("text")).where("id is not null and text is not null")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 document, first, last, anchors, content = _blocks(*_word_hashes(part.column("text")), window, anchor)
-                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(document)), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64))], ["id", "first", "last", "anchor", "content"])
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(document)), part.column("mark").take(pa.array(document)), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(anchors.view(np.int64)), pa.array(content.view(np.int64))], ["id", "mark", "first", "last", "anchor", "content"])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,20 +111,20 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
                         owners.append(np.full(len(places[-1]), i))
                 if places:
                     at, owner = np.concatenate(places), np.concatenate(owners)
-                    yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), pa.array((at - starts[owner]).astype(np.int32)), pa.array(whole[at].view(np.int64))], ["id", "first", "content"])
+                    yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner)), part.column("mark").take(pa.array(owner)), pa.array((at - starts[owner]).astype(np.int32)), pa.array(whole[at].view(np.int64))], ["id", "mark", "first", "content"])
 
-    indexed = stored(texts.mapInArrow(blocks, f"id {kind}, first int, last int, anchor long, content long"))
+    indexed = stored(texts.mapInArrow(blocks, f"id {kind}, mark long, first int, last int, anchor long, content long"))
     # The summaries are stored before each join: only then can Spark split a join whose key a very common passage fills.
     known = stored(indexed.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), (F.min("content") != F.max("content")).alias("differs")).where("low < high").select("anchor", "differs"))
     shared = stored(indexed.join(known, "anchor"))
     earliest = stored(shared.groupBy("anchor", "content").agg(F.min("id").alias("source")))
-    judged = stored(shared.join(earliest, ["anchor", "content"]).select("id", "first", "last", "differs", (F.col("id") > F.col("source")).alias("repeat")))
-    edges = judged.where("differs and not repeat").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("edges"))
-    looked = stored(texts.join(edges, "id").mapInArrow(windows, f"id {kind}, first int, content long"))
+    judged = stored(shared.join(earliest, ["anchor", "content"]).select("id", "mark", "first", "last", "differs", (F.col("id") > F.col("source")).alias("repeat")))
+    edges = judged.where("differs and not repeat").groupBy("id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("edges"))
+    looked = stored(texts.join(edges, ["id", "mark"]).mapInArrow(windows, f"id {kind}, mark long, first int, content long"))
     sources = stored(looked.groupBy("content").agg(F.min("id").alias("source"), F.max("id").alias("high")).where("source < high").select("content", "source"))
-    single = looked.join(sources, "content").where("id > source").select("id", "first", F.col("first").alias("last"))
-    spans = judged.where("repeat").select("id", "first", "last").union(single)
-    return spans.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans")).withColumnRenamed("id", key)
+    single = looked.join(sources, "content").where("id > source").select("id", "mark", "first", F.col("first").alias("last"))
+    spans = judged.where("repeat").select("id", "mark", "first", "last").union(single)
+    return spans.groupBy("id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("spans")).withColumnRenamed("id", key)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", *, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
@@ -132,9 +134,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     spaces) and kept_text: the text as it was if nothing was removed, else
     the kept words joined by single spaces. All other columns stay; columns
     with these names are replaced. A null text has no words; its kept_text
-    is null.
+    is null. Rows that share a key are cut each by its own text, and are no
+    reference for one another.
     """
-    spans = repeated_spans(docs, key, text, window=window, anchor=anchor).select(F.col(key).alias("_repeats_key"), F.col("spans").alias("_spans"))
+    spans = repeated_spans(docs, key, text, window=window, anchor=anchor).select(F.col(key).alias("_repeats_key"), F.col("mark").alias("_repeats_mark"), F.col("spans").alias("_spans"))
     given = docs.drop("n_words", "n_removed", "kept_sha256", "kept_text", "_spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,4 +160,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in rest), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(digests), pa.array(kept, pa.string())], [*rest, "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     schema = StructType([*given.schema.fields]).add("n_words", LongType()).add("n_removed", LongType()).add("kept_sha256", StringType()).add("kept_text", StringType())
-    return given.join(spans, F.col(key) == F.col("_repeats_key"), "left").drop("_repeats_key").mapInArrow(cut, schema)
+    own = (F.col(key) == F.col("_repeats_key")) & (F.xxhash64(text) == F.col("_repeats_mark"))
+    return given.join(spans, own, "left").drop("_repeats_key", "_repeats_mark").mapInArrow(cut, schema)

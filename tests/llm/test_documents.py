@@ -99,6 +99,14 @@ def test_repeats_equal_every_window_looked_up(docs, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_rows_with_one_key_lose_only_their_own_repeats(spark):
+    text = lambda start, count: " ".join(f"w{start + k}" for k in range(count))
+    rows = [(1, text(0, 200)), (2, text(1000, 200)), (2, text(0, 120)), (2, "short"), (2, text(0, 120)), (3, text(1100, 60) + " end"), (None, text(0, 99))]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    wanted = [0, 0, 120, 0, 120, 60, 0]
+    assert sorted((str(r.doc_id), r.text, r.n_removed) for r in got) == sorted((str(i), t, n) for (i, t), n in zip(rows, wanted, strict=True))
+
+
 def test_blocks_of_a_text_with_more_words_than_places(monkeypatch):
     monkeypatch.setattr(repeats, "_PLACE", np.uint64(127))
     codes, starts = np.random.default_rng(8).integers(0, 1 << 63, 1000).astype(np.uint64), np.array([0, 30, 700, 1000])

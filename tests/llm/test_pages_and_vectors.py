@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from revenue_signals.llm import hamming, render
 
@@ -85,3 +88,18 @@ def test_nearest_vectors_reach_the_recall_and_order(spark):
     few = df.where("vec_id < 5")
     assert hamming.nearest(few, few).count() == 20
     assert hamming.nearest(df.where("false"), df).count() == 0
+
+
+@pytest.mark.parametrize("around", ["b", "div"])
+def test_layout_is_the_same_at_any_depth(around):
+    part = "<p>one</p><p>two</p><ul><li>a<li>b</ul><table><tr><td>x<td>yy<tr><td>zzz<td>w</table>"
+    shallow, deep = (render.rendered(f"<{around}>" * n + part) for n in (5, 500))
+    assert shallow == deep == "one\n\ntwo\n\n- a\n- b\n\nx    yy\nzzz  w"
+
+
+def test_unclosed_elements_take_linear_time():
+    started = time.process_time()
+    assert render.rendered("<b>" * 100_000 + "x") == "x"
+    assert render.rendered("<div>a" * 50_000) == "\n".join("a" * 50_000)
+    assert render.rendered("<table><tr><td>a" * 10_000).count("a") == 10_000
+    assert time.process_time() - started < 60
