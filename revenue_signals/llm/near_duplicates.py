@@ -12,7 +12,10 @@ Within a bucket, members are first compared with at most three centres;
 which members become centres changes between buckets. That links most of a
 large group at a cost linear in its size. Members that are still outside
 their bucket's largest component are then compared with all members of other
-components, so no pair that could join two components is left out.
+components, so no pair that could join two components is left out. Each set
+has a parity bitmap: a bit for every remainder of its members' hashes, set if
+an odd number of them has it. Two bitmaps differ in no more bits than their
+sets differ in members, which rules out most of these pairs exactly.
 Candidates are confirmed on their full sets. Documents with equal sets are
 one node from the start.
 """
@@ -20,6 +23,7 @@ one node from the start.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,8 @@ from .words import hashes, mixed, runs, slices, split, whole
 SHINGLE_WORDS, BANDS, ROWS, PERCENT = 5, 64, 6, 75
 _CENTRES, _ORDERS = 3, 2
 _BLOCK = 1_000
+_PARITY_WORDS = 16
+_PARITY = [f"parity{i}" for i in range(_PARITY_WORDS)]
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -71,6 +77,12 @@ def _densified(members: np.ndarray, bins: int, probes: np.ndarray) -> np.ndarray
     return out
 
 
+def _parity(members: np.ndarray) -> np.ndarray:
+    """The bitmap of a set, as 64-bit words."""
+    odd = np.bincount((members & np.uint64(64 * _PARITY_WORDS - 1)).astype(np.int64), minlength=64 * _PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     bins = bands * rows
 
@@ -79,7 +91,7 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
         salts = mixed(np.arange(bands, dtype=np.uint64), 13)
         for batch in batches:
             for part in slices(batch):
-                sizes, keys, buckets = [], [], []
+                sizes, keys, buckets, parities = [], [], [], []
                 for members in _sets(part.column("text"), width):
                     sizes.append(len(members))
                     if len(members):
@@ -89,13 +101,15 @@ def _sketches(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
                         for i in range(rows):
                             band = mixed(band ^ values[:, i], i)
                         buckets.append(band.view(np.int64))
+                        parities.append(_parity(members))
                     else:
                         keys.append(None)
                         buckets.append(None)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()), pa.array([None if k is None else xxhash.xxh3_128_digest(k) for k in keys], pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], ["id", "n", "same", "buckets"])
+                        parities.append(None)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes, pa.int64()), pa.array([None if k is None else xxhash.xxh3_128_digest(k) for k in keys], pa.binary()), pa.array(buckets, pa.list_(pa.int64())), pa.array(parities, pa.list_(pa.int64()))], ["id", "n", "same", "buckets", "parity"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sketch, f"id {kind}, n long, same binary, buckets array<long>")
+    return docs.mapInArrow(sketch, f"id {kind}, n long, same binary, buckets array<long>, parity array<long>")
 
 
 def _shared(nodes: DataFrame) -> DataFrame:
@@ -104,7 +118,8 @@ def _shared(nodes: DataFrame) -> DataFrame:
     order = F.xxhash64("id", F.pmod("bucket", F.lit(_ORDERS)))
     turn = F.pmod(order, F.lit(_CENTRES))
     centres = members.groupBy("bucket").agg(F.count("*").alias("size"), *[F.min(F.when(turn == i, F.struct(order.alias("o"), "id"))).alias(f"c{i}") for i in range(_CENTRES)]).where("size > 1").select("bucket", "size", F.array(*[f"c{i}.id" for i in range(_CENTRES)]).alias("centres"))
-    return members.join(centres, "bucket")
+    # Both sides grow with the documents, so neither is ever sent to all executors.
+    return members.join(centres.hint("merge"), "bucket")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
@@ -113,8 +128,8 @@ def _candidates(shared: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "c").alias("a"), F.greatest("id", "c").alias("b")).distinct()
 
 
-def _apart(shared: DataFrame, labels: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """All other pairs (a, b), a < b, that share a bucket but no component, unless their sets' sizes alone rule a link out.
+def _apart(nodes: DataFrame, shared: DataFrame, labels: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """All other pairs (a, b), a < b, that share a bucket but no component, unless their sets' sizes or bitmaps rule a link out.
 
     At least one of such a pair is outside the bucket's largest component.
     These outsiders meet the bucket's members in blocks, so a large bucket is
@@ -124,7 +139,8 @@ def _apart(shared: DataFrame, labels: DataFrame, compared: DataFrame, percent: i
     places = placed.groupBy("bucket", "place").agg(F.count("*").alias("held"))
     open_ = places.groupBy("bucket").agg(F.count("*").alias("places"), F.sum("held").alias("size"), F.max(F.struct("held", "place")).alias("main")).where("places > 1")
     open_ = open_.select("bucket", F.col("main.place").alias("main"), F.ceil((F.col("size") - F.col("main.held")) / _BLOCK).cast("int").alias("rows"), F.ceil(F.col("size") / _BLOCK).cast("int").alias("columns"))
-    members = placed.join(open_, "bucket")
+    parity = nodes.select("id", *[F.element_at("parity", i + 1).alias(name) for i, name in enumerate(_PARITY)])
+    members = placed.join(open_, "bucket").join(parity, "id")
 
     def numbers(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
@@ -132,9 +148,12 @@ def _apart(shared: DataFrame, labels: DataFrame, compared: DataFrame, percent: i
     def dealt(count: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
 
-    outside = members.where("place <> main").select("bucket", dealt("rows").alias("row"), numbers("columns").alias("column"), F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("place").alias("x_place"))
-    every = members.select("bucket", numbers("rows").alias("row"), dealt("columns").alias("column"), "id", "n", "place", (F.col("place") == F.col("main")).alias("inside"))
+    outside = members.where("place <> main").select("bucket", dealt("rows").alias("row"), numbers("columns").alias("column"), F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("place").alias("x_place"), *[F.col(name).alias(f"x_{name}") for name in _PARITY])
+    every = members.select("bucket", numbers("rows").alias("row"), dealt("columns").alias("column"), "id", "n", "place", (F.col("place") == F.col("main")).alias("inside"), *_PARITY)
     met = outside.join(every, ["bucket", "row", "column"]).where("x_place <> place and (inside or x < id)").where(100 * F.least("n", "x_n") >= percent * F.greatest("n", "x_n"))
+    # Linked sets differ in at most (100 - percent) / 100 of their union, which is half of both sizes and the difference.
+    differ = reduce(Column.__add__, [F.bit_count(F.col(name).bitwiseXOR(F.col(f"x_{name}"))) for name in _PARITY])
+    met = met.where(differ * (100 + percent) <= (100 - percent) * (F.col("n") + F.col("x_n")))
     return met.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
 
 
@@ -193,7 +212,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     links = _confirmed(keyed, pairs, width, percent)
     equal = sketches.select("id", "same").join(first, "same").where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
     labels = stored(components(links.union(equal)))
-    further = _confirmed(keyed, stored(_apart(shared, labels, pairs, percent)), width, percent)
+    further = _confirmed(keyed, stored(_apart(nodes, shared, labels, pairs, percent)), width, percent)
     a, b = (labels.select(F.col("node").alias(x), F.col("component").alias(f"at_{x}")) for x in "ab")
     joined = components(further.join(a, "a", "left").join(b, "b", "left").select(F.coalesce("at_a", "a").alias("a"), F.coalesce("at_b", "b").alias("b")))
     found = sketches.select("id", "n").join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("place", F.coalesce("component", "id"))
