@@ -24,6 +24,8 @@ FX_MAX_AGE_DAYS = 7
 # Detector and decision versions written by the default jobs.
 DETECTOR_VERSION = "detector-v1"
 DECISION_VERSION = "decision-v1"
+#: Decisions over the recovered facts, stored beside the first ones.
+RESTATED_VERSION = "decision-v1-restated"
 PROMPT_VERSION = "prompt-4"
 MODEL_NAME = "textgen-large-2"
 

@@ -40,6 +40,12 @@ def calendar_baseline(kpi: DataFrame, keys: list[str] | None = None,
     item = F.struct(*BASELINE_FIELDS)
     df = last_flagged(df, keys, "day_of_week", F.col("eligible"), item, s.same_weekday_window, "_same_weekday", "_n_dow")
     df = last_flagged(df, keys, "is_weekend", F.col("eligible"), item, s.day_type_window, "_same_type", "_n_type")
+    return chosen_baseline(df, s)
+
+
+def chosen_baseline(df: DataFrame, s: DetectorSettings) -> DataFrame:
+    """Choose between the latest days of the same weekday and of the same day
+    type, by how many eligible ones (``_n_dow``, ``_n_type``) came before."""
     kind = (F.when(F.col("_n_dow") >= s.same_weekday_min, F.lit("same_weekday"))
             .when(F.col("_n_type") >= s.day_type_min, F.lit("same_day_type")))
     baseline = F.when(kind == "same_weekday", F.col("_same_weekday")).when(kind == "same_day_type",

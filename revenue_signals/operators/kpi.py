@@ -84,6 +84,26 @@ KPI_COLUMNS = [
 ]
 
 
+def day_measures() -> list[Column | str]:
+    """A day's KPI columns from its order count, converted orders and USD sums."""
+    return [
+        iso_day_of_week(F.col("calendar_date")).alias("day_of_week"),
+        (iso_day_of_week(F.col("calendar_date")) >= 6).alias("is_weekend"),
+        "orders_count",
+        "converted_orders",
+        (F.col("orders_count") - F.col("converted_orders")).alias("orders_pending_fx"),
+        "gross_revenue_usd",
+        "refund_amount_usd",
+        "net_revenue_usd",
+        _ratio(F.col("net_revenue_usd"), F.col("converted_orders").cast("decimal(20,0)"), 4, "decimal(18,4)")
+        .alias("average_order_value_usd"),
+        _ratio(F.col("refund_amount_usd"), F.col("gross_revenue_usd"), 6, "decimal(9,6)").alias("refund_rate"),
+        _ratio(F.col("converted_orders").cast("decimal(20,0)") * 100, F.col("orders_count").cast("decimal(20,0)"), 3,
+               "decimal(6,3)").alias("fx_completeness_pct"),
+        (F.col("orders_count") == F.col("converted_orders")).alias("is_complete"),
+    ]
+
+
 def kpi_daily(rated: DataFrame, keys: list[str] | None = None, with_extras: bool = False) -> DataFrame:
     """The daily KPI series: one row per (keys, order date) having a fact.
 
@@ -110,20 +130,7 @@ def kpi_daily(rated: DataFrame, keys: list[str] | None = None, with_extras: bool
     kpi = daily.select(
         *keys,
         "calendar_date",
-        iso_day_of_week(F.col("calendar_date")).alias("day_of_week"),
-        (iso_day_of_week(F.col("calendar_date")) >= 6).alias("is_weekend"),
-        "orders_count",
-        "converted_orders",
-        (F.col("orders_count") - F.col("converted_orders")).alias("orders_pending_fx"),
-        "gross_revenue_usd",
-        "refund_amount_usd",
-        "net_revenue_usd",
-        _ratio(F.col("net_revenue_usd"), F.col("converted_orders").cast("decimal(20,0)"), 4, "decimal(18,4)")
-        .alias("average_order_value_usd"),
-        _ratio(F.col("refund_amount_usd"), F.col("gross_revenue_usd"), 6, "decimal(9,6)").alias("refund_rate"),
-        _ratio(F.col("converted_orders").cast("decimal(20,0)") * 100, F.col("orders_count").cast("decimal(20,0)"), 3,
-               "decimal(6,3)").alias("fx_completeness_pct"),
-        (F.col("orders_count") == F.col("converted_orders")).alias("is_complete"),
+        *day_measures(),
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
         *extras,
     )

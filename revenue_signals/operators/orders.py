@@ -154,37 +154,43 @@ def validate_orders(typed: DataFrame, codes: DataFrame,
     )
 
 
-def load_facts(validated: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+#: What a fact takes from the arrival it is loaded from.
+FACT_FIELDS = ("order_date", "customer_id", "region_id", "product_id", "channel_id", "quantity", "unit_price", "currency",
+               "refund_amount")
+
+
+def local_amounts(quantity: Column, unit_price: Column, refund: Column) -> tuple[Column, Column]:
+    """(gross, net) in the order's currency, exact; both NULL where the gross exceeds 18 digits."""
+    gross = (quantity.cast("decimal(10,0)") * unit_price).try_cast("decimal(18,4)")
+    return gross, (gross - refund).try_cast("decimal(18,4)")
+
+
+def as_facts(chosen: DataFrame) -> DataFrame:
+    """Fact columns of ``order_id`` and ``f``, the FACT_FIELDS of the arrival chosen for the order."""
+    gross, net = local_amounts(F.col("f.quantity"), F.col("f.unit_price"), F.col("f.refund_amount"))
+    return chosen.select(
+        "order_id", *[F.col(f"f.{name}").alias(name) for name in FACT_FIELDS if name != "refund_amount"],
+        F.col("f.refund_amount").cast("decimal(18,4)").alias("refund_amount_local"),
+        gross.alias("gross_amount_local"), net.alias("net_amount_local"),
+        *[c for c in chosen.columns if c not in ("order_id", "f")],
+    )
+
+
+def load_facts(validated: DataFrame, existing: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One fact per order id from its earliest valid arrival (first write wins).
 
     Later arrivals never change a fact, even with other values. Order ids
     already present in ``existing`` are skipped. Local amounts are exact
     decimals: gross = quantity x unit price, net = gross - refund; both are
     NULL where the gross exceeds 18 digits, so such an order is loaded and
-    counted but adds no money.
+    counted but adds no money. ``carry`` names further columns of the arrival
+    to keep.
     """
     valid = validated.filter("is_valid")
-    payload = F.struct(
-        "order_date", "customer_id", "region_id", "product_id", "channel_id", "quantity", "unit_price",
-        "currency", "refund_amount", "ingestion_id",
-    )
+    payload = F.struct(*FACT_FIELDS, "ingestion_id", *carry)
     first = valid.groupBy("order_id").agg(F.min_by(payload, F.col("ingestion_id")).alias("f"))
-    gross = (F.col("f.quantity").cast("decimal(10,0)") * F.col("f.unit_price")).try_cast("decimal(18,4)")
-    facts = first.select(
-        "order_id",
-        F.col("f.order_date").alias("order_date"),
-        F.col("f.customer_id").alias("customer_id"),
-        F.col("f.region_id").alias("region_id"),
-        F.col("f.product_id").alias("product_id"),
-        F.col("f.channel_id").alias("channel_id"),
-        F.col("f.quantity").alias("quantity"),
-        F.col("f.unit_price").alias("unit_price"),
-        F.col("f.currency").alias("currency"),
-        F.col("f.refund_amount").cast("decimal(18,4)").alias("refund_amount_local"),
-        gross.alias("gross_amount_local"),
-        (gross - F.col("f.refund_amount")).try_cast("decimal(18,4)").alias("net_amount_local"),
-        F.col("f.ingestion_id").alias("source_ingestion_id"),
-    )
+    facts = as_facts(first.select("order_id", "f", F.col("f.ingestion_id").alias("source_ingestion_id"),
+                                  *[F.col(f"f.{c}").alias(c) for c in carry]))
     if existing is not None:
         facts = facts.join(existing.select("order_id"), "order_id", "left_anti")
     return facts
@@ -292,6 +298,15 @@ def dead_letter_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def envelope_arrivals(parsed_envelopes: DataFrame, codes: DataFrame) -> DataFrame:
+    """The payloads of good envelopes as validated arrivals: the envelope is their ``ingestion_id``, its fetch time
+    their ``received_at``, and ``element_index`` their place in it."""
+    payloads = parsed_envelopes.filter(F.col("error").isNull()).select(
+        F.col("envelope_id").alias("ingestion_id"), F.col("envelope_id").cast("string").alias("batch_id"),
+        F.col("fetched_at").alias("received_at"), F.col("payload").alias("source_payload"), "element_index")
+    return validate_orders(typed_orders(payloads, carry=("element_index",)), codes)
+
+
 def feed_envelope_ingest(parsed_envelopes: DataFrame, codes: DataFrame, existing: DataFrame) -> DataFrame:
     """Load orders from landed feed envelopes against facts already present.
 
@@ -301,11 +316,7 @@ def feed_envelope_ingest(parsed_envelopes: DataFrame, codes: DataFrame, existing
     payload; other valid payloads are duplicates. One row per envelope with
     received = accepted + rejected + duplicate (all 0 for a bad envelope).
     """
-    payloads = parsed_envelopes.filter(F.col("error").isNull()).select(
-        F.col("envelope_id").alias("ingestion_id"), F.col("envelope_id").cast("string").alias("batch_id"),
-        F.col("fetched_at").alias("received_at"), F.col("payload").alias("source_payload"), "element_index")
-    typed = typed_orders(payloads, carry=("element_index",))
-    checked = validate_orders(typed, codes)
+    checked = envelope_arrivals(parsed_envelopes, codes)
     fresh = checked.filter("is_valid").join(existing.select("order_id"), "order_id", "left_anti")
     order = F.struct("received_at", "ingestion_id", "element_index")
     first = fresh.groupBy("order_id").agg(F.min_by(F.struct("ingestion_id", "element_index"), order).alias("w"))

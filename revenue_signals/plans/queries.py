@@ -21,7 +21,8 @@ from revenue_signals.operators import lifecycle as L
 from revenue_signals.operators import operations as OP
 from revenue_signals.operators import reports
 from revenue_signals.operators import reviews as RV
-from revenue_signals.operators import fx, kpi, orders, scenarios
+from revenue_signals import config
+from revenue_signals.operators import drivers, fx, kpi, mornings, orders, recovery, revisions, scenarios
 from revenue_signals.sources import envelopes
 from revenue_signals.streaming import jobs as streaming
 from revenue_signals.plans.warehouse import Warehouse
@@ -819,3 +820,52 @@ def stream_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Review and action states folded from command streams."""
     return streaming.stream_lifecycle(spark, folder)
+
+
+# -- recovered orders, revisions and hindsight ------------------------------------------
+
+CONSOLIDATED_COLUMNS = [
+    "order_id", "origin", "source_id", "order_date", "customer_id", "region_id", "product_id", "channel_id", "quantity", "unit_price",
+    "currency", "refund_amount_local", "net_amount_local", "exchange_rate_to_usd", "net_amount_usd",
+]
+
+
+def consolidated_order_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """All facts after landed orders, file envelopes and replayed dead letters, each naming the load that brought it."""
+    return Warehouse(spark, folder).recovered.select(*CONSOLIDATED_COLUMNS)
+
+
+def recovery_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days' KPIs and verdicts change once the recovered orders count as well."""
+    wh = Warehouse(spark, folder)
+    series = wh.materialize(kpi.kpi_daily(wh.recovered))
+    scores = W.stored_scores(W.detect_anomalies(series, settings=wh.settings.detector))
+    restated = D.decisions(scores, series, config.RESTATED_VERSION, wh.settings.thresholds)
+    return recovery.restatement((wh.kpi, wh.decided), (series, restated))
+
+
+def order_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded orders whose source has since sent other values, and what that is worth."""
+    wh = Warehouse(spark, folder)
+    return revisions.order_revisions(wh.validated, wh.feed_rates).select(
+        "order_id", "latest_ingestion_id", "changed_fields", "loaded_net_usd", "latest_net_usd", "delta_usd")
+
+
+def rate_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchange rates corrected after they were stored, and the revenue converted at the old ones."""
+    wh = Warehouse(spark, folder)
+    return revisions.rate_revision_impact(wh.table("rate_feed"), wh.feed_rates, wh.rated)
+
+
+def anomaly_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The regions, products and channels that moved revenue on each flagged day."""
+    wh = Warehouse(spark, folder)
+    return drivers.anomaly_drivers(wh.rated, W.calendar_baseline(wh.kpi, settings=wh.settings.detector), wh.scores)
+
+
+def morning_detection_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What each morning's detection run flagged from the orders received by then, against the final verdict."""
+    wh = Warehouse(spark, folder)
+    rated = fx.attach_rates_asof(orders.load_facts(wh.validated, carry=("received_at",)), wh.feed_rates)
+    versions = wh.materialize(mornings.day_versions(rated))
+    return mornings.morning_backtest(mornings.morning_scores(versions, wh.settings.detector), wh.scores)

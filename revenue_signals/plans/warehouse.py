@@ -23,10 +23,12 @@ from revenue_signals.operators import detect as W
 from revenue_signals.operators import evidence as E
 from revenue_signals.operators import lifecycle as L
 from revenue_signals.operators import operations as OP
+from revenue_signals.operators import recovery as RC
 from revenue_signals.operators import reviews as RV
 from revenue_signals.operators import fx, kpi, orders
 from revenue_signals.sources import rates as R
 from revenue_signals.sources.codes import code_dimension
+from revenue_signals.sources.envelopes import parse_feed_envelopes
 from revenue_signals.sources.tables import read_table
 
 
@@ -134,6 +136,14 @@ class Warehouse:
     def decisions(self) -> DataFrame:
         return self.decided.select(*D.DECISION_COLUMNS)
 
+    # -- recovered orders -------------------------------------------------------------
+    @cached_property
+    def recovered(self) -> DataFrame:
+        """Facts of landed orders, file envelopes and replayed dead letters, rated."""
+        arrivals = orders.envelope_arrivals(parse_feed_envelopes(self.table("feed_envelopes")), self.codes)
+        replays = RC.revalidated(self.validated, self.codes, self.as_of)
+        return fx.attach_rates_asof(RC.consolidated_facts(self.validated, arrivals, replays), self.feed_rates)
+
     # -- explanations -----------------------------------------------------------------
     @cached_property
     def history(self) -> DataFrame:
