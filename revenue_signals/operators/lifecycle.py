@@ -283,26 +283,79 @@ def _state_index(status_index: int, bucket: int) -> int:
     return status_index * _BUCKETS + bucket
 
 
+def _action_arguments() -> dict[str, Column]:
+    """The columns that decide what an action command does, and the list of statuses."""
+    return {k: F.col(k) for k in ("command", "actor", "reason", "outcome", "evidence")} | {"statuses": F.array(*[F.lit(s) for s in ACTION_STATES])}
+
+
+def _action_judged(status: str | None, bucket: int, c: dict[str, Column]) -> tuple[Column, Column, Column]:
+    """(status it leads to, whether the command is accepted, whether it is a no-op) of a command meeting a state."""
+    target, noop = _action_move(status, bucket, c)
+    rejected = _action_rejection(c, target, noop)
+    return target, rejected.isNull() & ~noop, rejected.isNull() & noop
+
+
+def _action_reached(status: str | None, bucket: int, target: Column, c: dict[str, Column]) -> Column:
+    """The state reached by an accepted command; a claim uses up an attempt."""
+    attempts = min(bucket + 1, _BUCKETS - 1) if status in ("approved", "failed") else bucket
+    return ((F.array_position(c["statuses"], target) - 1) * _BUCKETS + attempts).cast("int")
+
+
+STATES_A_STATUS = _BUCKETS
+
+
+def review_start() -> Column:
+    """The state of a stored review: its status."""
+    return _index_of(F.col("status"), REVIEW_STATES)
+
+
+def action_start() -> Column:
+    """The state of a stored action: its status and the attempts it has used."""
+    used = F.least(F.greatest(F.col("attempt_count"), F.lit(0)), F.lit(_BUCKETS - 1))
+    return _index_of(F.col("status"), ACTION_STATES) * _BUCKETS + used
+
+
+def verdicts(kind: str) -> Column:
+    """What a command does in every state it can meet, one number a state: the state reached if it is accepted, -1 if
+    it changes nothing, else -2 minus the refusal's place in ``events.REFUSALS``."""
+    from revenue_signals.operators import events
+
+    refusals = F.array(*[F.lit(r) for r in events.REFUSALS])
+
+    def refused(reason: Column) -> Column:
+        return (-1 - F.array_position(refusals, reason)).cast("int")
+
+    found = []
+    if kind == "review":
+        for s, status in enumerate([*REVIEW_STATES, None]):
+            target = _review_target(s, F.col("command"))
+            accepted = _review_rejection(F.col("command"), F.col("actor"), F.col("resolution"), target).isNull()
+            found.append(F.when(accepted, target).otherwise(refused(events.review_refusal(F.lit(status)))))
+        return F.array(*found)
+    c = _action_arguments()
+    for status in [*ACTION_STATES, None]:
+        number, judged = refused(events.action_refusal(F.lit(status))), {}
+        for attempts in range(_BUCKETS):
+            spent = status == "failed" and attempts >= config.MAX_ACTION_ATTEMPTS
+            if spent not in judged:  # attempts decide nothing else
+                judged[spent] = _action_judged(status, attempts, c)
+            target, accepted, noop = judged[spent]
+            found.append(F.when(accepted, _action_reached(status, attempts, target, c)).when(noop, F.lit(-1)).otherwise(number))
+    return F.array(*found)
+
+
 def action_log(actions: DataFrame, commands: DataFrame) -> DataFrame:
     """Every command on a stored action with its outcome (accepted, refused
     with a reason, or a no-op). Retry budgets count against the stored
     attempt count plus accepted claims."""
     statuses = list(ACTION_STATES) + [None]
-    c = {k: F.col(k) for k in ("command", "actor", "reason", "outcome", "evidence")}
+    c = _action_arguments()
     vector = []
     for si, status in enumerate(statuses):
         for b in range(_BUCKETS):
-            target, noop = _action_move(status, b, c)
-            ok = _action_rejection(c, target, noop).isNull() & ~noop
-            nb = min(b + 1, _BUCKETS - 1)
-            moved = F.lit(_state_index(si, b))
-            for ti, tname in enumerate(ACTION_STATES):
-                nbucket = nb if (status in ("approved", "failed")) else b
-                moved = F.when(target == tname, F.lit(_state_index(ti, nbucket))).otherwise(moved)
-            vector.append(F.when(ok, moved).otherwise(F.lit(_state_index(si, b))))
-    bucket0 = F.least(F.greatest(F.col("attempt_count"), F.lit(0)), F.lit(_BUCKETS - 1))
-    start = actions.select("action_id", (_index_of(F.col("status"), ACTION_STATES) * _BUCKETS + bucket0).alias("_s0"),
-                           F.col("status").alias("_stored"))
+            target, ok, _ = _action_judged(status, b, c)
+            vector.append(F.when(ok, _action_reached(status, b, target, c)).otherwise(F.lit(_state_index(si, b))))
+    start = actions.select("action_id", action_start().alias("_s0"), F.col("status").alias("_stored"))
     cmds = commands.join(start, "action_id")
     folded = prefix_states(cmds.withColumn("_t", F.array(*vector)), "action_id", F.col("_s0"))
     before = F.col("_before")

@@ -24,6 +24,7 @@ from revenue_signals.operators import reviews as RV
 from revenue_signals import config
 from revenue_signals.operators import drivers, fx, kpi, mornings, orders, recovery, revisions, scenarios
 from revenue_signals.sources import envelopes
+from revenue_signals.streaming import command_log
 from revenue_signals.streaming import jobs as streaming
 from revenue_signals.plans.warehouse import Warehouse
 from revenue_signals.sources import rates as R
@@ -869,3 +870,8 @@ def morning_detection_backtest(spark: SparkSession, folder: str) -> DataFrame:
     rated = fx.attach_rates_asof(orders.load_facts(wh.validated, carry=("received_at",)), wh.feed_rates)
     versions = wh.materialize(mornings.day_versions(rated))
     return mornings.morning_backtest(mornings.morning_scores(versions, wh.settings.detector), wh.scores)
+
+
+def stream_command_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The outcome of every review and action command, judged as they stream in."""
+    return command_log.stream_command_log(Warehouse(spark, folder).spark, folder)
