@@ -95,6 +95,14 @@ def recover_stale_actions(states: DataFrame, as_of: Column, minutes: int = 60) -
     )
 
 
+def apply_action_recovery(states: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Action states after earlier recoveries: an execution that was recovered and has not reported back since is unknown."""
+    known = recovered.select("action_id", "last_claimed_at").distinct().withColumn("_recovered", F.lit(True))
+    lost = F.col("_recovered") & (F.col("status") == "executing")
+    return states.join(known, ["action_id", "last_claimed_at"], "left").withColumn(
+        "status", F.when(lost, F.lit("execution_unknown")).otherwise(F.col("status"))).select(*states.columns)
+
+
 def reconcile_actions(actions: DataFrame, commands: DataFrame) -> DataFrame:
     """Settle stored unknown outcomes from human findings: the first finding
     with an actor, evidence and outcome executed or failed wins."""

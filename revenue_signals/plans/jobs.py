@@ -279,26 +279,65 @@ def purge_staging(spark: SparkSession, warehouse: str, as_of: str, days: int = 9
 
 def maintenance_sweep(spark: SparkSession, landed: str, warehouse: str, as_of: str,
                       purge: bool = False) -> DataFrame:
-    """Recover stale runs and actions, write each recovery to the
-    operational log, purge staging when asked, and report the sweep's steps."""
+    """Recover stale runs and actions, store each recovery and log it, purge staging when asked, and report the steps.
+
+    Later sweeps start from the stored recoveries, so they recover nothing
+    again. The log follows from what is stored: a sweep that failed before
+    logging is completed by the next.
+    """
     if purge:
         purge_staging(spark, warehouse, as_of)
     from revenue_signals.operators import actions as A
     from revenue_signals.operators import operations as OP
     from revenue_signals.plans import queries as Q
     from revenue_signals.plans.warehouse import Warehouse
-    wh = Warehouse(spark, landed, as_of=as_of)
+    runs, actions = _path(warehouse, "run_recoveries"), _path(warehouse, "action_recoveries")
+    wh = Warehouse(spark, landed, as_of=as_of, run_recoveries=store.read(spark, runs), action_recoveries=store.read(spark, actions))
+    report = wh.materialize(Q.sweep_report(wh))
+    store.insert_if_absent(spark, runs, wh.recovered_runs, ["run_id"])
+    store.insert_if_absent(spark, actions, wh.recovered_actions, ["action_id", "last_claimed_at"])
     reconciled = A.reconcile_actions(wh.table("remediation_actions"), wh.table("action_commands"))
-    empty_replays = spark.createDataFrame([], "original_ingestion_id bigint, original_batch_id string, "
-                                              "attempt_number int, outcome string, error_message string")
-    log = OP.operational_log(wh.recovered_runs, wh.recovered_actions, reconciled, empty_replays)
-    logged = store.read(spark, _path(warehouse, "operational_log"))
-    if logged is not None:
-        log = log.join(logged.select("event", "entity_id"), ["event", "entity_id"], "left_anti")
-    store.append(spark, _path(warehouse, "operational_log"), log)
-    store.replace(spark, _path(warehouse, "run_ledger_recovered"),
-                  OP.apply_run_recovery(wh.table("run_ledger"), wh.recovered_runs))
-    return Q.maintenance_sweep(spark, landed)
+    no_replays = spark.createDataFrame([], "original_ingestion_id bigint, original_batch_id string, "
+                                           "attempt_number int, outcome string, error_message string")
+    log = OP.operational_log(store.read(spark, runs), store.read(spark, actions), reconciled, no_replays)
+    store.insert_if_absent(spark, _path(warehouse, "operational_log"), log, ["event", "entity_id", "detail"])
+    return report
+
+
+def order_recovery(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Store the facts of all loads (landed orders, file envelopes, replayed dead letters) with their origin.
+
+    Bad envelopes are quarantined with their error. Every replayed payload is
+    copied into a replay batch that names the arrival it comes from. Only
+    orders without a fact are added, so a second run adds none. One
+    run-ledger row per load counts the facts it brought.
+    """
+    from revenue_signals.plans.warehouse import Warehouse
+    from revenue_signals.sources.envelopes import parse_feed_envelopes
+    wh = Warehouse(spark, landed, as_of=as_of)
+    bad = parse_feed_envelopes(wh.table("feed_envelopes")).filter(F.col("error").isNotNull()).select("envelope_id", "fetched_at", "error")
+    store.insert_if_absent(spark, _path(warehouse, "quarantined_envelopes"), bad, ["envelope_id"])
+    copies = orders.dead_letters(wh.validated, wh.table("order_landing")).select(
+        F.concat(F.lit("replay-"), F.lit(as_of)).alias("batch_id"), F.col("ingestion_id").alias("original_ingestion_id"),
+        F.col("batch_id").alias("original_batch_id"), "source_payload")
+    store.insert_if_absent(spark, _path(warehouse, "replayed_arrivals"), copies, ["original_ingestion_id"])
+    new = store.insert_if_absent(spark, _path(warehouse, "all_facts"), wh.recovered, ["order_id"])
+    loads = spark.createDataFrame([("landing", "orders_ingestion"), ("envelope", "envelope_ingestion"), ("replay", "ingestion_replay")], "origin string, source string")
+    counts = loads.join(new.groupBy("origin").agg(F.count(F.lit(1)).alias("records_accepted")), "origin", "left")
+    _ledger(spark, warehouse, counts.fillna(0).drop("origin").withColumns({
+        "status": F.lit("success"), "started_at": F.lit(as_of).cast("timestamp"), "finished_at": F.current_timestamp()}))
+    return new
+
+
+def restatement(spark: SparkSession, warehouse: str, as_of: str, settings: Settings = Settings()) -> DataFrame:
+    """Rebuild KPIs, scores and decisions from the facts of all loads, stored under a decision version of their own."""
+    series = kpi.kpi_daily(store.read(spark, _path(warehouse, "all_facts"))).checkpoint(eager=True)
+    store.replace(spark, _path(warehouse, "kpi_daily_restated"), series)
+    scores = W.stored_scores(W.detect_anomalies(series, settings=settings.detector))
+    decided = D.decisions(scores, series, config.RESTATED_VERSION, settings.thresholds).checkpoint(eager=True)
+    store.upsert(spark, _path(warehouse, "anomaly_decisions"), decided.select(*D.DECISION_COLUMNS), ["calendar_date", "decision_version"])
+    _ledger(spark, warehouse, _run_row(spark, "anomaly_decision", "success", as_of))
+    return decided
 
 
 def daily_run(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame | None:
@@ -312,7 +351,7 @@ def daily_run(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> D
 
 JOBS = ("orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision", "daily",
         "explanation_requests", "hypothesis_intake", "notification_routing", "remediation_execution",
-        "maintenance_sweep")
+        "maintenance_sweep", "order_recovery", "restatement")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -337,6 +376,8 @@ def main(argv: list[str] | None = None) -> None:
         anomaly_detection(spark, args.warehouse, args.as_of, args.mode)
     elif args.job == "anomaly_decision":
         anomaly_decision(spark, args.warehouse, args.as_of)
+    elif args.job == "restatement":
+        restatement(spark, args.warehouse, args.as_of)
     elif args.job == "daily":
         daily_run(spark, args.landed, args.warehouse, args.as_of)
     elif args.job == "maintenance_sweep":
@@ -344,7 +385,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         downstream = {"explanation_requests": explanation_requests, "hypothesis_intake": hypothesis_intake,
                       "notification_routing": notification_routing, "remediation_execution": remediation_execution,
-                      "maintenance_sweep": maintenance_sweep}
+                      "maintenance_sweep": maintenance_sweep, "order_recovery": order_recovery}
         downstream[args.job](spark, args.landed, args.warehouse, args.as_of)
 
 

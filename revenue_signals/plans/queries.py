@@ -729,8 +729,12 @@ def operational_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def maintenance_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """One maintenance pass with purge and replay disabled."""
-    wh = Warehouse(spark, folder)
-    return OP.maintenance_sweep(spark, {
+    return sweep_report(Warehouse(spark, folder))
+
+
+def sweep_report(wh: Warehouse) -> DataFrame:
+    """What each step of a maintenance pass over this state changes or reports."""
+    return OP.maintenance_sweep(wh.spark, {
         "recover_stale_runs": wh.recovered_runs,
         "recover_stale_actions": wh.recovered_actions,
         "review_escalations": wh.review_ageing.filter("escalatable"),

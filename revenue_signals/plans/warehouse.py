@@ -36,18 +36,24 @@ class Warehouse:
     """Derived relations over the landed tables in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings(),
-                 as_of: str = "2027-03-01T00:00:00Z", landing: DataFrame | None = None):
+                 as_of: str = "2027-03-01T00:00:00Z", landing: DataFrame | None = None,
+                 run_recoveries: DataFrame | None = None, action_recoveries: DataFrame | None = None):
         self.spark = session.configure(spark)
         self.folder = folder
         self.settings = settings
         self.as_of_text = as_of
         self._landing = landing
+        # What earlier maintenance recovered, on top of the landed state.
+        self._run_recoveries, self._action_recoveries = run_recoveries, action_recoveries
 
     # -- raw tables ---------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         if name == "order_landing" and self._landing is not None:
             return self._landing
-        return read_table(self.spark, self.folder, name)
+        landed = read_table(self.spark, self.folder, name)
+        if name == "run_ledger" and self._run_recoveries is not None:
+            return OP.apply_run_recovery(landed, self._run_recoveries)
+        return landed
 
     @property
     def as_of(self):
@@ -184,7 +190,8 @@ class Warehouse:
 
     @cached_property
     def action_folded(self) -> DataFrame:
-        return L.action_states(self.table("remediation_actions"), self.action_log)
+        states = L.action_states(self.table("remediation_actions"), self.action_log)
+        return states if self._action_recoveries is None else A.apply_action_recovery(states, self._action_recoveries)
 
     @cached_property
     def review_ageing(self) -> DataFrame:

@@ -1,102 +1,84 @@
-"""Warehouse tables on shared storage, written the way the jobs need them.
-
-A table is a folder with data parts and an append-only commit log:
-
-    <table>/parts/part=<n>/...    rows written by one write
-    <table>/commits/...           one row per finished write: (part, kind)
-
-A write first writes its part, then appends its commit row; readers only
-see committed parts, so a failed or interrupted job leaves the previous
-contents readable (an uncommitted part is ignored and overwritten by the
-next attempt). ``kind`` is 'replace' (the table is this part and later
-ones) or 'insert' (this part adds rows). On top of that:
+"""Warehouse tables on shared storage: ordinary Parquet datasets, written the ways the jobs need.
 
 - ``replace``: a full rebuild (the KPI series);
 - ``insert_if_absent``: first write wins on a key, appending only new keys
   (facts, rates, hypotheses, notifications, reviews, actions);
-- ``upsert``: rows replace those with the same key, other keys and
-  versions stay (scores and decisions);
-- ``append``: add rows to an append-only log (run ledger, operational
-  events).
+- ``upsert``: rows replace those with the same key, other keys and versions
+  stay (scores, decisions, customers). Such a table is partitioned by month or
+  by a hash of its key, and only the partitions that hold new rows are written;
+- ``append``: add rows to an append-only log (run ledger, operational events).
+
+Rows are computed and stored in the checkpoint folder before a table is
+touched, so a job that fails while computing leaves its tables as they were.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "part bigint, kind string, committed_at timestamp"
+from revenue_signals import session
+
+PART = "table_part"
+KEY_PARTS = 64
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame:
+def read(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """The table's rows, or None for a table never written."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/commits")
-    except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(table).drop(PART)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def _visible_parts(spark: SparkSession, table: str) -> tuple[list[int], int]:
-    """Committed parts readers see, and the next part number."""
-    rows = _commits(spark, table).select("part", "kind").collect()
-    if not rows:
-        return [], 1
-    last_replace = max((r.part for r in rows if r.kind == "replace"), default=0)
-    parts = sorted(r.part for r in rows if r.part >= last_replace)
-    return parts, max(r.part for r in rows) + 1
+def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of a table, or an empty frame with ``schema``."""
+    df = read(spark, table, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
 
 
-def read(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
-    """The table's committed rows, or None for a table never written."""
-    parts, _ = _visible_parts(spark, table)
-    if not parts:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(*[f"{table}/parts/part={p}" for p in parts])
+def _computed(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    session.checkpoint_dir(spark)
+    return rows.checkpoint(eager=True)
 
 
-def _write(spark: SparkSession, table: str, rows: DataFrame, kind: str) -> int:
-    _, part = _visible_parts(spark, table)
-    rows.write.mode("overwrite").parquet(f"{table}/parts/part={part}")
-    commit = spark.createDataFrame([(part, kind)], "part bigint, kind string").withColumn(
-        "committed_at", F.current_timestamp())
-    commit.coalesce(1).write.mode("append").parquet(f"{table}/commits")
-    return part
+def replace(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the whole table."""
+    _computed(spark, rows).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
 
 
-def replace(spark: SparkSession, table: str, rows: DataFrame) -> int:
-    """Make ``rows`` the whole table; returns the part number written."""
-    return _write(spark, table, rows, "replace")
+def append(spark: SparkSession, log: str, rows: DataFrame) -> None:
+    """Append rows to an append-only log; existing rows are never rewritten."""
+    rows.write.mode("append").parquet(log)
 
 
 def insert_if_absent(spark: SparkSession, table: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Append the rows whose key is not stored yet (first write wins) and
-    return them. Only the new rows are written."""
+    """Append the rows whose key is not stored yet (first write wins) and return them."""
     current = read(spark, table)
     new = rows.dropDuplicates(key)
     if current is not None:
-        new = new.join(current.select(*key), key, "left_anti")
-    part = _write(spark, table, new, "insert")
-    return spark.read.parquet(f"{table}/parts/part={part}")
+        new = new.join(current.select(*key), key, "left_anti").select(*rows.columns)
+    new = _computed(spark, new)
+    append(spark, table, new)
+    return new
 
 
-def upsert(spark: SparkSession, table: str, rows: DataFrame, key: list[str]) -> None:
-    """Replace stored rows sharing a key with ``rows``; keep all others."""
-    current = read(spark, table)
-    if current is None:
-        replace(spark, table, rows)
-        return
-    staged = rows.checkpoint(eager=True)
-    merged = current.join(staged.select(*key), key, "left_anti").unionByName(staged)
-    replace(spark, table, merged)
-
-
-def append(spark: SparkSession, log: str, rows: DataFrame) -> None:
-    """Append rows to an append-only log; existing rows are never rewritten."""
-    _write(spark, log, rows, "insert")
+def _part(key: list[str]) -> Column:
+    """The partition of a row: the month of its date, or a slice of its key's hashes."""
+    if "calendar_date" in key:
+        return F.year("calendar_date") * 100 + F.month("calendar_date")
+    return F.pmod(F.xxhash64(*key), F.lit(KEY_PARTS)).cast("int")
 
 
-def read_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The committed rows of a table, or an empty frame with ``schema``."""
-    df = read(spark, table, schema)
-    return df if df is not None else spark.createDataFrame([], schema)
+def upsert(spark: SparkSession, table: str, rows: DataFrame, key: list[str]) -> None:
+    """Replace stored rows sharing a key with ``rows``; keep all others."""
+    new = _computed(spark, rows.withColumn(PART, _part(key)))
+    if read(spark, table) is not None:
+        touched = [r[PART] for r in new.select(PART).distinct().collect()]  # one number a partition
+        held = spark.read.parquet(table).filter(F.col(PART).isin(touched))
+        new = _computed(spark, held.join(new.select(*key), key, "left_anti").unionByName(new))
+    new.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(table)

@@ -3,12 +3,14 @@ adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from revenue_signals import config
 from revenue_signals.operators import decide as D
 from revenue_signals.plans import jobs
 from revenue_signals.plans.warehouse import Warehouse
@@ -30,19 +32,32 @@ def test_daily_run_is_idempotent(spark, data_root):
     decisions = store.read(spark, f"{warehouse}/anomaly_decisions")
     assert rows(decisions.collect()) == rows(wh.decisions.select(*D.DECISION_COLUMNS).collect())
 
+    n_facts, n_days, decided = facts.count(), kpi.count(), rows(decisions.collect())
     again = jobs.orders_ingestion(spark, landed, warehouse, AS_OF)
     assert again.count() == 0  # every batch has a closed run
     jobs.fx_rate_sync(spark, landed, warehouse, AS_OF)
     jobs.kpi_refresh(spark, warehouse, AS_OF)
     jobs.anomaly_detection(spark, warehouse, AS_OF, mode="incremental")
     jobs.anomaly_decision(spark, warehouse, AS_OF)
-    assert store.read(spark, f"{warehouse}/facts").count() == facts.count()
-    assert rows(store.read(spark, f"{warehouse}/anomaly_decisions").collect()) == rows(decisions.collect())
-    assert store.read(spark, f"{warehouse}/anomaly_scores").count() == kpi.count()
+    assert store.read(spark, f"{warehouse}/facts").count() == n_facts
+    assert rows(store.read(spark, f"{warehouse}/anomaly_decisions").collect()) == decided
+    assert store.read(spark, f"{warehouse}/anomaly_scores").count() == n_days
     ledger = store.read(spark, f"{warehouse}/run_ledger")
     sources = {r.source for r in ledger.select("source").distinct().collect()}
     assert sources == {"orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision"}
 
+    counts = []
+    for _ in range(2):
+        jobs.order_recovery(spark, landed, warehouse, AS_OF)
+        jobs.restatement(spark, warehouse, AS_OF)
+        counts.append({t: store.read(spark, f"{warehouse}/{t}").count() for t in (
+            "all_facts", "quarantined_envelopes", "replayed_arrivals", "kpi_daily_restated", "anomaly_decisions")})
+    assert counts[0] == counts[1]
+    assert rows(store.read(spark, f"{warehouse}/all_facts").select("order_id", "origin").collect()) == rows(wh.recovered.select("order_id", "origin").collect())
+    verdicts = store.read(spark, f"{warehouse}/anomaly_decisions")
+    assert rows(verdicts.filter(F.col("decision_version") == config.DECISION_VERSION).collect()) == decided
+    assert verdicts.filter(F.col("decision_version") == config.RESTATED_VERSION).count() == counts[0]["kpi_daily_restated"]
+
 
 def test_downstream_jobs_write_once(spark, data_root):
     landed = os.path.join(data_root, "sf0.001")
@@ -117,3 +132,24 @@ def test_failed_run_is_completed_and_late_rows_are_read(spark, data_root, monkey
         assert rows(customers.select("customer_id", "first_seen_date", "orders_count").collect()) == rows(want.collect())
     assert store.read(spark, f"{warehouse}/staging").count() == landing.count()
     assert jobs.orders_ingestion(spark, folders[1], warehouse, AS_OF).count() == 0
+
+
+def test_a_second_sweep_recovers_nothing_again(spark, data_root):
+    landed, warehouse = os.path.join(data_root, "sf0.01"), tempfile.mkdtemp(prefix="warehouse-sweep-")
+    first, second = ({r.step: r.changed for r in jobs.maintenance_sweep(spark, landed, warehouse, AS_OF).collect()} for _ in range(2))
+    assert first["recover_stale_runs"] > 0 and first["recover_stale_actions"] > 0
+    assert second["recover_stale_runs"] == second["recover_stale_actions"] == 0
+    log = store.read(spark, f"{warehouse}/operational_log").groupBy("event").count().collect()
+    assert {r.event: r["count"] for r in log if r.event.endswith("recovered")} == {
+        "run_recovered": first["recover_stale_runs"], "action_recovered": first["recover_stale_actions"]}
+
+
+def test_upserts_rewrite_only_what_shares_a_key(spark):
+    table, schema = f"{tempfile.mkdtemp(prefix='table-')}/scores", "calendar_date date, version string, score int"
+    day = lambda month, n: dt.date(2025, month, n)
+    put = lambda *given: store.upsert(spark, table, spark.createDataFrame(given, schema), ["calendar_date", "version"])
+    assert store.read(spark, table) is None
+    put((day(1, 1), "a", 1), (day(1, 2), "a", 2), (day(2, 1), "a", 3))
+    put((day(1, 1), "a", 9), (day(1, 1), "b", 8))
+    assert sorted(map(tuple, store.read(spark, table).collect())) == [
+        (day(1, 1), "a", 9), (day(1, 1), "b", 8), (day(1, 2), "a", 2), (day(2, 1), "a", 3)]
