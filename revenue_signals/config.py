@@ -7,6 +7,7 @@ deployment can change a threshold or a calendar without touching code.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 # Valid business calendar (inclusive).
 CALENDAR_FROM = "2025-01-01"
@@ -26,6 +27,8 @@ DETECTOR_VERSION = "detector-v1"
 DECISION_VERSION = "decision-v1"
 #: Decisions over the recovered facts, stored beside the first ones.
 RESTATED_VERSION = "decision-v1-restated"
+#: Decisions whose money limits follow the business's size.
+SCALED_VERSION = "decision-v3"
 PROMPT_VERSION = "prompt-4"
 MODEL_NAME = "textgen-large-2"
 
@@ -81,8 +84,11 @@ class DecisionThresholds:
     orders_decline_pct_severe: float = 30
     multi_signal_min_count: int = 3
 
+    #: The median trading day for which the money limits were set.
+    typical_day_usd: ClassVar[int] = 11146
+
     def as_dict(self) -> dict[str, float]:
-        return {k: getattr(self, k) for k in self.__dataclass_fields__}
+        return {k: getattr(self, k) for k in self.__dataclass_fields__ if k != "typical_day_usd"}
 
 
 # Decision reason vocabulary (12 codes).

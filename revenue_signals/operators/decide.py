@@ -6,7 +6,7 @@ rule wins in each list. All of this runs on one row per scored day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revenue_signals import config
@@ -14,11 +14,14 @@ from revenue_signals.config import DecisionThresholds
 
 
 def business_impact(stored: DataFrame, kpi: DataFrame, thresholds: DecisionThresholds = DecisionThresholds(),
-                    keys: list[str] | None = None) -> DataFrame:
+                    keys: list[str] | None = None, day_size: str | None = None) -> DataFrame:
     """Expected and actual revenue, deltas, impact tier and damage flags per scored day.
 
     ``stored`` are stored scores (see ``detect.stored_scores``); the KPI row
-    of the same day gives the actual net revenue.
+    of the same day gives the actual net revenue. ``day_size`` names a column
+    of ``stored`` with the business's usual daily revenue: the money limits
+    then follow it, from those set for ``typical_day_usd``. Without a positive
+    size the tier is unknown.
     """
     keys = list(keys or [])
     t = thresholds
@@ -35,11 +38,16 @@ def business_impact(stored: DataFrame, kpi: DataFrame, thresholds: DecisionThres
         "revenue_delta_pct": pct,
     })
     d, p = F.abs(F.col("revenue_delta_usd")), F.abs(F.col("revenue_delta_pct"))
+    sized = F.lit(True) if day_size is None else F.coalesce(F.col(day_size) > 0, F.lit(False))
+
+    def reaches(limit: float) -> Column:
+        return d >= limit if day_size is None else d * t.typical_day_usd >= F.col(day_size) * limit
+
     tier = (F.when(F.col("baseline_status") != "scored", F.lit(None).cast("string"))
-            .when(F.col("revenue_delta_usd").isNull() | F.col("revenue_delta_pct").isNull(), F.lit("unknown"))
-            .when((d >= t.severe_revenue_delta_usd) & (p >= t.severe_revenue_delta_pct), F.lit("severe"))
-            .when((d >= t.material_revenue_delta_usd) & (p >= t.material_revenue_delta_pct), F.lit("material"))
-            .when(d >= t.trivial_revenue_delta_usd, F.lit("limited"))
+            .when(F.col("revenue_delta_usd").isNull() | F.col("revenue_delta_pct").isNull() | ~sized, F.lit("unknown"))
+            .when(reaches(t.severe_revenue_delta_usd) & (p >= t.severe_revenue_delta_pct), F.lit("severe"))
+            .when(reaches(t.material_revenue_delta_usd) & (p >= t.material_revenue_delta_pct), F.lit("material"))
+            .when(reaches(t.trivial_revenue_delta_usd), F.lit("limited"))
             .otherwise(F.lit("trivial")))
     flags = {
         "refund_spike": F.coalesce(F.col("refund_rate_deviation") >= F.lit(t.refund_rate_spike_severe), F.lit(False)),
@@ -125,15 +133,39 @@ DECISION_COLUMNS = [
 
 
 def decisions(stored: DataFrame, kpi: DataFrame, version: str = config.DECISION_VERSION,
-              thresholds: DecisionThresholds = DecisionThresholds(), keys: list[str] | None = None) -> DataFrame:
+              thresholds: DecisionThresholds = DecisionThresholds(), keys: list[str] | None = None,
+              day_size: str | None = None) -> DataFrame:
     """The whole decision step: impact, verdict and sorted reason codes per day.
 
     Keeps every impact and score column so later reports need no re-join.
     """
-    decided = decide(business_impact(stored, kpi, thresholds, keys), version)
+    decided = decide(business_impact(stored, kpi, thresholds, keys, day_size), version)
     return decided.withColumn("reason_codes", F.array_sort(reason_codes(decided)))
 
 
+def trailing_day_size(kpi: DataFrame, days: int = 90) -> DataFrame:
+    """The median net revenue of the complete days among the ``days`` calendar days before each date (4 places)."""
+    earlier = Window.orderBy(F.unix_date("calendar_date")).rangeBetween(-days, -1)  # one row a date
+    values = F.sort_array(F.collect_list(F.when(F.col("is_complete"), F.col("net_revenue_usd"))).over(earlier))
+    known = kpi.select("calendar_date", values.alias("_v")).withColumn("_n", F.size("_v"))
+    middle = F.expr("try_element_at(_v, cast((_n + 1) div 2 as int)) + try_element_at(_v, cast(_n div 2 + 1 as int))")
+    return known.select("calendar_date", F.when(F.col("_n") > 0, F.round(middle / 2, 4)).cast("decimal(18,4)").alias("trailing_median_usd"))
+
+
+def scaled_decisions(stored: DataFrame, kpi: DataFrame, version: str = config.SCALED_VERSION,
+                     thresholds: DecisionThresholds = DecisionThresholds()) -> DataFrame:
+    """Decisions whose money limits follow the business's own size, as known before each date."""
+    sized = stored.join(trailing_day_size(kpi), "calendar_date", "left")
+    return decisions(sized, kpi, version, thresholds, day_size="trailing_median_usd")
+
+
+def against_fixed_limits(scaled: DataFrame, fixed: DataFrame) -> DataFrame:
+    """Each date's decision under scaled limits beside that under fixed ones."""
+    both = scaled.join(fixed.select("calendar_date", F.col("severity").alias("fixed_severity")), "calendar_date")
+    return both.select("calendar_date", "decision_version", "trailing_median_usd", "business_impact_tier", "severity", "primary_reason_code",
+                       "fixed_severity", (F.col("severity") != F.col("fixed_severity")).alias("verdict_changed"))
+
+
 def decision_reasons(decided: DataFrame) -> DataFrame:
     """One row per (date, version, reason code)."""
     return decided.select("calendar_date", "decision_version", F.explode("reason_codes").alias("reason_code"))

@@ -14,19 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revenue_signals.config import DetectorSettings
-from revenue_signals.operators import detect, kpi
+from revenue_signals import config
+from revenue_signals.config import DecisionThresholds, DetectorSettings
+from revenue_signals.operators import decide, detect, kpi
 
 RUN_HOUR = 7
+DECISION_TIME = (7, 30)
 
 
-def day_versions(rated: DataFrame, hour: int = RUN_HOUR) -> DataFrame:
+def day_versions(rated: DataFrame, hour: int = RUN_HOUR, minute: int = 0) -> DataFrame:
     """KPI measures of each date as known from the run of ``valid_from`` to that of ``valid_to`` (NULL: still valid).
 
-    The run for a date takes place at ``hour`` on the following day and knows
-    the facts received before. ``rated`` carries their ``received_at``.
+    The run for a date takes place at ``hour``:``minute`` on the following day
+    and knows the facts received before. ``rated`` carries their ``received_at``.
     """
-    run = F.greatest(F.col("order_date"), F.to_date(F.col("received_at") - F.make_dt_interval(hours=F.lit(hour))))
+    run = F.greatest(F.col("order_date"), F.to_date(F.col("received_at") - F.make_dt_interval(hours=F.lit(hour), mins=F.lit(minute))))
     sums = {"gross_revenue_usd": "gross_amount_usd", "refund_amount_usd": "refund_amount_usd", "net_revenue_usd": "net_amount_usd"}
     added = rated.groupBy(F.col("order_date").alias("calendar_date"), run.alias("valid_from")).agg(
         F.count(F.lit(1)).alias("orders_count"), F.count("exchange_rate_to_usd").alias("converted_orders"),
@@ -65,3 +67,29 @@ def morning_backtest(mornings: DataFrame, final: DataFrame) -> DataFrame:
                .when(F.col("final_flag"), "missed").otherwise("quiet"))
     return both.select("calendar_date", F.coalesce("orders_count", F.lit(0)).alias("morning_orders"), F.col("baseline_status").alias("morning_status"),
                        F.col("anomaly_score").alias("morning_score"), flag.alias("morning_flag"), "final_flag", outcome.alias("outcome"))
+
+
+def verdict_history(versions: DataFrame, hour: int = DECISION_TIME[0], minute: int = DECISION_TIME[1],
+                    settings: DetectorSettings = DetectorSettings(), thresholds: DecisionThresholds = DecisionThresholds()) -> DataFrame:
+    """Every severity that a date was given by some morning's decision run, from the run that first gave it.
+
+    Each run is scored as a series of its own, over the versions it could
+    know. Only dates that a new version may have moved are scored: those from
+    the earliest date with one on. ``versions`` come from ``day_versions`` with
+    the same time and are read twice, so they should be stored.
+    """
+    last = versions.agg(F.max("valid_from")).first()[0]  # nothing changes after this run
+    runs = F.sequence("valid_from", F.coalesce("valid_to", F.lit(last).cast("date")))
+    known = versions.withColumn("run", F.explode(runs)).withColumn(
+        "_moved", F.min(F.when(F.col("run") == F.col("valid_from"), F.col("calendar_date"))).over(Window.partitionBy("run")))
+    known = known.drop("valid_from", "valid_to")
+    baselined = detect.calendar_baseline(known, ["run"], settings).filter(F.col("calendar_date") >= F.col("_moved"))
+    scores = detect.stored_scores(detect.score(baselined, ["run"], settings=settings))
+    decided = decide.decide(decide.business_impact(scores, known, thresholds, ["run"]))
+    earlier = Window.partitionBy("calendar_date").orderBy("run")  # one row a run
+    changes = decided.withColumn("previous_severity", F.lag("severity").over(earlier)).filter(~F.col("severity").eqNullSafe(F.col("previous_severity")))
+    rank = F.array(*[F.lit(s) for s in config.SEVERITIES])
+    return changes.select(
+        "calendar_date", (F.date_add("run", 1).cast("timestamp") + F.make_dt_interval(hours=F.lit(hour), mins=F.lit(minute))).alias("decided_at"),
+        "severity", "previous_severity", F.col("actual_net_revenue_usd").alias("net_revenue_usd"),
+        F.coalesce(F.array_position(rank, F.col("severity")) > F.array_position(rank, F.col("previous_severity")), F.lit(False)).alias("escalated"))

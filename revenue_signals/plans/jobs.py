@@ -340,6 +340,29 @@ def restatement(spark: SparkSession, warehouse: str, as_of: str, settings: Setti
     return decided
 
 
+def scaled_decision(spark: SparkSession, warehouse: str, as_of: str, settings: Settings = Settings()) -> DataFrame:
+    """Grade stored scores under limits that follow the business's size; store decisions and day sizes as a version of their own."""
+    series, scores = store.read(spark, _path(warehouse, "kpi_daily")), store.read(spark, _path(warehouse, "anomaly_scores"))
+    decided = D.scaled_decisions(scores.filter(F.col("detector_version") == config.DETECTOR_VERSION), series,
+                                 thresholds=settings.thresholds).checkpoint(eager=True)
+    key = ["calendar_date", "decision_version"]
+    store.upsert(spark, _path(warehouse, "anomaly_decisions"), decided.select(*D.DECISION_COLUMNS), key)
+    store.upsert(spark, _path(warehouse, "decision_day_sizes"), decided.select(*key, "trailing_median_usd"), key)
+    _ledger(spark, warehouse, _run_row(spark, "anomaly_decision", "success", as_of))
+    return decided
+
+
+def verdict_replay(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame:
+    """Store each verdict with the time from which it stood, and one follow-up notice per verdict that got worse; nothing twice."""
+    from revenue_signals.plans import queries as Q
+    key = ["calendar_date", "decided_at"]
+    new = store.insert_if_absent(spark, _path(warehouse, "verdict_history"), Q.verdict_history(spark, landed), key)
+    worse = store.read(spark, _path(warehouse, "verdict_history")).filter("escalated").select(*key, "previous_severity", "severity")
+    store.insert_if_absent(spark, _path(warehouse, "follow_up_notices"), worse, key)
+    _ledger(spark, warehouse, _run_row(spark, "anomaly_decision", "success", as_of))
+    return new
+
+
 def daily_run(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> DataFrame | None:
     """Ingestion, rate sync, KPI refresh, detection and decisions in order."""
     orders_ingestion(spark, landed, warehouse, as_of)
@@ -351,7 +374,7 @@ def daily_run(spark: SparkSession, landed: str, warehouse: str, as_of: str) -> D
 
 JOBS = ("orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision", "daily",
         "explanation_requests", "hypothesis_intake", "notification_routing", "remediation_execution",
-        "maintenance_sweep", "order_recovery", "restatement")
+        "maintenance_sweep", "order_recovery", "restatement", "scaled_decision", "verdict_replay")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -378,6 +401,8 @@ def main(argv: list[str] | None = None) -> None:
         anomaly_decision(spark, args.warehouse, args.as_of)
     elif args.job == "restatement":
         restatement(spark, args.warehouse, args.as_of)
+    elif args.job == "scaled_decision":
+        scaled_decision(spark, args.warehouse, args.as_of)
     elif args.job == "daily":
         daily_run(spark, args.landed, args.warehouse, args.as_of)
     elif args.job == "maintenance_sweep":
@@ -385,7 +410,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         downstream = {"explanation_requests": explanation_requests, "hypothesis_intake": hypothesis_intake,
                       "notification_routing": notification_routing, "remediation_execution": remediation_execution,
-                      "maintenance_sweep": maintenance_sweep, "order_recovery": order_recovery}
+                      "maintenance_sweep": maintenance_sweep, "order_recovery": order_recovery, "verdict_replay": verdict_replay}
         downstream[args.job](spark, args.landed, args.warehouse, args.as_of)
 
 

@@ -22,7 +22,7 @@ from revenue_signals.operators import operations as OP
 from revenue_signals.operators import reports
 from revenue_signals.operators import reviews as RV
 from revenue_signals import config
-from revenue_signals.operators import drivers, fx, kpi, mornings, orders, recovery, revisions, scenarios
+from revenue_signals.operators import drivers, fx, kpi, mornings, orders, recovery, revisions, scenarios, shifts, sweeps
 from revenue_signals.sources import envelopes
 from revenue_signals.streaming import command_log
 from revenue_signals.streaming import jobs as streaming
@@ -296,6 +296,24 @@ def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.join(verdicts, "calendar_date", "left")
 
 
+def sustained_shift_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow declines and lasting level shifts of revenue, company-wide and per region."""
+    wh = Warehouse(spark, folder)
+    needed = ["calendar_date", "baseline_status", "net_revenue_usd", "revenue_baseline_median", "is_anomaly"]
+    company = wh.scores.join(wh.kpi.select("calendar_date", "net_revenue_usd"), "calendar_date").select(F.lit("company").alias("series"), *needed)
+    keys = ["region_id"]
+    by_region = wh.materialize(kpi.kpi_daily(wh.rated, keys))  # one row per region and day, read several times
+    regions = W.detect_anomalies(by_region, keys, settings=wh.settings.detector, keep=["net_revenue_usd"]).select(
+        F.col("region_id").cast("string").alias("series"), *needed)
+    return shifts.sustained_shifts(company.unionByName(regions))
+
+
+def scaled_decision_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Decisions under money limits that follow the business's size, against those under fixed limits."""
+    wh = Warehouse(spark, folder)
+    return D.against_fixed_limits(D.scaled_decisions(wh.stored_scores, wh.kpi, thresholds=wh.settings.thresholds), wh.decided)
+
+
 def segment_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """KPIs and detector per region series."""
     wh = Warehouse(spark, folder)
@@ -876,6 +894,22 @@ def morning_detection_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return mornings.morning_backtest(mornings.morning_scores(versions, wh.settings.detector), wh.scores)
 
 
+def verdict_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each day's verdict first stood, and how orders that came later changed it."""
+    wh = Warehouse(spark, folder)
+    rated = fx.attach_rates_asof(orders.load_facts(wh.validated, carry=("received_at",)), wh.feed_rates)
+    versions = wh.materialize(mornings.day_versions(rated, *mornings.DECISION_TIME))
+    return mornings.verdict_history(versions, settings=wh.settings.detector, thresholds=wh.settings.thresholds)
+
+
+def scheduled_recovery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run and action that daily maintenance recovered, and the results that came too late."""
+    wh = Warehouse(spark, folder)
+    ops = wh.settings.operations
+    return sweeps.run_recoveries(wh.table("run_ledger"), ops.stale_run_minutes).unionByName(
+        sweeps.action_recoveries(wh.table("remediation_actions"), wh.table("action_commands"), ops.stale_action_minutes))
+
+
 def stream_command_log(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of every review and action command, judged as they stream in."""
     return command_log.stream_command_log(Warehouse(spark, folder).spark, folder)

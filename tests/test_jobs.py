@@ -46,6 +46,12 @@ def test_daily_run_is_idempotent(spark, data_root):
     sources = {r.source for r in ledger.select("source").distinct().collect()}
     assert sources == {"orders_ingestion", "fx_rate_sync", "kpi_refresh", "anomaly_detection", "anomaly_decision"}
 
+    jobs.scaled_decision(spark, warehouse, AS_OF)
+    assert store.read(spark, f"{warehouse}/decision_day_sizes").count() == n_days
+    graded = store.read(spark, f"{warehouse}/anomaly_decisions")
+    assert rows(graded.filter(F.col("decision_version") == config.DECISION_VERSION).collect()) == decided
+    assert graded.filter(F.col("decision_version") == config.SCALED_VERSION).count() == n_days
+
     counts = []
     for _ in range(2):
         jobs.order_recovery(spark, landed, warehouse, AS_OF)
