@@ -5,7 +5,9 @@ of copies is its source's target over its source's size. Within a source the
 expected copies are summed in a fixed order and one random offset is added;
 a document is taken once for every integer that its stretch of the sum
 crosses. So each source takes its expected number of documents to within
-one, and because the order goes by size, also nearly its target in words.
+one, and because the order goes by size, also nearly its target in words. Where
+few documents make that uneven, the offset decides: of a fixed number of offsets,
+spread evenly from a random one, each source keeps that whose words come nearest.
 
 Built-in functions only. No source is ranked as a whole: documents are
 counted by source, size class and hash slot, and ranked within those.
@@ -22,6 +24,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 _SLOT_ROWS = 1_000_000
+_OFFSETS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -68,12 +71,21 @@ def with_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     plan = counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(goals, F.col("source").eqNullSafe(F.col("named")))
     plan = plan.select(F.col("source").alias("named"), F.col("class").alias("c"), F.col("slot").alias("s"), "before", "source_size", "target")
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(F.col("turn") * F.col("size"), F.xxhash64("id", F.lit(seed)), "id")))
-    # The offset is a whole number of 65,536ths, so that sums with the rate 3 stay exact.
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(65_536)) / 65_536
-    crossed = lambda n: F.floor(n * (F.col("target") / F.nullif("source_size", F.lit(0))) + offset)
     last = F.col("before") + F.col("rank")
     placed = ranked.join(plan, F.col("source").eqNullSafe(F.col("named")) & (F.col("class") == F.col("c")) & (F.col("slot") == F.col("s")))
-    return placed.select(F.col("id").alias(key), "size", "source_size", "target", F.coalesce(crossed(last) - crossed(last - 1), F.lit(0)).alias("copies"))
+    placed = stored(placed.select("id", "source", "size", "source_size", "target", last.alias("last")))
+    rate = F.col("target") / F.nullif("source_size", F.lit(0))
+
+    def copies(offset: Column) -> Column:
+        return F.coalesce(F.floor(F.col("last") * rate + offset) - F.floor((F.col("last") - 1) * rate + offset), F.lit(0))
+
+    # Offsets are whole numbers of 65,536ths, so that sums with the rate 3 stay exact.
+    offsets = [F.pmod(F.xxhash64("source", F.lit(seed)) + i * (65_536 // _OFFSETS), F.lit(65_536)) / 65_536 for i in range(_OFFSETS)]
+    taken = placed.groupBy("source", "target").agg(*[F.sum(F.col("size") * copies(o)).alias(f"t{i}") for i, o in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"t{i}") - F.col("target")).alias("miss"), F.lit(i).alias("i"), o.alias("offset")) for i, o in enumerate(offsets)]))
+    chosen = taken.select(F.col("source").alias("named"), nearest["offset"].alias("offset"))
+    return placed.join(chosen, F.col("source").eqNullSafe(F.col("named"))).select(
+        F.col("id").alias(key), "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
