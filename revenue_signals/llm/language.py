@@ -25,9 +25,8 @@ from .words import slices, split
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS, HIDDEN, STEPS, BATCH, LONGEST = 400, 8, 400, 768, 48
-#: How far a recognised text's score is from a blind guess (0) to certainty (1), at least. With four languages this is
-#: a score of 0.32; no held-out document of three samples of ordinary texts scored lower, the lowest had 0.327.
-LEAST = 0.093
+#: A text is in no language if more than this share of it looks like shuffled letters.
+NOISE = 2 / 3
 _REMEMBERED = 500_000
 
 
@@ -154,8 +153,20 @@ class _Known:
         return self.sums[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))]
 
 
-def train(texts: list[str], languages: list[str], *, hidden: int = HIDDEN, steps: int = STEPS, batch: int = BATCH, seed: int = 5) -> Network:
-    """Fit a network to labelled texts; every language counts the same, however many texts it has."""
+def _shuffled(words: list[bytes], rng: np.random.Generator) -> list[bytes]:
+    """As many made-up words: half of them draw the given words' letters as often as these do, half draw each letter alike."""
+    letters = np.array(list(b" ".join(words).decode(errors="ignore").replace(" ", "")))
+    plain, made = np.unique(letters), []
+    for i, word in enumerate(words):
+        made.append("".join(rng.choice(plain if i % 2 else letters, max(1, len(word.decode(errors="ignore"))))).encode()[:LONGEST])
+    return made
+
+
+def train(texts: list[str], languages: list[str], *, noise: bool = False, hidden: int = HIDDEN, steps: int = STEPS, batch: int = BATCH, seed: int = 5) -> Network:
+    """Fit a network to labelled texts; every language counts the same, however many texts it has.
+
+    With ``noise`` it also learns to tell shuffled letters from every language, as ``UNKNOWN``.
+    """
     rng = np.random.default_rng(seed)
     names = sorted(set(languages))
     pools = []
@@ -163,6 +174,10 @@ def train(texts: list[str], languages: list[str], *, hidden: int = HIDDEN, steps
         found = b" ".join(t.encode() for t, x in zip(texts, languages, strict=True) if x == name).split()
         pools.append([p for w in found for p in _pieces(w)])
     names, pools = [n for n, p in zip(names, pools, strict=True) if p], [p for p in pools if p]
+    if noise and names:
+        some = [pool[i] for pool in pools for i in rng.integers(0, len(pool), 20_000 // len(pools))]
+        names, pools = [*names, UNKNOWN], [*pools, _shuffled(some, rng)]
+
     def cell() -> dict[str, np.ndarray]:
         return {"e": rng.normal(0, 0.3, (256, 3 * hidden)).astype(np.float32).T, "u": rng.normal(0, hidden**-0.5, (3 * hidden, hidden)).astype(np.float32)}
 
@@ -225,14 +240,14 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     return train([t for _, t in rows], [x for x, _ in rows], **options)
 
 
-def with_language(docs: DataFrame, network: Network, text: str = "text", *, unknown: str = UNKNOWN) -> DataFrame:
-    """Add lang_pred and score (the document's pooled probability of that language, 0 to 1).
+def with_language(docs: DataFrame, network: Network, text: str = "text", *, unknown: str = UNKNOWN, into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add lang_pred and score (the document's pooled probability of that language, 0 to 1), or the names given by ``into``.
 
     Texts that are null or have no letter get ``unknown`` and score 0, as
     does every text if the network knows no language. Columns with these
     names are replaced, all others stay.
     """
-    given = docs.drop("lang_pred", "score")
+    given = docs.drop(*into)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net, known = network, _Known(network)  # a few thousand numbers, sent with the function
@@ -250,23 +265,24 @@ def with_language(docs: DataFrame, network: Network, text: str = "text", *, unkn
                     real = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False) & (size > 0)
                     names[real] = np.array(net.languages, object)[best[real]]
                     scores[real] = np.minimum(1.0, chances[real, best[real]] / size[real])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)], [*part.schema.names, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(scores)], [*part.schema.names, *into])
 
-    schema = given.withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    schema = given.withColumns({into[0]: F.lit("").cast("string"), into[1]: F.lit(0.0)}).schema
     return given.mapInArrow(label, schema)
 
 
-def recognised(docs: DataFrame, network: Network, text: str = "text", *, least: float = LEAST) -> DataFrame:
-    """The documents whose text scores clearly better than a blind guess in some language that the network knows.
+def recognised(docs: DataFrame, network: Network, text: str = "text", *, noise: float = NOISE) -> DataFrame:
+    """The documents whose text is in some language, by a network trained with ``noise``.
 
-    Texts without a letter never do. A network without languages can't judge
-    any text, so all that have a letter stay.
+    Dropped are texts without a letter and those of which more than the share
+    ``noise`` looks like shuffled letters. A network without languages can't
+    judge any text, so all that have a letter stay.
     """
+    lettered = docs.where(F.col(text).rlike(r"\p{L}"))
     if not network.languages:
-        return docs.where(F.col(text).rlike(r"\p{L}"))
-    guess = 1 / len(network.languages)
-    found = with_language(docs, network, text)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= guess + least * (1 - guess))).select(*docs.columns)
+        return lettered
+    found = with_language(lettered, network, text, into=("_language", "_share"))
+    return found.where((F.col("_language") != UNKNOWN) | (F.col("_share") <= noise)).select(*docs.columns)
 
 
 def held_out(key: Column, parts: int, part: int) -> Column:

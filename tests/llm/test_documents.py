@@ -200,12 +200,20 @@ def test_only_recognised_languages_stay(spark, data_root):
     out = language.held_out(F.col("doc_id"), 4, 2)
     clean = docs.where(out & F.col("text").rlike(r"\p{L}")).select("doc_id", "text")
     kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.where(~out).unionByName(odd, allowMissingColumns=True), "").select("doc_id").collect()}
-    assert len([i for i in kept if i < 0]) < 60 and not kept & {-61, -62}
-    assert language.recognised(clean, language.learn(docs.where(~out))).count() == clean.count()
+    assert not [i for i in kept if i < 0]
+    scored = language.recognised(clean.withColumn("score", F.lit("own")), language.learn(docs.where(~out), noise=True))
+    assert scored.where("score = 'own'").count() == clean.count()
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.known_language(spark, unlabelled, "").count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 0
 
 
+def test_few_uneven_documents_still_come_near_the_target(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, "w " * int(rng.paretovariate(0.9) * 20 % 900), "abcdef"[i % 6]) for i in range(300)], "doc_id long, text string, source string")
+    sources = mixing.with_copies(docs).groupBy("source_size", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert len(sources) == 6 and all(abs(r.taken - r.target) < 0.05 * r.target for r in sources)
+
+
 def test_mix_meets_targets_and_reruns_agree(spark, nothing):
     rng = random.Random(4)
     docs = spark.createDataFrame([(i, "w " * rng.randint(0, 40), None, "abc"[min(2, i % 7)] if i % 11 else None, "") for i in range(3000)], SCHEMA)
