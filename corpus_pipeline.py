@@ -17,7 +17,7 @@ from revenue_signals.llm.storage import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language is recognisable; without any labels to learn from, only those without a letter."""
-    return language.recognised(docs, language.learn(docs))
+    return language.recognised(docs, language.learn(docs, noise=True))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
