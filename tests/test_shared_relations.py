@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from revenue_signals.operators import evidence
+from revenue_signals.operators import evidence, kpi
 from revenue_signals.plans.warehouse import Warehouse
 
 
@@ -54,3 +54,11 @@ def test_daily_series_carries_customers_and_units(spark, landed):
     found = wh.daily.select("calendar_date", "customers_count", "units_sold").collect()
     assert found == evidence.day_extras(wh.rated).collect()
     assert (found[0].customers_count, found[0].units_sold) == (7, 800)
+
+
+def test_ids_that_begin_alike_are_sorted_by_their_hashes(spark, landed):
+    wh = Warehouse(spark, landed)
+    facts = wh.facts._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(order_id" in facts and "Sort [order_id" not in facts
+    series = kpi.kpi_daily(wh.rated)._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(customer_id" in series and "Sort [customer_id" not in series
