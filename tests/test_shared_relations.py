@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from revenue_signals.operators import evidence, kpi
 from revenue_signals.plans.warehouse import Warehouse
+from revenue_signals.sources.codes import code_dimension
+from revenue_signals.streaming.jobs import IngestBatch
 
 
 @pytest.fixture()
@@ -62,3 +64,10 @@ def test_ids_that_begin_alike_are_sorted_by_their_hashes(spark, landed):
     assert "xxhash64(order_id" in facts and "Sort [order_id" not in facts
     series = kpi.kpi_daily(wh.rated)._jdf.queryExecution().executedPlan().toString()
     assert "xxhash64(customer_id" in series and "Sort [customer_id" not in series
+
+
+def test_a_streamed_batch_is_parsed_once(spark, landed, tmp_path):
+    codes = code_dimension(spark.read.parquet(f"{landed}/code_lists.parquet"))
+    dates = IngestBatch(spark, codes, str(tmp_path / "out"))(spark.read.parquet(f"{landed}/order_landing.parquet"), 0)
+    assert "source_payload" not in dates._jdf.queryExecution().optimizedPlan().toString()
+    assert dates.count() == 400
